@@ -1,0 +1,26 @@
+"""Joins against per-key summaries, broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Summaries up to this many rows are broadcast; a device summary row is a
+# few dozen bytes, so this stays far below executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_summary(big: DataFrame, summary: DataFrame, on: list[str], how: str = "inner",
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table with a per-key summary.
+
+    The summary is first written to the session's checkpoint folder (which
+    also cuts its lineage), then counted.  Only when the count is within
+    ``row_limit`` is it broadcast; otherwise it is a shuffle join, where
+    adaptive execution splits a skewed key (one device with a third of the
+    rows) across tasks.
+    """
+    saved = summary.checkpoint(eager=True)
+    if saved.count() <= row_limit:
+        return big.join(F.broadcast(saved), on, how)
+    return big.join(saved, on, how)
