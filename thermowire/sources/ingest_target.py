@@ -80,6 +80,11 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None) -> None:
     """Append topic records to ``target`` in one pass: stored rows and quarantine.
 
+    A rebalance on ``(status, day)`` before the write lets adaptive execution
+    size the write tasks: small days are packed into few files, and a day
+    holding a large share of the records is split over several tasks
+    instead of landing in one.
+
     With an ``observation``, the same pass also counts records read,
     accepted and rejected.
     """
@@ -92,7 +97,8 @@ def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observa
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
         )
     (
-        rows.sortWithinPartitions("status", "day")
+        rows.hint("rebalance", "status", "day")
+        .sortWithinPartitions("status", "day")
         .write.mode("append")
         .partitionBy("status", "day")
         .parquet(target.root)

@@ -22,6 +22,7 @@ from thermowire.operators.ingest import resolve_stored
 from thermowire.operators.joins import BROADCAST_ROW_LIMIT
 from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_ingest
 from thermowire.sources.table import read_stored
+from thermowire.sources.topic import spread_small_input
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -102,6 +103,7 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = spread_small_input(batch)
         observation = Observation(f"ingest-{batch_id}")
         write_ingest(batch, target, observation)
         figures = observation.get
