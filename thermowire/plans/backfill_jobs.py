@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermowire.operators import backfill as bf
 from thermowire.operators.ingest import accepted_readings
 from thermowire.operators.rollups import max_per_device
-from thermowire.plans import inputs
+from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import ingest_to_new_table, readings
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.sinks import publish_messages, readings_to_messages, text_to_messages
@@ -70,3 +70,60 @@ def replay_table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("key", "value", "topic")
 
 
+
+
+# DuckDB statements of what the jobs above return, over views named after the input tables.
+_CHECKED_BACKFILL = """
+checked_backfill AS (
+  SELECT *, CASE WHEN deviceId IS NULL THEN 'deviceId'
+                 WHEN latitude IS NULL THEN 'latitude'
+                 WHEN longitude IS NULL THEN 'longitude'
+                 WHEN temperature IS NULL THEN 'temperature'
+                 WHEN time IS NULL THEN 'time'
+                 WHEN time NOT BETWEEN -62135596800 AND 253402300799 THEN 'time' END AS reason,
+         to_json({'data': {'deviceId': deviceId, 'location': {'latitude': latitude, 'longitude': longitude},
+                           'temperature': temperature, 'time': time}}) AS envelope
+  FROM backfill_readings
+),
+backfill_keyed AS (
+  SELECT upper(md5(deviceId || '_' || time_text)) AS id, deviceId, temperature, longitude, latitude,
+         time_text AS time, CAST(envelope AS VARCHAR) AS json, CAST(left(time_text, 10) AS DATE) AS day,
+         time AS seconds, reading_no
+  FROM (SELECT *, strftime(make_timestamp(time * 1000000), '%Y-%m-%dT%H:%M:%S') || 'Z' AS time_text
+        FROM checked_backfill WHERE reason IS NULL)
+),
+backfill_table AS (
+  SELECT * FROM backfill_keyed QUALIFY row_number() OVER (PARTITION BY id ORDER BY reading_no DESC) = 1
+)"""
+_BACKFILL = "WITH " + _CHECKED_BACKFILL.lstrip() + "\n"
+_TOPIC_AND_BACKFILL = ingest_jobs.READINGS_SQL + "," + _CHECKED_BACKFILL + """,
+merged AS (
+  SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM backfill_table
+  UNION ALL
+  SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM readings
+  WHERE id NOT IN (SELECT id FROM backfill_table)
+)
+"""
+BACKFILL_REJECTED_ROWS_SQL = _BACKFILL + "SELECT reading_no, reason FROM checked_backfill WHERE reason IS NOT NULL"
+INGEST_BACKFILL_READINGS_SQL = _BACKFILL + (
+    "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM backfill_table"
+)
+BACKFILL_VS_TOPIC_CONFLICTS_SQL = _TOPIC_AND_BACKFILL + """
+SELECT r.id, r.deviceId, r.time, r.temperature AS topic_temperature, b.temperature AS backfill_temperature
+FROM readings r JOIN backfill_table b ON r.id = b.id WHERE r.temperature <> b.temperature
+"""
+UPSERT_BACKFILL_INTO_TABLE_SQL = _TOPIC_AND_BACKFILL + (
+    "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM merged"
+)
+MAX_TEMPERATURE_PER_DEVICE_AFTER_BACKFILL_SQL = _TOPIC_AND_BACKFILL + (
+    "SELECT deviceId, max(temperature) AS max_temperature FROM merged GROUP BY deviceId"
+)
+PUBLISH_READINGS_TO_TOPIC_SQL = _BACKFILL + """
+SELECT CAST(NULL AS BLOB) AS key, encode(CAST(envelope AS VARCHAR)) AS value, 'temperatures' AS topic
+FROM checked_backfill
+WHERE deviceId IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND temperature IS NOT NULL
+  AND time IS NOT NULL
+"""
+REPLAY_TABLE_TO_TOPIC_SQL = ingest_jobs.READINGS_SQL + (
+    "SELECT CAST(NULL AS BLOB) AS key, encode(json) AS value, 'temperatures' AS topic FROM readings"
+)

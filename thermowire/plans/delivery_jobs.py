@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermowire.operators import delivery
-from thermowire.plans import inputs
+from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 
 
@@ -27,3 +27,31 @@ def delivery_failures_by_error_type(spark: SparkSession, tables_dir: str) -> Dat
 def delivery_vs_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: readings reported delivered against readings stored from the topic."""
     return delivery.delivered_vs_stored(inputs.send_outcomes(spark, tables_dir), readings(spark, tables_dir))
+
+
+# DuckDB statements of what the jobs above return, over views named after the input tables.
+DELIVERY_TOTALS_SQL = """
+SELECT count(*) AS attempted, count(*) FILTER (WHERE ok) AS succeeded, count(*) FILTER (WHERE NOT ok) AS failed
+FROM send_outcomes
+"""
+DELIVERY_TOTALS_PER_DEVICE_SQL = """
+SELECT device_id, count(*) AS attempted, count(*) FILTER (WHERE ok) AS succeeded,
+       count(*) FILTER (WHERE NOT ok) AS failed
+FROM send_outcomes GROUP BY device_id
+"""
+DELIVERY_FAILURES_BY_ERROR_TYPE_SQL = """
+SELECT regexp_replace(split_part(error, ':', 1), '^\\s+|\\s+$', '', 'g') AS error_type, count(*) AS n_failed
+FROM send_outcomes WHERE ok = false GROUP BY 1
+"""
+DELIVERY_VS_TOPIC_RECONCILIATION_SQL = ingest_jobs.READINGS_SQL + """,
+delivered AS (SELECT DISTINCT device_id AS deviceId, reading_time AS second FROM send_outcomes WHERE ok),
+stored AS (SELECT DISTINCT deviceId, seconds AS second FROM readings),
+both_sides AS (
+  SELECT coalesce(d.deviceId, s.deviceId) AS deviceId, d.second IS NOT NULL AS in_d, s.second IS NOT NULL AS in_s
+  FROM delivered d FULL OUTER JOIN stored s ON d.deviceId = s.deviceId AND d.second = s.second
+)
+SELECT deviceId, count(*) FILTER (WHERE in_d) AS n_delivered, count(*) FILTER (WHERE in_s) AS n_stored,
+       count(*) FILTER (WHERE in_d AND NOT in_s) AS n_delivered_not_stored,
+       count(*) FILTER (WHERE in_s AND NOT in_d) AS n_stored_not_delivered
+FROM both_sides GROUP BY deviceId
+"""

@@ -129,3 +129,129 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_messages(inputs.messages(spark, tables_dir))
 
 
+
+
+# DuckDB statements of what the jobs above return, over views named after the
+# input tables.  They restate the rules independently of Spark: the first
+# JSON document of a payload counts, string fields take a JSON number as
+# Java writes a double, ints and longs must be integral and in range.
+
+
+def _java_double_sql(x: str) -> str:
+    """SQL text of a double as Java's ``Double.toString`` writes it."""
+    plain = f"CAST({x} AS VARCHAR)"
+    exp = f"floor(log10(abs({x})))"
+    mant = f"CAST(round({x} / pow(10, {exp}), 15) AS VARCHAR)"
+    return (
+        f"CASE WHEN {x} = 0 THEN '0.0' "
+        f"WHEN abs({x}) >= 1e-3 AND abs({x}) < 1e7 THEN "
+        f"CASE WHEN contains({plain}, '.') THEN {plain} ELSE {plain} || '.0' END "
+        f"ELSE (CASE WHEN contains({mant}, '.') THEN {mant} ELSE {mant} || '.0' END) "
+        f"|| 'E' || CAST(CAST({exp} AS BIGINT) AS VARCHAR) END"
+    )
+
+
+def _text_leaf_sql(obj: str, path: str) -> str:
+    number = f"CAST(json_extract({obj}, '{path}') AS DOUBLE)"
+    return (
+        f"CASE json_type({obj}, '{path}') WHEN 'VARCHAR' THEN json_extract_string({obj}, '{path}') "
+        f"WHEN 'NULL' THEN NULL WHEN 'DOUBLE' THEN {_java_double_sql(number)} "
+        f"ELSE CAST(json_extract({obj}, '{path}') AS VARCHAR) END"
+    )
+
+
+def _integral_leaf_sql(obj: str, path: str, lo: int, hi: int, sql_type: str) -> str:
+    return (
+        f"CASE WHEN json_type({obj}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(json_extract_string({obj}, '{path}') AS HUGEINT) BETWEEN {lo} AND {hi} "
+        f"THEN CAST(json_extract_string({obj}, '{path}') AS {sql_type}) END"
+    )
+
+
+def _checked_messages_sql(where: str = "TRUE") -> str:
+    """CTEs ending in ``checked``: every record with its leaves and rejection reason."""
+    return f"""
+checked_decoded AS (
+  SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS txt
+  FROM messages WHERE {where}
+),
+checked_documents AS (
+  SELECT *, CASE WHEN txt IS NULL THEN NULL
+                 WHEN json_valid(txt) THEN txt
+                 ELSE nullif(regexp_extract(txt, '^(\\s*\\{{.*?\\}})\\s*\\{{', 1, 's'), '') END AS doc
+  FROM checked_decoded
+),
+checked_fields AS (
+  SELECT *, CASE WHEN doc IS NOT NULL AND json_valid(doc) THEN json_extract(doc, '$.data') END AS d
+  FROM checked_documents
+),
+checked_typed AS (
+  SELECT *, coalesce(json_type(d) = 'OBJECT', false) AS has_data,
+         CASE WHEN json_type(d, '$.location') = 'OBJECT' THEN json_extract(d, '$.location') END AS loc
+  FROM checked_fields
+),
+checked_leaves AS (
+  SELECT topic, "partition", "offset", "timestamp", txt, has_data,
+         {_text_leaf_sql('d', '$.deviceId')} AS deviceId,
+         {_text_leaf_sql('loc', '$.latitude')} AS latitude,
+         {_text_leaf_sql('loc', '$.longitude')} AS longitude,
+         {_integral_leaf_sql('d', '$.temperature', -2147483648, 2147483647, 'INTEGER')} AS temperature,
+         {_integral_leaf_sql('d', '$.time', -9223372036854775808, 9223372036854775807, 'BIGINT')} AS seconds
+  FROM checked_typed
+),
+checked AS (
+  SELECT *, CASE WHEN NOT has_data THEN 'data'
+                 WHEN deviceId IS NULL THEN 'deviceId'
+                 WHEN latitude IS NULL THEN 'latitude'
+                 WHEN longitude IS NULL THEN 'longitude'
+                 WHEN temperature IS NULL THEN 'temperature'
+                 WHEN seconds IS NULL THEN 'time'
+                 WHEN seconds NOT BETWEEN -62135596800 AND 253402300799 THEN 'time' END AS reason
+  FROM checked_leaves
+)"""
+
+
+def _time_text_sql(zone: str) -> str:
+    if zone == "UTC":
+        return "strftime(make_timestamp(seconds * 1000000), '%Y-%m-%dT%H:%M:%S') || 'Z'"
+    local = f"timezone('{zone}', to_timestamp(seconds))"
+    offset = f"(epoch({local}) - seconds)"
+    minutes = f"CAST(abs({offset}) // 60 AS BIGINT)"
+    suffix = (
+        f"CASE WHEN abs({offset}) < 60 THEN 'Z' ELSE "
+        f"(CASE WHEN {offset} < 0 THEN '-' ELSE '+' END) || lpad(CAST({minutes} // 60 AS VARCHAR), 2, '0') "
+        f"|| ':' || lpad(CAST({minutes} % 60 AS VARCHAR), 2, '0') END"
+    )
+    return f"strftime({local}, '%Y-%m-%dT%H:%M:%S') || {suffix}"
+
+
+def readings_sql(where: str = "TRUE", zone: str = "UTC") -> str:
+    """``WITH`` clause ending in ``accepted_keyed`` (every accepted record) and ``readings`` (one row per id)."""
+    return f"""WITH {_checked_messages_sql(where)},
+accepted_keyed AS (
+  SELECT upper(md5(deviceId || '_' || time_text)) AS id, deviceId, temperature, longitude, latitude,
+         time_text AS time, txt AS json, CAST(left(time_text, 10) AS DATE) AS day, seconds,
+         "timestamp", "partition", "offset"
+  FROM (SELECT *, {_time_text_sql(zone)} AS time_text FROM checked WHERE reason IS NULL)
+),
+readings AS (
+  SELECT * FROM accepted_keyed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+"""
+
+
+TABLE_SELECT_SQL = "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM readings"
+READINGS_SQL = readings_sql()
+INGEST_TOPIC_BATCH_SQL = READINGS_SQL + TABLE_SELECT_SQL
+INGEST_IN_ZONE_SQL = readings_sql(zone=DEFAULT_OTHER_ZONE) + TABLE_SELECT_SQL
+INGEST_SINCE_OFFSETS_SQL = readings_sql(where='"offset" >= 1000') + TABLE_SELECT_SQL
+REJECTION_COUNTS_PER_REASON_SQL = (
+    f"WITH {_checked_messages_sql()}\n"
+    "SELECT reason, count(*) AS n_messages FROM checked WHERE reason IS NOT NULL GROUP BY reason"
+)
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets
+FROM messages GROUP BY topic, "partition"
+"""

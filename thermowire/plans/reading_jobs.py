@@ -8,7 +8,7 @@ from thermowire.operators import audit, rollups, sketches
 from thermowire.operators.anomaly import anomaly_scores
 from thermowire.operators.clustering import location_clusters
 from thermowire.operators.ingest import accepted_readings
-from thermowire.plans import inputs
+from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 from thermowire.schema import TABLE_COLUMNS
 
@@ -135,3 +135,70 @@ def device_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -
 def temperature_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings scored against their device's learnt temperature profile."""
     return anomaly_scores(readings(spark, tables_dir))
+
+
+# DuckDB statements of what the jobs above return (see ``ingest_jobs.readings_sql``).
+_R = ingest_jobs.READINGS_SQL
+MAX_TEMPERATURE_PER_DEVICE_SQL = _R + "SELECT deviceId, max(temperature) AS max_temperature FROM readings GROUP BY deviceId"
+READINGS_PER_DEVICE_SQL = _R + "SELECT deviceId, count(*) AS n_readings FROM readings GROUP BY deviceId"
+MAX_TEMPERATURE_PER_DEVICE_ON_DAY_SQL = _R + (
+    f"SELECT deviceId, max(temperature) AS max_temperature FROM readings WHERE day = DATE '{REPORT_DAY}' GROUP BY deviceId"
+)
+READINGS_PER_DEVICE_ON_DAY_SQL = _R + (
+    f"SELECT deviceId, count(*) AS n_readings FROM readings WHERE day = DATE '{REPORT_DAY}' GROUP BY deviceId"
+)
+MAX_TEMPERATURE_PER_DEVICE_PER_DAY_SQL = _R + (
+    "SELECT deviceId, day, max(temperature) AS max_temperature FROM readings GROUP BY deviceId, day"
+)
+READINGS_PER_DEVICE_PER_DAY_SQL = _R + "SELECT deviceId, day, count(*) AS n_readings FROM readings GROUP BY deviceId, day"
+READINGS_PER_DAY_SQL = _R + (
+    "SELECT day, count(*) AS n_readings, count(DISTINCT deviceId) AS n_devices FROM readings GROUP BY day"
+)
+READINGS_IN_TIME_RANGE_SQL = _R + (
+    "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM readings "
+    "WHERE seconds >= epoch(TIMESTAMPTZ '2025-06-10 00:00:00+00') AND seconds < epoch(TIMESTAMPTZ '2025-06-12 12:00:00+00')"
+)
+READINGS_ON_DAY_SQL = _R + (
+    f"SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM readings WHERE day = DATE '{REPORT_DAY}'"
+)
+LATEST_READING_PER_DEVICE_SQL = _R + """
+SELECT deviceId, time, temperature, latitude, longitude, id FROM readings
+QUALIFY row_number() OVER (PARTITION BY deviceId ORDER BY seconds DESC) = 1
+"""
+DEVICE_FIRST_LAST_SEEN_SQL = _R + """
+SELECT deviceId, min(time) AS first_time, max(time) AS last_time, count(DISTINCT day) AS n_days
+FROM readings GROUP BY deviceId
+"""
+TOP_DEVICES_BY_READINGS_SQL = _R + """
+SELECT CAST(row_number() OVER (ORDER BY n_readings DESC, deviceId ASC) AS INTEGER) AS rank, deviceId, n_readings
+FROM (SELECT deviceId, count(*) AS n_readings FROM readings GROUP BY deviceId)
+ORDER BY n_readings DESC, deviceId ASC LIMIT 10
+"""
+DEVICES_SILENT_ON_DAY_SQL = _R + f"""
+SELECT deviceId, max(time) FILTER (WHERE day < DATE '{REPORT_DAY}') AS last_time_before
+FROM readings GROUP BY deviceId
+HAVING count(*) FILTER (WHERE day = DATE '{REPORT_DAY}') = 0
+"""
+DEVICE_LOCATION_CHANGES_SQL = _R + """
+SELECT deviceId, count(*) AS n_locations
+FROM (SELECT DISTINCT deviceId, latitude, longitude FROM readings) GROUP BY deviceId HAVING count(*) >= 2
+"""
+COVERAGE_PER_DEVICE_SQL = _R + """
+SELECT deviceId, min(time) AS first_time, max(time) AS last_time, count(*) AS n_readings,
+       max(seconds) - min(seconds) + 1 - count(*) AS missing_seconds,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_seconds
+FROM (SELECT *, seconds - lag(seconds) OVER (PARTITION BY deviceId ORDER BY seconds) - 1 AS gap FROM readings)
+GROUP BY deviceId
+"""
+SUPERSEDED_READINGS_PER_DEVICE_SQL = _R + """
+SELECT deviceId, CAST(sum(n) AS BIGINT) AS n_messages, count(*) AS n_readings,
+       CAST(sum(n) AS BIGINT) - count(*) AS n_superseded,
+       count(*) FILTER (WHERE n_temps > 1) AS n_conflicting_ids
+FROM (SELECT deviceId, id, count(*) AS n, count(DISTINCT temperature) AS n_temps FROM accepted_keyed GROUP BY deviceId, id)
+GROUP BY deviceId
+"""
+ARRIVAL_LAG_PER_DEVICE_SQL = _R + """
+SELECT deviceId, count(*) AS n_messages, count(*) FILTER (WHERE lag > 60) AS n_late, max(lag) AS max_lag_seconds
+FROM (SELECT deviceId, (epoch_us("timestamp") - seconds * 1000000) / 1000000.0 AS lag FROM accepted_keyed)
+GROUP BY deviceId
+"""

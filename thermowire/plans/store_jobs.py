@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from thermowire.operators import cells as cell_ops
 from thermowire.operators.families import rename_columns, split_families
-from thermowire.plans import inputs
+from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 from thermowire.schema import PARSED_FAMILY, RAW_FAMILY
 from thermowire.sources.sinks import JsonLinesStore, reading_to_put, write_with_mapper
@@ -95,3 +95,95 @@ def store_record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cells.`t:ts` AS ts",
         "cells.`r:json` AS json",
     )
+
+
+# DuckDB statements of what the jobs above return, over views named after the input tables.
+_R = ingest_jobs.READINGS_SQL
+
+
+def _be_int_sql(blob: str) -> str:
+    unsigned = f"CAST(('0x' || hex({blob})) AS BIGINT)"
+    return (
+        f"CASE WHEN octet_length({blob}) = 4 THEN CAST(CASE WHEN {unsigned} >= 2147483648 "
+        f"THEN {unsigned} - 4294967296 ELSE {unsigned} END AS INTEGER) END"
+    )
+
+
+STORE_ROWS_SQL = f"""WITH store_winners AS (
+  SELECT row_key,
+         arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'de') AS de,
+         arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'te') AS te,
+         arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'lo') AS lo,
+         arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'la') AS la,
+         arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'ts') AS ts,
+         arg_max(value, version) FILTER (WHERE family = 'r' AND qualifier = 'json') AS js,
+         max(version) FILTER (WHERE (family = 't' AND qualifier IN ('de', 'te', 'lo', 'la', 'ts'))
+                                 OR (family = 'r' AND qualifier = 'json')) AS version
+  FROM store_cells GROUP BY row_key
+),
+store_rows AS (
+  SELECT row_key AS id, decode(de) AS deviceId, {_be_int_sql('te')} AS temperature, decode(lo) AS longitude,
+         decode(la) AS latitude, decode(ts) AS time, decode(js) AS json, version
+  FROM store_winners
+)
+"""
+IMPORT_STORE_CELLS_SQL = STORE_ROWS_SQL + "SELECT id, deviceId, temperature, longitude, latitude, time, json FROM store_rows"
+STORE_CELLS_KEY_MISMATCHES_SQL = STORE_ROWS_SQL + """
+SELECT id, expected_id FROM (SELECT id, upper(md5(deviceId || '_' || time)) AS expected_id FROM store_rows)
+WHERE expected_id IS NULL OR id <> expected_id
+"""
+INCOMPLETE_STORE_ROWS_SQL = """
+WITH named AS (SELECT row_key, family || ':' || qualifier AS name, value, version FROM store_cells),
+per_row AS (
+  SELECT row_key,
+         list_sort(list_filter(['r:json', 't:de', 't:la', 't:lo', 't:te', 't:ts'],
+                               lambda x: NOT list_contains(list(name), x))) AS missing,
+         coalesce(arg_max(octet_length(value), version) FILTER (WHERE name = 't:te') <> 4, false) AS bad_te,
+         coalesce(list_sort(list(DISTINCT name) FILTER (
+             WHERE name NOT IN ('r:json', 't:de', 't:la', 't:lo', 't:te', 't:ts'))), []) AS extra
+  FROM named GROUP BY row_key
+)
+SELECT row_key, missing, bad_te, extra FROM per_row WHERE len(missing) > 0 OR bad_te OR len(extra) > 0
+"""
+REKEY_STORE_CELLS_TO_UTC_SQL = STORE_ROWS_SQL + """,
+parsed AS (
+  SELECT *, regexp_extract(time, '^(\\d{4}-\\d{2}-\\d{2})T(\\d{2}:\\d{2}:\\d{2})(Z|([+-])(\\d{2}):(\\d{2}))$',
+                           ['d', 't', 'z', 's', 'h', 'm']) AS p
+  FROM store_rows WHERE deviceId IS NOT NULL AND time IS NOT NULL
+),
+instants AS (
+  SELECT *, CAST(epoch(try_strptime(p.d || ' ' || p.t, '%Y-%m-%d %H:%M:%S')) AS BIGINT)
+              - CASE WHEN p.z = 'Z' THEN 0
+                     ELSE (CASE WHEN p.s = '-' THEN -1 ELSE 1 END) * (CAST(p.h AS INTEGER) * 3600 + CAST(p.m AS INTEGER) * 60)
+                END AS seconds
+  FROM parsed WHERE p.d <> ''
+),
+utc AS (
+  SELECT *, strftime(make_timestamp(seconds * 1000000), '%Y-%m-%dT%H:%M:%S') || 'Z' AS utc_time
+  FROM instants WHERE seconds IS NOT NULL AND seconds BETWEEN -62135596800 AND 253402300799
+)
+SELECT upper(md5(deviceId || '_' || utc_time)) AS id, deviceId, temperature, longitude, latitude, utc_time AS time, json
+FROM utc
+QUALIFY row_number() OVER (PARTITION BY upper(md5(deviceId || '_' || utc_time)) ORDER BY version DESC, id DESC) = 1
+"""
+STORE_VS_TOPIC_DIFFERENCES_SQL = _R + "," + STORE_ROWS_SQL.removeprefix("WITH ") + """
+SELECT coalesce(s.id, r.id) AS id,
+       CASE WHEN r.id IS NULL THEN 'store_only' WHEN s.id IS NULL THEN 'topic_only' ELSE 'different' END AS side,
+       s.temperature AS store_temperature, r.temperature AS topic_temperature
+FROM store_rows s FULL OUTER JOIN readings r ON s.id = r.id
+WHERE s.id IS NULL OR r.id IS NULL OR s.temperature IS DISTINCT FROM r.temperature
+"""
+EXPORT_TABLE_TO_CELLS_SQL = _R + """
+SELECT id, 't' AS family, 'de' AS qualifier, encode(deviceId) AS value FROM readings
+UNION ALL SELECT id, 't', 'te', from_hex(right(lpad(hex(CAST(temperature AS BIGINT)), 16, '0'), 8)) FROM readings
+UNION ALL SELECT id, 't', 'lo', encode(longitude) FROM readings
+UNION ALL SELECT id, 't', 'la', encode(latitude) FROM readings
+UNION ALL SELECT id, 't', 'ts', encode(time) FROM readings
+UNION ALL SELECT id, 'r', 'json', encode(json) FROM readings
+"""
+SPLIT_COLUMN_FAMILIES_SQL = _R + (
+    "SELECT id, deviceId AS de, temperature AS te, longitude AS lo, latitude AS la, time AS ts FROM readings"
+)
+STORE_RECORD_SINK_SQL = _R + (
+    "SELECT id, deviceId AS de, temperature AS te, longitude AS lo, latitude AS la, time AS ts, json FROM readings"
+)
