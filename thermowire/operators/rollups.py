@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowire.functions import hour_start
+from thermowire.functions import hour_start, time_text
 
 
 def _as_date(day: str | dt.date):
@@ -110,13 +110,23 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     )
 
 
-def first_last_seen(readings: DataFrame) -> DataFrame:
-    """``deviceId, first_time, last_time, n_days``."""
-    return readings.groupBy("deviceId").agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+def first_last_seen(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``deviceId, first_time, last_time, n_days``.
+
+    Aggregates epoch seconds (a fixed-width hash aggregation) and writes
+    the time text once per device, in the table's ``zone``.
+    """
+    per_device = readings.groupBy("deviceId").agg(
+        F.min("epoch_seconds").alias("first_s"),
+        F.max("epoch_seconds").alias("last_s"),
         F.count_distinct("day").alias("n_days"),
     )
+    return per_device.select(
+        "deviceId",
+        time_text(F.col("first_s"), zone).alias("first_time"),
+        time_text(F.col("last_s"), zone).alias("last_time"),
+        "n_days",
+    )
 
 
 def top_devices(readings: DataFrame, k: int = 10) -> DataFrame:
@@ -131,14 +141,16 @@ def top_devices(readings: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "deviceId", "n_readings")
 
 
-def silent_on_day(readings: DataFrame, day: str | dt.date) -> DataFrame:
+def silent_on_day(readings: DataFrame, day: str | dt.date, zone: str = "UTC") -> DataFrame:
     """Devices with readings but none on ``day``; ``last_time_before`` is their last time before it."""
     d = _as_date(day)
     per_device = readings.groupBy("deviceId").agg(
         F.max(F.when(F.col("day") == d, F.lit(1)).otherwise(F.lit(0))).alias("on_day"),
-        F.max(F.when(F.col("day") < d, F.col("time"))).alias("last_time_before"),
+        F.max(F.when(F.col("day") < d, F.col("epoch_seconds"))).alias("last_before_s"),
+    )
+    return per_device.where(F.col("on_day") == 0).select(
+        "deviceId", time_text(F.col("last_before_s"), zone).alias("last_time_before")
     )
-    return per_device.where(F.col("on_day") == 0).select("deviceId", "last_time_before")
 
 
 def location_changes(readings: DataFrame) -> DataFrame:
@@ -151,7 +163,7 @@ def location_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-def coverage_per_device(readings: DataFrame) -> DataFrame:
+def coverage_per_device(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """``deviceId, first_time, last_time, n_readings, missing_seconds, longest_gap_seconds``.
 
     Gaps are found between consecutive stored seconds.  The window runs per
@@ -163,23 +175,18 @@ def coverage_per_device(readings: DataFrame) -> DataFrame:
     gaps = readings.select(
         "deviceId",
         "day",
-        "time",
         "epoch_seconds",
         (F.col("epoch_seconds") - F.lag("epoch_seconds").over(within) - 1).alias("gap"),
     )
     per_day = gaps.groupBy("deviceId", "day").agg(
         F.min("epoch_seconds").alias("first_s"),
         F.max("epoch_seconds").alias("last_s"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
         F.count(F.lit(1)).alias("n"),
         F.max("gap").alias("gap_within"),
     )
     across = Window.partitionBy("deviceId").orderBy("day")
     per_day = per_day.withColumn("gap_across", F.col("first_s") - F.lag("last_s").over(across) - 1)
     summary = per_day.groupBy("deviceId").agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
         F.sum("n").alias("n_readings"),
         F.min("first_s").alias("first_s"),
         F.max("last_s").alias("last_s"),
@@ -189,8 +196,8 @@ def coverage_per_device(readings: DataFrame) -> DataFrame:
     )
     return summary.select(
         "deviceId",
-        "first_time",
-        "last_time",
+        time_text(F.col("first_s"), zone).alias("first_time"),
+        time_text(F.col("last_s"), zone).alias("last_time"),
         F.col("n_readings").cast("long").alias("n_readings"),
         (F.col("last_s") - F.col("first_s") + 1 - F.col("n_readings")).cast("long").alias("missing_seconds"),
         F.col("longest_gap_seconds").cast("long").alias("longest_gap_seconds"),
