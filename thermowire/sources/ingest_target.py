@@ -78,6 +78,11 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None) -> None:
+    """Append topic records to ``target`` in one pass (see :func:`write_checked`)."""
+    write_checked(checked_rows(messages, target.zone), target, observation)
+
+
+def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None) -> None:
     """Append topic records to ``target`` in one pass: stored rows and quarantine.
 
     A rebalance on ``(status, day)`` before the write lets adaptive execution
@@ -88,7 +93,6 @@ def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observa
     With an ``observation``, the same pass also counts records read,
     accepted and rejected.
     """
-    rows = checked_rows(messages, target.zone)
     if observation is not None:
         rows = rows.observe(
             observation,

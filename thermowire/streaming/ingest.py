@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermowire.operators.ingest import resolve_stored
 from thermowire.operators.joins import BROADCAST_ROW_LIMIT
-from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_ingest
+from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_checked
 from thermowire.sources.table import read_stored
 from thermowire.sources.topic import spread_small_input
 
@@ -64,10 +64,11 @@ def refresh_device_day_rollup(spark: SparkSession, target: IngestTarget, touched
     """
     pairs = touched.select("deviceId", "day").distinct().persist()
     try:
-        n_pairs = pairs.count()
+        per_day = pairs.groupBy("day").count().collect()
+        n_pairs = sum(r["count"] for r in per_day)
         if n_pairs == 0:
             return
-        days = [r["day"] for r in pairs.select("day").distinct().collect()]
+        days = [r["day"] for r in per_day]
         stored = read_stored(spark, target.table).where(F.col("day").isin(days))
         keys = F.broadcast(pairs) if n_pairs <= BROADCAST_ROW_LIMIT else pairs
         subset = stored.join(keys, ["deviceId", "day"], "left_semi")
@@ -105,11 +106,18 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
         spark = batch.sparkSession
         batch = spread_small_input(batch)
         observation = Observation(f"ingest-{batch_id}")
-        write_ingest(batch, target, observation)
-        figures = observation.get
-        if rollup_path is not None and figures.get("n_accepted", 0):
-            touched = checked_rows(batch, target.zone).where(F.col("status") == "stored")
-            refresh_device_day_rollup(spark, target, touched, rollup_path, time.time_ns() // 1000)
+        rows = checked_rows(batch, target.zone)
+        if rollup_path is not None:
+            rows = rows.persist()
+        try:
+            write_checked(rows, target, observation)
+            figures = observation.get
+            if rollup_path is not None and figures.get("n_accepted", 0):
+                touched = rows.where(F.col("status") == "stored")
+                refresh_device_day_rollup(spark, target, touched, rollup_path, time.time_ns() // 1000)
+        finally:
+            if rollup_path is not None:
+                rows.unpersist()
         if metrics_path is not None:
             row = (
                 batch_id,
