@@ -243,3 +243,32 @@ def test_delivery_jobs(spark, case):
     want = [(k, sum(1 for p in D if p[0] == k), sum(1 for p in S if p[0] == k),
              sum(1 for p in D - S if p[0] == k), sum(1 for p in S - D if p[0] == k)) for k in devices]
     assert rows(delivery_jobs.delivery_vs_topic_reconciliation(spark, d)) == sort_tuples(want)
+
+
+def test_added_reports(spark, case):
+    d = case["dir"]
+    pairs = defaultdict(list)
+    for r in case["R"].values():
+        pairs[(r["deviceId"], r["day"])].append(r["temperature"])
+    got = rows(reading_jobs.daily_temperature_summary_per_device(spark, d))
+    want = sort_tuples((k[0], k[1], len(v), min(v), sum(v) / len(v), max(v)) for k, v in pairs.items())
+    assert [g[:4] + g[5:] for g in got] == [w[:4] + w[5:] for w in want]
+    assert all(math.isclose(g[4], w[4]) for g, w in zip(got, want))
+
+    days = defaultdict(list)
+    for r in case["checked"]:
+        if r["reason"] is None:
+            days[r["day"]].append((model.micros(r["timestamp"]) - r["seconds"] * 1_000_000) / 1e6 > 60)
+    got = rows(reading_jobs.late_arrivals_per_day(spark, d))
+    assert [g[:3] for g in got] == sort_tuples((k, len(v), sum(v)) for k, v in days.items())
+
+    def off(text_lat, text_lon):
+        try:
+            la, lo = float(text_lat), float(text_lon)
+        except ValueError:
+            return True
+        return abs(la) > 90 or abs(lo) > 180
+
+    locs = Counter((r["deviceId"], r["latitude"], r["longitude"]) for r in case["R"].values()
+                   if off(r["latitude"], r["longitude"]))
+    assert rows(reading_jobs.off_globe_locations(spark, d)) == sort_tuples(k + (n,) for k, n in locs.items())

@@ -38,6 +38,10 @@ CASES = {
     "coverage_per_device": (R.coverage_per_device, R.COVERAGE_PER_DEVICE_SQL),
     "superseded_readings_per_device": (R.superseded_readings_per_device, R.SUPERSEDED_READINGS_PER_DEVICE_SQL),
     "arrival_lag_per_device": (R.arrival_lag_per_device, R.ARRIVAL_LAG_PER_DEVICE_SQL),
+    "daily_temperature_summary_per_device": (R.daily_temperature_summary_per_device,
+                                             R.DAILY_TEMPERATURE_SUMMARY_PER_DEVICE_SQL),
+    "late_arrivals_per_day": (R.late_arrivals_per_day, R.LATE_ARRIVALS_PER_DAY_SQL),
+    "off_globe_locations": (R.off_globe_locations, R.OFF_GLOBE_LOCATIONS_SQL),
     "import_store_cells": (S.import_store_cells, S.IMPORT_STORE_CELLS_SQL),
     "store_cells_key_mismatches": (S.store_cells_key_mismatches, S.STORE_CELLS_KEY_MISMATCHES_SQL),
     "incomplete_store_rows": (S.incomplete_store_rows, S.INCOMPLETE_STORE_ROWS_SQL),

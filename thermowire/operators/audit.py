@@ -58,3 +58,13 @@ def superseded_per_device(accepted: DataFrame) -> DataFrame:
         (F.col("n_messages") - F.col("n_readings")).alias("n_superseded"),
         "n_conflicting_ids",
     )
+
+
+def late_arrivals_per_day(accepted: DataFrame, late_seconds: float = 60.0) -> DataFrame:
+    """``day, n_messages, n_late, late_share`` per event day over accepted records (replays included)."""
+    lagged = accepted.select("day", arrival_lag_seconds(accepted).alias("lag"))
+    per_day = lagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("lag") > F.lit(late_seconds)).alias("n_late"),
+    )
+    return per_day.withColumn("late_share", F.col("n_late") / F.col("n_messages"))

@@ -202,3 +202,31 @@ def coverage_per_device(readings: DataFrame, zone: str = "UTC") -> DataFrame:
         (F.col("last_s") - F.col("first_s") + 1 - F.col("n_readings")).cast("long").alias("missing_seconds"),
         F.col("longest_gap_seconds").cast("long").alias("longest_gap_seconds"),
     )
+
+
+def daily_summary_per_device(readings: DataFrame) -> DataFrame:
+    """``deviceId, day, n_readings, min_temperature, avg_temperature, max_temperature``."""
+    return readings.groupBy("deviceId", "day").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("temperature").alias("min_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
+
+
+def off_globe_locations(readings: DataFrame) -> DataFrame:
+    """``deviceId, latitude, longitude, n_readings`` for stored locations off the globe.
+
+    Coordinates are kept as sent; this report lists the (device, location)
+    pairs whose text is not a number, or whose latitude lies outside
+    [-90, 90] or longitude outside [-180, 180], so they can be corrected at
+    the source.
+    """
+    lat = F.col("latitude").try_cast("double")
+    lon = F.col("longitude").try_cast("double")
+    off = lat.isNull() | lon.isNull() | (F.abs(lat) > 90) | (F.abs(lon) > 180)
+    return (
+        readings.where(off)
+        .groupBy("deviceId", "latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("n_readings"))
+    )

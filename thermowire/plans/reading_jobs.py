@@ -137,6 +137,21 @@ def temperature_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFram
     return anomaly_scores(readings(spark, tables_dir))
 
 
+def daily_temperature_summary_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, minimum, mean and maximum temperature per device and day."""
+    return rollups.daily_summary_per_device(readings(spark, tables_dir))
+
+
+def late_arrivals_per_day(spark: SparkSession, tables_dir: str, late_seconds: float = 60.0) -> DataFrame:
+    """Accepted messages per event day and how many of them arrived late."""
+    return audit.late_arrivals_per_day(accepted_readings(inputs.messages(spark, tables_dir)), late_seconds)
+
+
+def off_globe_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored (device, location) pairs whose coordinates are not on the globe."""
+    return rollups.off_globe_locations(readings(spark, tables_dir))
+
+
 # DuckDB statements of what the jobs above return (see ``ingest_jobs.readings_sql``).
 _R = ingest_jobs.READINGS_SQL
 MAX_TEMPERATURE_PER_DEVICE_SQL = _R + "SELECT deviceId, max(temperature) AS max_temperature FROM readings GROUP BY deviceId"
@@ -202,3 +217,21 @@ SELECT deviceId, count(*) AS n_messages, count(*) FILTER (WHERE lag > 60) AS n_l
 FROM (SELECT deviceId, (epoch_us("timestamp") - seconds * 1000000) / 1000000.0 AS lag FROM accepted_keyed)
 GROUP BY deviceId
 """
+DAILY_TEMPERATURE_SUMMARY_PER_DEVICE_SQL = _R + """
+SELECT deviceId, day, count(*) AS n_readings, min(temperature) AS min_temperature,
+       avg(temperature) AS avg_temperature, max(temperature) AS max_temperature
+FROM readings GROUP BY deviceId, day
+"""
+LATE_ARRIVALS_PER_DAY_SQL = _R + """
+SELECT day, count(*) AS n_messages, count(*) FILTER (WHERE lag > 60) AS n_late,
+       count(*) FILTER (WHERE lag > 60) / count(*) AS late_share
+FROM (SELECT day, (epoch_us("timestamp") - seconds * 1000000) / 1000000.0 AS lag FROM accepted_keyed)
+GROUP BY day
+"""
+OFF_GLOBE_LOCATIONS_SQL = _R + """
+SELECT deviceId, latitude, longitude, count(*) AS n_readings
+FROM readings
+WHERE TRY_CAST(latitude AS DOUBLE) IS NULL OR TRY_CAST(longitude AS DOUBLE) IS NULL
+   OR abs(TRY_CAST(latitude AS DOUBLE)) > 90 OR abs(TRY_CAST(longitude AS DOUBLE)) > 180
+GROUP BY deviceId, latitude, longitude
+"""
