@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+
 from thermowire.operators.families import rename_columns, split_families
 from thermowire.sources.sinks import JsonLinesStore, encode_envelope, reading_to_put, write_with_mapper
 
