@@ -88,7 +88,9 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
     A rebalance on ``(status, day)`` before the write lets adaptive execution
     size the write tasks: small days are packed into few files, and a day
     holding a large share of the records is split over several tasks
-    instead of landing in one.
+    instead of landing in one.  Within a file rows are sorted by device and
+    time, so Parquet's row-group statistics let a read for a few devices
+    skip the rest of a day.
 
     With an ``observation``, the same pass also counts records read,
     accepted and rejected.
@@ -102,7 +104,7 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
         )
     (
         rows.hint("rebalance", "status", "day")
-        .sortWithinPartitions("status", "day")
+        .sortWithinPartitions("status", "day", "deviceId", "epoch_seconds")
         .write.mode("append")
         .partitionBy("status", "day")
         .parquet(target.root)

@@ -44,12 +44,13 @@ VIEW_NAME = "temperatures"
 def append_readings(stored: DataFrame, path: str) -> None:
     """Append stored rows to the table at ``path``, partitioned by ``day``.
 
-    Rows are clustered by ``day`` within each task first, so a task writes
-    each of its day partitions through one open file at a time.
+    Rows are sorted by ``day``, device and time within each task, so a task
+    writes each of its day partitions through one open file at a time and
+    row-group statistics on ``deviceId`` can skip data for other devices.
     """
     (
         stored.select(*STORED_COLUMNS)
-        .sortWithinPartitions("day")
+        .sortWithinPartitions("day", "deviceId", "epoch_seconds")
         .write.mode("append")
         .partitionBy("day")
         .parquet(path)
@@ -83,17 +84,18 @@ def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> Data
 def compact_table(spark: SparkSession, source: str, target: str, rows_per_file: int = 5_000_000) -> None:
     """Write the resolved table to a new location with exactly one physical row per id.
 
-    The source is left unchanged.  Range partitioning on ``(day, id)`` gives
-    each task one contiguous slice of a day, so files are few and large and
-    sorted by id, which makes Parquet's min/max statistics useful for point
-    lookups by key.
+    The source is left unchanged.  Range partitioning on ``(day, deviceId,
+    epoch_seconds)`` gives each task one contiguous slice of a day, so files
+    are few and large, and a busy device is split between tasks by time.
+    Files sorted by device and time make Parquet's min/max statistics skip
+    row groups in reads for some devices or a time range.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new location")
     out = resolve_stored(read_stored(spark, source))
     (
-        out.repartitionByRange("day", "id")
-        .sortWithinPartitions("day", "id")
+        out.repartitionByRange("day", "deviceId", "epoch_seconds")
+        .sortWithinPartitions("day", "deviceId", "epoch_seconds")
         .select(*STORED_COLUMNS)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)

@@ -52,12 +52,18 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+# Up to this many touched (device, day) pairs, the device list becomes a
+# filter that Parquet pushes into the scan to skip row groups of other devices.
+DEVICE_FILTER_LIMIT = 10_000
+
+
 def refresh_device_day_rollup(spark: SparkSession, target: IngestTarget, touched: DataFrame, rollup_path: str,
                               version: int) -> None:
     """Recompute max temperature and reading count of the touched (device, day) pairs.
 
-    Reads only the touched day partitions of the table, keeps the touched
-    devices (a broadcast semi-join when the touched set is proven small),
+    Reads only the touched day partitions of the table -- and, for a small
+    touched set, only row groups that can hold the touched devices -- keeps
+    the touched pairs (a broadcast semi-join when the set is proven small),
     resolves them and appends the per-(device, day) figures with
     ``version``.  A later version of a pair supersedes an earlier one, so a
     value overwritten by a later, lower reading stops counting.
@@ -70,6 +76,9 @@ def refresh_device_day_rollup(spark: SparkSession, target: IngestTarget, touched
             return
         days = [r["day"] for r in per_day]
         stored = read_stored(spark, target.table).where(F.col("day").isin(days))
+        if n_pairs <= DEVICE_FILTER_LIMIT:
+            devices = [r["deviceId"] for r in pairs.select("deviceId").distinct().collect()]
+            stored = stored.where(F.col("deviceId").isin(devices))
         keys = F.broadcast(pairs) if n_pairs <= BROADCAST_ROW_LIMIT else pairs
         subset = stored.join(keys, ["deviceId", "day"], "left_semi")
         figures = resolve_stored(subset).groupBy("deviceId", "day").agg(
