@@ -12,7 +12,7 @@ from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import ingest_to_new_table, readings
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.sinks import publish_messages, readings_to_messages, text_to_messages
-from thermowire.sources.table import append_readings, merge_into_table, read_mapped_table
+from thermowire.sources.table import append_readings, upsert_readings, read_mapped_table
 from thermowire.sources.workspace import run_dir
 
 
@@ -45,7 +45,7 @@ def upsert_backfill_into_table(spark: SparkSession, tables_dir: str) -> DataFram
     other rows and days untouched; merging twice reads the same.
     """
     target = ingest_to_new_table(spark, tables_dir, "upsert_backfill_into_table")
-    merge_into_table(bf.backfill_stored_rows(inputs.backfill(spark, tables_dir)), target.table, write_rank=1)
+    upsert_readings(bf.backfill_stored_rows(inputs.backfill(spark, tables_dir)), target.table, write_rank=1)
     return read_mapped_table(spark, target.table).select(*TABLE_COLUMNS)
 
 

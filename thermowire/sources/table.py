@@ -104,7 +104,7 @@ def compact_table(spark: SparkSession, source: str, target: str, rows_per_file:
     )
 
 
-def merge_into_table(rows: DataFrame, path: str, write_rank: int) -> None:
+def upsert_readings(rows: DataFrame, path: str, write_rank: int) -> None:
     """Upsert ``rows`` (stored-table columns) into the table at ``path``.
 
     The rows are appended with ``write_rank``; on read a higher rank wins an
