@@ -23,7 +23,7 @@ def checked_backfill(rows: DataFrame) -> DataFrame:
 
     The reason is the first null of ``deviceId, latitude, longitude,
     temperature, time``, else ``'time'`` outside the years 0001-9999.
-    Values are not otherwise judged: padded ids and sensor codes pass.
+    Values are not otherwise checked: padded ids and sensor codes pass.
     """
     return rows.withColumn("reason", rejection_reason())
 
