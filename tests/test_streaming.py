@@ -16,7 +16,7 @@ from thermowire.sources.ingest_target import IngestTarget, read_quarantine
 from thermowire.sources.sinks import readings_to_messages
 from thermowire.sources.table import read_mapped_table
 from thermowire.streaming.delivery import delivery_totals_stream, latest_totals
-from thermowire.streaming.ingest import METRICS_SCHEMA, ingest_stream, read_device_rollup, run_to_end
+from thermowire.streaming.ingest import ingest_stream, read_device_rollup, read_ingest_metrics, run_to_end
 from thermowire.streaming.publish import publish_stream
 
 TABLE = ["id", "deviceId", "temperature", "longitude", "latitude", "time", "json", "day"]
@@ -49,7 +49,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, sf001, scratch):
     want = rows(batch)
     assert rows(read_mapped_table(spark, target.table).select(*TABLE)) == want
 
-    metrics = spark.read.schema(METRICS_SCHEMA).parquet(f"{scratch}/metrics").collect()
+    metrics = read_ingest_metrics(spark, f"{scratch}/metrics").collect()
     assert len(metrics) >= 4
     assert sum(m.n_read for m in metrics) == messages.count()
     assert sum(m.n_rejected for m in metrics) == rejected_messages(messages).count()

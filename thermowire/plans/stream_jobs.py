@@ -16,7 +16,7 @@ from thermowire.sources.table import compact_table, read_mapped_table, read_stor
 from thermowire.sources.workspace import run_dir
 from thermowire.streaming.delivery import delivery_totals_stream as start_delivery_totals
 from thermowire.streaming.delivery import latest_totals
-from thermowire.streaming.ingest import ingest_stream, read_device_rollup, run_to_end
+from thermowire.streaming.ingest import ingest_stream, read_device_rollup, read_ingest_metrics, run_to_end
 from thermowire.streaming.publish import publish_stream as start_publish
 
 
@@ -50,10 +50,8 @@ def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_batch_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch figures of the streaming ingest: records read, accepted, rejected, rows written."""
-    from thermowire.streaming.ingest import METRICS_SCHEMA
-
     _, root = _run_ingest(spark, tables_dir, "per_batch_ingest_metrics", metrics=True)
-    return spark.read.schema(METRICS_SCHEMA).parquet(f"{root}/metrics")
+    return read_ingest_metrics(spark, f"{root}/metrics")
 
 
 def max_temperature_per_device_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

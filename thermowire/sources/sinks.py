@@ -121,10 +121,9 @@ class RecordWriter:
         self.conn.put(self.to_record(row))
 
     def close(self, error: BaseException | None) -> None:
+        """Close the connection; Spark itself fails the task when ``error`` is set."""
         if self.conn is not None:
             self.conn.close()
-        if error is not None:
-            raise error
 
 
 def reading_to_put(row: Row) -> dict[str, Any]:

@@ -41,17 +41,23 @@ def read_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet",
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("subscribe", path_or_topic)
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         _check_kafka(opts)
-        return spread_small_input(spark.read.format("kafka").options(**opts).load())
+        return spark.read.format("kafka").options(**opts).load()
     return spread_small_input(spark.read.format(format).schema(TOPIC_SCHEMA).options(**opts).load(path_or_topic))
 
 
 def read_topic_stream(spark: SparkSession, path_or_topic: str, format: str = "parquet",
                       options: Mapping[str, str] | None = None) -> DataFrame:
-    """Unbounded read of topic records, for Structured Streaming jobs."""
+    """Unbounded read of topic records, for Structured Streaming jobs.
+
+    For Kafka, ``minPartitions`` defaults to the cluster's cores so that a
+    topic with few partitions is still parsed by every core.
+    """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("subscribe", path_or_topic)
+        opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         _check_kafka(opts)
         return spark.readStream.format("kafka").options(**opts).load()
     return spark.readStream.format(format).schema(TOPIC_SCHEMA).options(**opts).load(path_or_topic)

@@ -107,6 +107,18 @@ def read_device_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
     )
 
 
+def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Per-batch ingest figures, one row per batch.
+
+    ``foreachBatch`` runs a batch again after a failure, which appends its
+    figures again; the latest row of each batch is kept.
+    """
+    from thermowire.operators.resolve import latest_per_key
+
+    figures = spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
+    return latest_per_key(figures, ["batch_id"], ["processed_at_us"])
+
+
 def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
                           rollup_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of :func:`ingest_stream`."""
