@@ -103,3 +103,20 @@ def test_location_clusters(spark, sf001):
         here = (float(r.latitude), float(r.longitude))
         own = dist(here, centres[r.cluster])
         assert all(own <= dist(here, c) + 1e-6 for c in centres.values())
+
+
+def test_sketch_bounds_at_higher_cardinality(spark):
+    from thermowire.operators.sketches import approx_distinct_devices_per_day, approx_readings_per_device
+
+    # Made-up readings: 20,000 devices on one day, 60 on another, and one
+    # device with 30,000 distinct seconds.
+    busy = spark.range(20_000).select(F.concat(F.lit("dev-"), F.col("id").cast("string")).alias("deviceId"),
+                                      F.lit("2025-06-01").cast("date").alias("day"))
+    quiet = spark.range(60).select(F.concat(F.lit("q-"), F.col("id").cast("string")).alias("deviceId"),
+                                   F.lit("2025-06-02").cast("date").alias("day"))
+    got = {r.day.isoformat(): r.n_devices_estimate for r in approx_distinct_devices_per_day(busy.union(quiet)).collect()}
+    assert got["2025-06-02"] == 60
+    assert abs(got["2025-06-01"] - 20_000) <= 0.05 * 20_000
+    one = spark.range(30_000).select(F.lit("hot").alias("deviceId"), F.md5(F.col("id").cast("string")).alias("id"))
+    est = approx_readings_per_device(one).first().n_readings_estimate
+    assert abs(est - 30_000) <= 0.05 * 30_000
