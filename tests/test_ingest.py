@@ -155,3 +155,28 @@ def test_checked_messages_has_one_row_per_record(spark, odd):
     m = inputs.messages(spark, odd)
     assert checked_messages(m).count() == m.count()
     assert parse_messages(m).where(F.col("json").isNull()).count() == m.where(F.col("value").isNull()).count()
+
+
+def test_plan_reduces_hot_keys_before_shuffles(spark, sf001):
+    from thermowire.plans import inputs
+
+    table = ingest_messages(inputs.messages(spark, sf001))
+    plan = _plan(rollups.max_per_device(table))
+    resolve_exchange = plan.find("Exchange hashpartitioning(day")
+    device_exchange = plan.find("Exchange hashpartitioning(deviceId")
+    # the plan prints top-down: each exchange has its map-side reduction below it
+    assert "WindowGroupLimit" in plan[resolve_exchange:] and "Partial" in plan[resolve_exchange:]
+    assert "partial_max(temperature" in plan[device_exchange:resolve_exchange]
+    for rollup in (rollups.first_last_seen, rollups.coverage_per_device, rollups.count_per_device):
+        assert "SortAggregate" not in _plan(rollup(table))
+
+
+def test_hot_id_replays_resolve_to_one_row(spark):
+    # Made-up topic: one reading replayed 3,000 times across 8 input partitions,
+    # plus 6,000 other readings.
+    hot = envelope("hot", "1", "2", 5, 1748736000)
+    payloads = [hot] * 3000 + [envelope(f"d{i}", "1", "2", i % 50, 1748736000 + i) for i in range(6000)]
+    df = messages_df(spark, payloads).repartition(8)
+    resolved = ingest_messages(df)
+    assert resolved.count() == 6001
+    assert rows(resolved.where(F.col("deviceId") == "hot"), ["temperature"]) == [(5,)]
