@@ -120,3 +120,37 @@ def test_sketch_bounds_at_higher_cardinality(spark):
     one = spark.range(30_000).select(F.lit("hot").alias("deviceId"), F.md5(F.col("id").cast("string")).alias("id"))
     est = approx_readings_per_device(one).first().n_readings_estimate
     assert abs(est - 30_000) <= 0.05 * 30_000
+
+
+def test_anomaly_scores_find_injected_spikes(spark):
+    from thermowire.operators.anomaly import anomaly_scores
+
+    # Made-up readings: two devices with steady temperatures, and spikes
+    # injected at known seconds.
+    rows_ = []
+    for device, base in (("a", 20), ("b", -10)):
+        for i in range(400):
+            rows_.append((f"{device}{i}", device, f"t{i}", base + (i % 5) - 2, i))
+    spikes = {("a", 100): 90, ("a", 300): -60, ("b", 7): 40}
+    rows_ = [(k, d, t, spikes.get((d, s), temp), s) for k, d, t, temp, s in rows_]
+    readings = spark.createDataFrame(rows_, "id string, deviceId string, time string, temperature int, epoch_seconds bigint")
+    flagged = {(r.deviceId, r.id) for r in anomaly_scores(readings).where("is_anomaly").collect()}
+    assert flagged == {("a", "a100"), ("a", "a300"), ("b", "b7")}
+
+
+def test_location_clusters_recover_regions(spark):
+    from thermowire.operators.clustering import location_clusters
+
+    # Made-up devices around three far-apart places, one reading each.
+    places = {"riga": (56.95, 24.1), "lima": (-12.05, -77.04), "perth": (-31.95, 115.86)}
+    data = []
+    for name, (lat, lon) in places.items():
+        for i in range(10):
+            data.append((f"{name}-{i}", str(lat + (i % 3) * 0.1), str(lon - (i % 4) * 0.1), i))
+    readings = spark.createDataFrame(data, "deviceId string, latitude string, longitude string, epoch_seconds bigint")
+    got = location_clusters(readings, k=3).collect()
+    by_place = {}
+    for r in got:
+        by_place.setdefault(r.deviceId.split("-")[0], set()).add(r.cluster)
+    assert all(len(c) == 1 for c in by_place.values())
+    assert len({next(iter(c)) for c in by_place.values()}) == 3
