@@ -13,12 +13,14 @@ from thermowire.schema import LEAVES
 REASONS = ("data",) + LEAVES
 
 
-def rejection_reason(has_data: Column | None = None, leaves: Sequence[str] = LEAVES, time: str = "time") -> Column:
+def rejection_reason(has_data: Column | None = None, leaves: Sequence[str] = LEAVES,
+                     time: str | None = "time") -> Column:
     """Why a reading cannot be stored, or null when it can.
 
     ``'data'`` when no envelope with a ``data`` object parsed; otherwise the
-    first null leaf in ``leaves`` order; otherwise ``'time'`` when the epoch
-    seconds lie outside the years 0001 to 9999 (for example milliseconds).
+    first null leaf in ``leaves`` order; otherwise the name of the ``time``
+    column when its epoch seconds lie outside the years 0001 to 9999 (for
+    example milliseconds).
     """
     reason = None
     if has_data is not None:
@@ -26,7 +28,9 @@ def rejection_reason(has_data: Column | None = None, leaves: Sequence[str] = LEA
     for leaf in leaves:
         cond = F.col(leaf).isNull()
         reason = F.when(cond, F.lit(leaf)) if reason is None else reason.when(cond, F.lit(leaf))
-    return reason.when(~epoch_in_range(F.col(time)), F.lit("time"))
+    if time is not None:
+        reason = reason.when(~epoch_in_range(F.col(time)), F.lit(time))
+    return reason
 
 
 def with_reason(df: DataFrame, has_data: str | None = "has_data") -> DataFrame:
@@ -43,15 +47,7 @@ def require_complete(df: DataFrame, columns: Sequence[str] = LEAVES, on_error: s
     naming the field.  ``on_error="flag"`` keeps every row and adds a
     ``reason`` column instead, so a caller can route bad rows aside.
     """
-    flag = F.col(has_data) if has_data else None
-    reason = None
-    if flag is not None:
-        reason = F.when(~flag, F.lit("data"))
-    for c in columns:
-        cond = F.col(c).isNull()
-        reason = F.when(cond, F.lit(c)) if reason is None else reason.when(cond, F.lit(c))
-    if time is not None:
-        reason = reason.when(~epoch_in_range(F.col(time)), F.lit(time))
+    reason = rejection_reason(F.col(has_data) if has_data else None, columns, time)
     if on_error == "flag":
         return df.withColumn("reason", reason)
     if on_error != "fail":
