@@ -74,6 +74,8 @@ def test_winner_does_not_depend_on_record_order(spark):
 
 
 BASE = envelope("dev-a", "56.95", "24.1", 21, 1542672000)
+# Made-up payloads: the base message with one deliberate fault each, then
+# odd but valid variants of it.
 BAD = {
     "temperature missing": ('{"data":{"deviceId":"dev-a","location":{"latitude":"56.95","longitude":"24.1"},"time":1542672000}}', "temperature"),
     "temperature quoted": (BASE.replace('"temperature":21', '"temperature":"21"'), "temperature"),
