@@ -16,7 +16,8 @@ from thermowire.sources.table import compact_table, read_mapped_table, read_stor
 from thermowire.sources.workspace import run_dir
 from thermowire.streaming.delivery import delivery_totals_stream as start_delivery_totals
 from thermowire.streaming.delivery import latest_totals
-from thermowire.streaming.ingest import ingest_stream, read_device_rollup, read_ingest_metrics, run_to_end
+from thermowire.streaming.ingest import ingest_stream, read_ingest_metrics, run_to_end
+from thermowire.streaming.rollup import read_device_rollup, read_hourly_rollup
 from thermowire.streaming.publish import publish_stream as start_publish
 
 
@@ -66,6 +67,12 @@ def readings_per_device_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return read_device_rollup(spark, f"{root}/rollup").select("deviceId", "n_readings")
 
 
+def hourly_max_temperature_per_device_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-device hourly maximum and reading count kept up to date while the topic is streamed in."""
+    _, root = _run_ingest(spark, tables_dir, "hourly_max_temperature_per_device_stream", rollup=True)
+    return read_hourly_rollup(spark, f"{root}/rollup")
+
+
 def compact_reading_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the stream-built table to a new location, one physical row per id; read it unresolved."""
     target, root = _run_ingest(spark, tables_dir, "compact_reading_table")

@@ -13,17 +13,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from thermowire.operators.ingest import resolve_stored
-from thermowire.operators.joins import BROADCAST_ROW_LIMIT
 from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_checked
-from thermowire.sources.table import read_stored
 from thermowire.sources.topic import spread_small_input
+from thermowire.streaming.rollup import refresh_rollup
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -36,78 +33,12 @@ METRICS_SCHEMA = T.StructType(
     ]
 )
 
-ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("deviceId", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("max_temperature", T.IntegerType()),
-        T.StructField("n_readings", T.LongType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
-
-
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-# Up to this many touched (device, day) pairs, the device list becomes a
-# filter that Parquet pushes into the scan to skip row groups of other devices.
-DEVICE_FILTER_LIMIT = 10_000
-
-
-def refresh_device_day_rollup(spark: SparkSession, target: IngestTarget, touched: DataFrame, rollup_path: str,
-                              version: int) -> None:
-    """Recompute max temperature and reading count of the touched (device, day) pairs.
-
-    Reads only the touched day partitions of the table -- and, for a small
-    touched set, only row groups that can hold the touched devices -- keeps
-    the touched pairs (a broadcast semi-join when the set is proven small),
-    resolves them and appends the per-(device, day) figures with
-    ``version``.  A later version of a pair supersedes an earlier one, so a
-    value overwritten by a later, lower reading stops counting.
-    """
-    pairs = touched.select("deviceId", "day").distinct().persist()
-    try:
-        per_day = pairs.groupBy("day").count().collect()
-        n_pairs = sum(r["count"] for r in per_day)
-        if n_pairs == 0:
-            return
-        days = [r["day"] for r in per_day]
-        stored = read_stored(spark, target.table).where(F.col("day").isin(days))
-        if n_pairs <= DEVICE_FILTER_LIMIT:
-            devices = [r["deviceId"] for r in pairs.select("deviceId").distinct().collect()]
-            stored = stored.where(F.col("deviceId").isin(devices))
-        keys = F.broadcast(pairs) if n_pairs <= BROADCAST_ROW_LIMIT else pairs
-        subset = stored.join(keys, ["deviceId", "day"], "left_semi")
-        figures = resolve_stored(subset).groupBy("deviceId", "day").agg(
-            F.max("temperature").alias("max_temperature"),
-            F.count(F.lit(1)).alias("n_readings"),
-        )
-        figures.withColumn("version", F.lit(version).cast("long")).select(*ROLLUP_SCHEMA.fieldNames()).write.mode(
-            "append"
-        ).parquet(rollup_path)
-    finally:
-        pairs.unpersist()
-
-
-def read_device_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    """Per-device ``max_temperature`` and ``n_readings`` from the latest figures of each (device, day)."""
-    from thermowire.operators.resolve import latest_per_key
-
-    try:
-        figures = spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
-    except AnalysisException:
-        figures = spark.createDataFrame([], ROLLUP_SCHEMA)
-    latest = latest_per_key(figures, ["deviceId", "day"], ["version"])
-    return latest.groupBy("deviceId").agg(
-        F.max("max_temperature").alias("max_temperature"),
-        F.sum("n_readings").cast("long").alias("n_readings"),
-    )
-
-
 def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """Per-batch ingest figures, one row per batch.
 
@@ -136,7 +67,7 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
             figures = observation.get
             if rollup_path is not None and figures.get("n_accepted", 0):
                 touched = rows.where(F.col("status") == "stored")
-                refresh_device_day_rollup(spark, target, touched, rollup_path, time.time_ns() // 1000)
+                refresh_rollup(spark, target.table, touched, rollup_path)
         finally:
             if rollup_path is not None:
                 rows.unpersist()
@@ -164,7 +95,8 @@ def ingest_stream(messages: DataFrame, target: IngestTarget, checkpoint: str, tr
     processing-time interval (one second by default); ``None`` processes
     what is available and stops.  ``metrics_path`` receives one row per
     batch (records read, accepted, rejected, rows written); ``rollup_path``
-    keeps per-(device, day) maximum and count up to date.
+    keeps per-(device, hour) maximum and count up to date (see
+    :mod:`thermowire.streaming.rollup`).
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
