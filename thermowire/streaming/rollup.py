@@ -26,7 +26,7 @@ from thermowire.sources.table import read_stored
 
 # Hash buckets per day partition of the rollup: a batch rewrites at most
 # this many small partitions per day it touched.
-ROLLUP_BUCKETS = 64
+ROLLUP_BUCKETS = 8
 # Up to this many touched (device, day) pairs, the device list becomes a
 # filter that Parquet pushes into the scan to skip row groups of other devices.
 DEVICE_FILTER_LIMIT = 10_000
@@ -48,12 +48,17 @@ def device_bucket(device: Column, buckets: int = ROLLUP_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(device), F.lit(buckets)).cast("int")
 
 
-def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    """Every row of the rollup: ``deviceId, hour, max_temperature, n_readings, day, bucket``."""
+def _existing_rollup(spark: SparkSession, rollup_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
     except AnalysisException:
-        return spark.createDataFrame([], ROLLUP_SCHEMA)
+        return None
+
+
+def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
+    """Every row of the rollup: ``deviceId, hour, max_temperature, n_readings, day, bucket``."""
+    existing = _existing_rollup(spark, rollup_path)
+    return existing if existing is not None else spark.createDataFrame([], ROLLUP_SCHEMA)
 
 
 def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rollup_path: str,
@@ -65,7 +70,8 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
     resolves them, and replaces the touched devices' rows in the touched
     (day, bucket) partitions of the rollup, keeping the other devices'
     rows there.  The new content is checkpointed before the overwrite, so
-    the write never reads the files it replaces.
+    the write never reads the files it replaces, and clustered by partition,
+    so each rewritten partition gets one file.
     """
     pairs = touched.select("deviceId", "day").distinct().withColumn("bucket", device_bucket(F.col("deviceId"), buckets))
     pairs = pairs.persist()
@@ -87,17 +93,20 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
             .agg(F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_readings"))
             .withColumn("bucket", device_bucket(F.col("deviceId"), buckets))
         )
-        # at most (days touched) x (buckets) rows: a bounded broadcast
-        parts = F.broadcast(pairs.select("day", "bucket").distinct())
-        kept = (
-            read_rollup(spark, rollup_path)
-            .where(F.col("day").isin(days))
-            .join(parts, ["day", "bucket"], "left_semi")
-            .join(keys, ["deviceId", "day"], "left_anti")
-        )
-        content = kept.unionByName(fresh.select(*ROLLUP_SCHEMA.fieldNames())).checkpoint(eager=True)
+        content = fresh.select(*ROLLUP_SCHEMA.fieldNames())
+        existing = _existing_rollup(spark, rollup_path)
+        if existing is not None:
+            # at most (days touched) x (buckets) rows: a bounded broadcast
+            parts = F.broadcast(pairs.select("day", "bucket").distinct())
+            kept = (
+                existing.where(F.col("day").isin(days))
+                .join(parts, ["day", "bucket"], "left_semi")
+                .join(keys, ["deviceId", "day"], "left_anti")
+            )
+            content = kept.unionByName(content).checkpoint(eager=True)
         (
-            content.write.mode("overwrite")
+            content.repartition("day", "bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "bucket")
             .parquet(rollup_path)
