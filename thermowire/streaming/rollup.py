@@ -6,16 +6,18 @@ each micro-batch recomputes the figures of the (device, day) pairs it
 touched from the resolved reading table, and rewrites only the rollup
 partitions that hold them.
 
-The rollup is partitioned by ``day`` and a hash ``bucket`` of the device,
-and holds exactly one row per (device, hour): it grows with devices and
-time, not with the number of batches.  A replayed batch recomputes the same
+The rollup is partitioned by ``day`` and holds exactly one row per
+(device, hour): it grows with devices and time, not with the number of
+batches.  Devices report about once a second, so a batch usually touches
+most devices of the current day; a batch rewrites only the day partitions
+it touched.  A replayed batch recomputes the same
 figures from the table, so replays and restarts change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +26,6 @@ from thermowire.operators.ingest import resolve_stored
 from thermowire.operators.joins import BROADCAST_ROW_LIMIT
 from thermowire.sources.table import read_stored
 
-# Hash buckets per day partition of the rollup: a batch rewrites at most
-# this many small partitions per day it touched.
-ROLLUP_BUCKETS = 8
 # Up to this many touched (device, day) pairs, the device list becomes a
 # filter that Parquet pushes into the scan to skip row groups of other devices.
 DEVICE_FILTER_LIMIT = 10_000
@@ -38,16 +37,10 @@ ROLLUP_SCHEMA = T.StructType(
         T.StructField("max_temperature", T.IntegerType()),
         T.StructField("n_readings", T.LongType()),
         T.StructField("day", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
 
-def device_bucket(device: Column, buckets: int = ROLLUP_BUCKETS) -> Column:
-    """The rollup bucket of a device id."""
-    return F.pmod(F.xxhash64(device), F.lit(buckets)).cast("int")
-
-
 def _existing_rollup(spark: SparkSession, rollup_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
@@ -56,25 +49,23 @@ def _existing_rollup(spark: SparkSession, rollup_path: str) -> DataFrame | None:
 
 
 def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    """Every row of the rollup: ``deviceId, hour, max_temperature, n_readings, day, bucket``."""
+    """Every row of the rollup: ``deviceId, hour, max_temperature, n_readings, day``."""
     existing = _existing_rollup(spark, rollup_path)
     return existing if existing is not None else spark.createDataFrame([], ROLLUP_SCHEMA)
 
 
-def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rollup_path: str,
-                   buckets: int = ROLLUP_BUCKETS) -> None:
+def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rollup_path: str) -> None:
     """Recompute the hourly figures of the touched (device, day) pairs and rewrite their partitions.
 
     Reads only the touched day partitions of the table -- and, for a small
     touched set, only row groups that can hold the touched devices --
     resolves them, and replaces the touched devices' rows in the touched
-    (day, bucket) partitions of the rollup, keeping the other devices'
-    rows there.  The new content is checkpointed before the overwrite, so
-    the write never reads the files it replaces, and clustered by partition,
-    so each rewritten partition gets one file.
+    day partitions of the rollup, keeping the other devices' rows there.
+    The new content is checkpointed before the overwrite, so the write never
+    reads the files it replaces; a rebalance on ``day`` lets adaptive
+    execution pack small days into few files and split a large one.
     """
-    pairs = touched.select("deviceId", "day").distinct().withColumn("bucket", device_bucket(F.col("deviceId"), buckets))
-    pairs = pairs.persist()
+    pairs = touched.select("deviceId", "day").distinct().persist()
     try:
         per_day = pairs.groupBy("day").count().collect()
         n_pairs = sum(r["count"] for r in per_day)
@@ -91,24 +82,17 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
             resolve_stored(stored.join(keys, ["deviceId", "day"], "left_semi"))
             .groupBy("deviceId", "day", hour_start(F.col("epoch_seconds")).alias("hour"))
             .agg(F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_readings"))
-            .withColumn("bucket", device_bucket(F.col("deviceId"), buckets))
         )
         content = fresh.select(*ROLLUP_SCHEMA.fieldNames())
         existing = _existing_rollup(spark, rollup_path)
         if existing is not None:
-            # at most (days touched) x (buckets) rows: a bounded broadcast
-            parts = F.broadcast(pairs.select("day", "bucket").distinct())
-            kept = (
-                existing.where(F.col("day").isin(days))
-                .join(parts, ["day", "bucket"], "left_semi")
-                .join(keys, ["deviceId", "day"], "left_anti")
-            )
+            kept = existing.where(F.col("day").isin(days)).join(keys, ["deviceId", "day"], "left_anti")
             content = kept.unionByName(content).checkpoint(eager=True)
         (
-            content.repartition("day", "bucket")
+            content.hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "bucket")
+            .partitionBy("day")
             .parquet(rollup_path)
         )
     finally:
