@@ -22,6 +22,7 @@ from thermowire.functions.timefmt import (
     hour_start,
     time_text,
     time_text_to_epoch,
+    wall_clock_seconds,
 )
 
 __all__ = [
@@ -40,4 +41,5 @@ __all__ = [
     "time_text",
     "time_text_to_epoch",
     "utf8_text",
+    "wall_clock_seconds",
 ]

@@ -2,8 +2,12 @@
 
 The stored time text is part of the row key, so it must not depend on the
 zone of whichever session runs the job.  Times are therefore computed on
-``TIMESTAMP_NTZ`` values (wall-clock arithmetic, no session zone), and a
-named zone is applied explicitly with ``convert_timezone``.
+``TIMESTAMP_NTZ`` values with operations that never consult the session
+zone (adding seconds, casting to date or string, reading hour, minute and
+second), and a named zone is applied explicitly with ``convert_timezone``.
+``date_format`` and ``timestamp_diff`` on such values do go through the
+session zone, which shifts wall-clock times inside a daylight-saving gap,
+so neither is used.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from pyspark.sql import functions as F
 EPOCH_MIN = -62135596800
 EPOCH_MAX = 253402300799
 
-_WALL_CLOCK = "yyyy-MM-dd'T'HH:mm:ss"
 _UTC_ZONES = {"UTC", "Z", "Etc/UTC", "GMT", "Etc/GMT", "+00:00"}
 
 
@@ -35,6 +38,17 @@ def epoch_to_ntz(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, epoch)
 
 
+def wall_clock_seconds(ntz: Column) -> Column:
+    """Epoch seconds of a whole-second ``TIMESTAMP_NTZ`` read as UTC wall clock."""
+    days = F.unix_date(ntz.cast("date")).cast("long")
+    return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
+
+
+def _wall_text(ntz: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of a whole-second ``TIMESTAMP_NTZ``."""
+    return F.regexp_replace(ntz.cast("string"), " ", "T")
+
+
 def _local_ntz(seconds: Column, zone: str) -> Column:
     utc = epoch_to_ntz(seconds)
     if zone in _UTC_ZONES:
@@ -51,11 +65,11 @@ def time_text(seconds: Column, zone: str = "UTC") -> Column:
     years 0001 to 9999.
     """
     local = _local_ntz(seconds, zone)
-    wall = F.date_format(local, _WALL_CLOCK)
+    wall = _wall_text(local)
     if zone in _UTC_ZONES:
         text = F.concat(wall, F.lit("Z"))
     else:
-        offset = F.timestamp_diff("SECOND", epoch_to_ntz(seconds), local)
+        offset = wall_clock_seconds(local) - seconds
         minutes = F.abs(offset) / 60
         hh = F.lpad((minutes / 60).cast("long").cast("string"), 2, "0")
         mm = F.lpad(F.pmod(minutes.cast("long"), F.lit(60)).cast("string"), 2, "0")
@@ -76,29 +90,24 @@ def hour_start(seconds: Column) -> Column:
 
 
 # yyyy-MM-ddTHH:mm:ss followed by Z or a +HH:MM / -HH:MM offset.
-_TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(Z|([+-])(\d{2}):(\d{2}))$"
+_TIME_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|([+-])(\d{2}):(\d{2}))$"
 
 
 def time_text_to_epoch(text: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` with ``Z`` or ``+HH:MM`` into epoch seconds.
 
     Null when the text does not have that shape or names no valid instant.
+    The wall-clock part is built as a ``TIMESTAMP_NTZ``, so the session
+    zone (and its daylight-saving gaps) plays no part.
     """
-    ok = text.rlike(_TIME_TEXT_PATTERN)
-    wall = F.try_to_timestamp(
-        F.concat(F.regexp_extract(text, _TIME_TEXT_PATTERN, 1), F.lit(" "), F.regexp_extract(text, _TIME_TEXT_PATTERN, 2)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    wall_seconds = F.timestamp_diff("SECOND", epoch, wall.cast("timestamp_ntz"))
-    sign = F.when(F.regexp_extract(text, _TIME_TEXT_PATTERN, 4) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when(
-        F.regexp_extract(text, _TIME_TEXT_PATTERN, 3) == "Z", F.lit(0)
-    ).otherwise(
-        sign
-        * (
-            F.regexp_extract(text, _TIME_TEXT_PATTERN, 5).cast("int") * 3600
-            + F.regexp_extract(text, _TIME_TEXT_PATTERN, 6).cast("int") * 60
-        )
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _TIME_TEXT_PATTERN, i).cast("int")
+
+    wall = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    wall_seconds = wall_clock_seconds(wall)
+    sign = F.when(F.regexp_extract(text, _TIME_TEXT_PATTERN, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = F.when(F.regexp_extract(text, _TIME_TEXT_PATTERN, 7) == "Z", F.lit(0)).otherwise(
+        sign * (part(9) * 3600 + part(10) * 60)
     )
-    return F.when(ok, wall_seconds - offset_seconds)
+    return F.when(text.rlike(_TIME_TEXT_PATTERN), wall_seconds - offset_seconds)

@@ -9,7 +9,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from thermowire.functions import envelope_json
+from thermowire.functions import envelope_json, wall_clock_seconds
 from thermowire.schema import TOPIC
 
 MESSAGE_COLUMNS = ("key", "value", "topic")
@@ -23,8 +23,11 @@ def encode_envelope(readings: DataFrame, seconds: str = "time", pretty: bool = F
     ``unix_seconds``.
     """
     sec = F.col(seconds)
-    if dict(readings.dtypes)[seconds] in ("timestamp", "timestamp_ntz"):
-        sec = F.unix_seconds(sec.cast("timestamp"))
+    kind = dict(readings.dtypes)[seconds]
+    if kind == "timestamp":
+        sec = F.unix_seconds(sec)
+    elif kind == "timestamp_ntz":
+        sec = wall_clock_seconds(sec)
     text = envelope_json(F.col("deviceId"), F.col("latitude"), F.col("longitude"), F.col("temperature"), sec)
     if pretty:
         data = F.from_json(text, "data STRUCT<deviceId: STRING, location: STRUCT<latitude: STRING, longitude: STRING>, temperature: INT, time: BIGINT>")
