@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any, Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -95,6 +97,10 @@ def write_with_mapper(df: DataFrame, connect: Callable[[int, int], Connection],
     must treat a put of the same record as an overwrite.
     """
 
+    # Ship this module's helpers (the store stand-in, the put mapper) by
+    # value, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def run(rows: Iterable[Row]) -> None:
         from pyspark import TaskContext
 
