@@ -50,3 +50,13 @@ def test_record_writer_in_a_stream(spark, scratch):
     lines = [json.loads(line) for f in os.listdir(f"{scratch}/store") for line in open(f"{scratch}/store/{f}")]
     assert sorted(r["row"] for r in lines) == [f"K{i}" for i in range(5)]
     assert all(set(r["cells"]) == {"t:de", "t:te", "t:lo", "t:la", "t:ts", "r:json"} for r in lines)
+
+
+def test_job_runner_writes_a_result(spark, tables_root, scratch):
+    from thermowire.__main__ import find_job, main
+
+    assert find_job("readings_per_day").__name__ == "readings_per_day"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    main(["readings_per_day", f"{tables_root}/sf0.001", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").columns == ["day", "n_readings", "n_devices"]
