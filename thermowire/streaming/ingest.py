@@ -1,6 +1,6 @@
 """Continuous ingest of the topic into the keyed reading table.
 
-Each micro-batch is written by :func:`write_ingest` -- stored rows appended
+Each micro-batch is written by :func:`write_checked` -- stored rows appended
 to the day-partitioned table, rejected records to the quarantine -- in one
 pass.  No streaming state is needed for last-write-wins: the table is
 resolved on read, so the winner of an id does not depend on the batch that
@@ -33,6 +33,7 @@ METRICS_SCHEMA = T.StructType(
     ]
 )
 
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
