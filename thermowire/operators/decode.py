@@ -76,7 +76,8 @@ def flatten_struct(df: DataFrame, column: str) -> DataFrame:
     return df.select(*exprs)
 
 
-def parse_messages(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+def parse_messages(messages: DataFrame,
+                   keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Decode, parse and flatten topic records, one output row per record.
 
     Output: ``keep`` columns, ``json``, ``has_data`` (an envelope object with

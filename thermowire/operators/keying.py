@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from thermowire.functions import day_of, row_key, time_text
 
 
-def format_epoch(df: DataFrame, column: str = "time", zone: str = "UTC", keep_seconds: str | None = "epoch_seconds") -> DataFrame:
+def format_epoch(df: DataFrame, column: str = "time", zone: str = "UTC",
+                 keep_seconds: str | None = "epoch_seconds") -> DataFrame:
     """Replace epoch seconds in ``column`` by ISO-8601 text in ``zone``.
 
     ``1542672000`` becomes ``2018-11-20T00:00:00Z`` in UTC.  The raw seconds
@@ -26,7 +27,8 @@ def truncate_day(df: DataFrame, column: str = "time", out: str = "day") -> DataF
     return df.withColumn(out, F.to_date(F.substring(F.col(column), 1, 10)))
 
 
-def add_row_key(df: DataFrame, device: str = "deviceId", time: str = "time", sep: str = "_", out: str = "id") -> DataFrame:
+def add_row_key(df: DataFrame, device: str = "deviceId", time: str = "time", sep: str = "_",
+                out: str = "id") -> DataFrame:
     """Add the deterministic key: upper-case hex MD5 of ``device + sep + time``."""
     return df.withColumn(out, row_key(F.col(device), F.col(time), sep))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermowire.functions import envelope_json, wall_clock_seconds
-from thermowire.schema import TOPIC
+from thermowire.schema import ENVELOPE_SCHEMA, TOPIC
 
 MESSAGE_COLUMNS = ("key", "value", "topic")
 
@@ -32,8 +32,7 @@ def encode_envelope(readings: DataFrame, seconds: str = "time", pretty: bool = F
         sec = wall_clock_seconds(sec)
     text = envelope_json(F.col("deviceId"), F.col("latitude"), F.col("longitude"), F.col("temperature"), sec)
     if pretty:
-        data = F.from_json(text, "data STRUCT<deviceId: STRING, location: STRUCT<latitude: STRING, longitude: STRING>, temperature: INT, time: BIGINT>")
-        text = F.to_json(data, {"pretty": "true"})
+        text = F.to_json(F.from_json(text, ENVELOPE_SCHEMA), {"pretty": "true"})
     return readings.withColumn("json", text)
 
 
