@@ -118,14 +118,19 @@ def reason_of(has_data, device, lat, lon, temp, time) -> str | None:
 def time_text(seconds: int, zone: str = "UTC") -> str:
     moment = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=seconds)
     if zone == "UTC":
-        return moment.strftime("%Y-%m-%dT%H:%M:%S") + "Z"
-    from zoneinfo import ZoneInfo
+        local = moment
+    else:
+        from zoneinfo import ZoneInfo
 
-    local = moment.astimezone(ZoneInfo(zone))
+        local = moment.astimezone(ZoneInfo(zone))
+    wall = (f"{local.year:04d}-{local.month:02d}-{local.day:02d}"
+            f"T{local.hour:02d}:{local.minute:02d}:{local.second:02d}")
+    if zone == "UTC":
+        return wall + "Z"
     off = int(local.utcoffset().total_seconds())
     off_min = abs(off) // 60
     suffix = "Z" if abs(off) < 60 else ("-" if off < 0 else "+") + f"{off_min // 60:02d}:{off_min % 60:02d}"
-    return f"{local.year:04d}-{local.month:02d}-{local.day:02d}T{local.strftime('%H:%M:%S')}{suffix}"
+    return wall + suffix
 
 
 def row_key(device: str, text: str) -> str:
