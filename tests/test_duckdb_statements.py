@@ -105,3 +105,17 @@ def test_job_matches_sql(spark, tables, name):
     got = _sorted(tuple(r) for r in df.collect())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["ingest_topic_batch", "max_temperature_per_device", "readings_per_device",
+                                  "max_temperature_per_device_on_day", "import_store_cells",
+                                  "upsert_backfill_into_table", "delivery_vs_topic_reconciliation"])
+def test_key_jobs_match_sql_at_bench_scale(spark, tables_root, name):
+    path = f"{tables_root}/sf0.1"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    job, sql = CASES[name]
+    want = _sorted(con.execute(sql).fetchall())
+    got = _sorted(tuple(r) for r in job(spark, path).collect())
+    assert got == want
