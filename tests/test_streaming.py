@@ -128,3 +128,19 @@ def test_publish_stream_equals_batch(spark, sf001, scratch):
     five = ["deviceId", "latitude", "longitude", "temperature", "time"]
     parsed = parse_messages(msgs).select(*five)
     assert rows(parsed) == rows(backfill.dropna(subset=five).select(*five))
+
+
+def test_strict_stream_stops_on_a_bad_record(spark, scratch):
+    import pytest
+
+    from thermowire.sources.table import read_stored
+
+    landing = f"{scratch}/landing"
+    # made-up records: one good reading, then one with a quoted temperature
+    bad = envelope("d", "1", "2", 5, 1748736001).replace('"temperature":5', '"temperature":"5"')
+    messages_df(spark, [envelope("d", "1", "2", 5, 1748736000), bad]).coalesce(1).write.parquet(landing)
+    target = IngestTarget(f"{scratch}/table")
+    query = ingest_stream(_stream(spark, landing), target, f"{scratch}/cp", trigger=None, on_error="fail")
+    with pytest.raises(Exception, match="field temperature is missing"):
+        run_to_end(query)
+    assert read_stored(spark, target.table).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import types as T
 from thermowire.operators.audit import partition_offset_summary as offset_summary
 from thermowire.operators.decode import parse_messages
 from thermowire.operators.ingest import ingest_messages, rejected_messages
-from thermowire.operators.validate import require_complete
 from thermowire.plans import inputs
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.ingest_target import IngestTarget, read_quarantine, write_ingest
@@ -75,26 +76,20 @@ def strict_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row: whether the job stopped, the field it named, the error
     text, and the rows written (zero when stopped: the write job aborts as a
-    whole, leaving no partial table).
+    whole, leaving no partial table).  Which bad record stops a distributed
+    job first is not fixed.
     """
-    from thermowire.operators.ingest import stored_from_checked
-    from thermowire.sources.table import append_readings, read_stored
+    from thermowire.sources.table import read_stored
 
-    parsed = parse_messages(inputs.messages(spark, tables_dir))
-    strict = require_complete(parsed, on_error="fail", has_data="has_data")
-    path = run_dir(spark, "strict_ingest_validation")
+    target = IngestTarget(run_dir(spark, "strict_ingest_validation"))
     try:
-        append_readings(stored_from_checked(strict.withColumn("reason", F.lit(None).cast("string"))), path)
+        write_ingest(inputs.messages(spark, tables_dir), target, on_error="fail")
     except PySparkException as err:
         text = str(err)
-        field = None
-        for name in ("data", "deviceId", "latitude", "longitude", "temperature", "time"):
-            if f"field {name} is missing" in text:
-                field = name
-                break
-        first_line = next((line for line in text.splitlines() if "incomplete or malformed" in line), text[:500])
-        return spark.createDataFrame([(True, field, first_line.strip(), 0)], STRICT_SCHEMA)
-    written = read_stored(spark, path).count()
+        match = re.search(r"field (\w+) is missing or invalid", text)
+        line = next((ln for ln in text.splitlines() if "incomplete or malformed" in ln), text[:500])
+        return spark.createDataFrame([(True, match.group(1) if match else None, line.strip(), 0)], STRICT_SCHEMA)
+    written = read_stored(spark, target.table).count()
     return spark.createDataFrame([(False, None, None, written)], STRICT_SCHEMA)
 
 

@@ -77,12 +77,14 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None) -> None:
+def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None,
+                 on_error: str = "quarantine") -> None:
     """Append topic records to ``target`` in one pass (see :func:`write_checked`)."""
-    write_checked(checked_rows(messages, target.zone), target, observation)
+    write_checked(checked_rows(messages, target.zone), target, observation, on_error)
 
 
-def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None) -> None:
+def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None,
+                  on_error: str = "quarantine") -> None:
     """Append topic records to ``target`` in one pass: stored rows and quarantine.
 
     A rebalance on ``(status, day)`` before the write lets adaptive execution
@@ -93,8 +95,16 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
     skip the rest of a day.
 
     With an ``observation``, the same pass also counts records read,
-    accepted and rejected.
+    accepted and rejected.  ``on_error="fail"`` is the strict mode: the
+    first rejected record fails the job with an error naming its field, and
+    the aborted write leaves nothing behind.
     """
+    if on_error == "fail":
+        message = F.concat(F.lit("incomplete or malformed reading: field "), F.col("reason"),
+                           F.lit(" is missing or invalid"))
+        rows = rows.where(F.when(F.col("status") == "stored", F.lit(True)).otherwise(F.raise_error(message)))
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     if observation is not None:
         rows = rows.observe(
             observation,

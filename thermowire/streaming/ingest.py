@@ -52,8 +52,8 @@ def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     return latest_per_key(figures, ["batch_id"], ["processed_at_us"])
 
 
-def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
-                          rollup_path: str | None = None) -> Callable[[DataFrame, int], None]:
+def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None, rollup_path: str | None = None,
+                          on_error: str = "quarantine") -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of :func:`ingest_stream`."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +64,7 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
         if rollup_path is not None:
             rows = rows.persist()
         try:
-            write_checked(rows, target, observation)
+            write_checked(rows, target, observation, on_error)
             figures = observation.get
             if rollup_path is not None and figures.get("n_accepted", 0):
                 touched = rows.where(F.col("status") == "stored")
@@ -88,7 +88,7 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
 
 def ingest_stream(messages: DataFrame, target: IngestTarget, checkpoint: str, trigger: str | None = "1 second",
                   metrics_path: str | None = None, rollup_path: str | None = None,
-                  query_name: str | None = None) -> StreamingQuery:
+                  query_name: str | None = None, on_error: str = "quarantine") -> StreamingQuery:
     """Start ingesting a topic stream into ``target``.
 
     ``checkpoint`` is required: it holds the consumed offsets, so a restart
@@ -97,13 +97,14 @@ def ingest_stream(messages: DataFrame, target: IngestTarget, checkpoint: str, tr
     what is available and stops.  ``metrics_path`` receives one row per
     batch (records read, accepted, rejected, rows written); ``rollup_path``
     keeps per-(device, hour) maximum and count up to date (see
-    :mod:`thermowire.streaming.rollup`).
+    :mod:`thermowire.streaming.rollup`).  ``on_error="fail"`` stops the
+    query at the first rejected record instead of quarantining it.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
     target.check_zone(messages.sparkSession)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        ingest_batch_function(target, metrics_path, rollup_path)
+        ingest_batch_function(target, metrics_path, rollup_path, on_error)
     )
     if query_name:
         writer = writer.queryName(query_name)
