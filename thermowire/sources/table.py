@@ -44,12 +44,16 @@ VIEW_NAME = "temperatures"
 def append_readings(stored: DataFrame, path: str) -> None:
     """Append stored rows to the table at ``path``, partitioned by ``day``.
 
-    Rows are sorted by ``day``, device and time within each task, so a task
-    writes each of its day partitions through one open file at a time and
-    row-group statistics on ``deviceId`` can skip data for other devices.
+    A rebalance on ``day`` lets adaptive execution pack each day into few
+    files (rows such as backfills arrive in no order of time) and split a
+    large day.  Rows are sorted by ``day``, device and time within each task,
+    so a task writes each of its day partitions through one open file at a
+    time and row-group statistics on ``deviceId`` can skip data for other
+    devices.
     """
     (
         stored.select(*STORED_COLUMNS)
+        .hint("rebalance", "day")
         .sortWithinPartitions("day", "deviceId", "epoch_seconds")
         .write.mode("append")
         .partitionBy("day")
