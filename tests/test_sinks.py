@@ -77,3 +77,19 @@ def test_pretty_envelope(spark):
                                                        "temperature": 5, "time": 1748736000}}
     ts = df.withColumn("time", F.timestamp_seconds("time"))
     assert json.loads(encode_envelope(ts).first().json)["data"]["time"] == 1748736000
+
+
+def test_published_readings_ingest_back(spark, sf001, scratch):
+    from thermowire.operators.backfill import ingest_backfill
+    from thermowire.operators.ingest import ingest_messages
+    from thermowire.schema import BACKFILL_SCHEMA
+    from thermowire.sources.sinks import publish_messages, readings_to_messages
+    from thermowire.sources.topic import read_topic
+
+    backfill = spark.read.schema(BACKFILL_SCHEMA).parquet(f"{sf001}/backfill_readings.parquet")
+    publish_messages(readings_to_messages(backfill), f"{scratch}/topic")
+    records = read_topic(spark, f"{scratch}/topic")
+    assert records.where("partition IS NULL OR offset IS NULL OR timestamp IS NULL").count() == 0
+    again = ingest_messages(records).select("id", "deviceId", "time", "day").collect()
+    direct = ingest_backfill(backfill).select("id", "deviceId", "time", "day").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, direct))

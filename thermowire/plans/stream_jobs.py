@@ -86,7 +86,7 @@ def publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "publish_stream")
     query = start_publish(inputs.backfill_stream(spark, tables_dir), f"{root}/topic", f"{root}/checkpoint")
     run_to_end(query)
-    return spark.read.schema("key BINARY, value BINARY, topic STRING").parquet(f"{root}/topic")
+    return spark.read.parquet(f"{root}/topic").select("key", "value", "topic")
 
 
 def delivery_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,19 +62,37 @@ def text_to_messages(df: DataFrame, column: str = "json", topic: str = TOPIC) ->
     )
 
 
+def as_topic_records(messages: DataFrame) -> DataFrame:
+    """``key, value, topic`` messages with the rest of a topic record, as a broker would assign it.
+
+    ``partition`` is the writing task, ``offset`` increases within it, and
+    ``timestamp`` is the time of publishing, so records published later win
+    when they are ingested after earlier ones.
+    """
+    return messages.select(
+        *MESSAGE_COLUMNS,
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish_messages(messages: DataFrame, path_or_servers: str, format: str = "parquet",
                      options: Mapping[str, str] | None = None) -> None:
-    """Write ``key, value, topic`` messages to a broker, or offline to files with those columns.
+    """Write ``key, value, topic`` messages to a broker, or offline to files of topic records.
 
     With ``format="kafka"`` the argument is the bootstrap servers and each
-    row goes to the topic in its ``topic`` column.
+    row goes to the topic in its ``topic`` column.  Offline files also get
+    ``partition``, ``offset``, ``timestamp`` and ``timestampType`` (see
+    :func:`as_topic_records`), so the topic reader can ingest them again.
     """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("kafka.bootstrap.servers", path_or_servers)
         messages.select(*MESSAGE_COLUMNS).write.format("kafka").options(**opts).save()
         return
-    messages.select(*MESSAGE_COLUMNS).write.mode("append").format(format).options(**opts).save(path_or_servers)
+    as_topic_records(messages).write.mode("append").format(format).options(**opts).save(path_or_servers)
 
 
 class Connection(Protocol):

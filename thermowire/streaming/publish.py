@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermowire.schema import TOPIC
-from thermowire.sources.sinks import MESSAGE_COLUMNS, readings_to_messages
+from thermowire.sources.sinks import MESSAGE_COLUMNS, as_topic_records, readings_to_messages
 
 
 def publish_stream(readings: DataFrame, path_or_servers: str, checkpoint: str, format: str = "parquet",
@@ -17,18 +17,26 @@ def publish_stream(readings: DataFrame, path_or_servers: str, checkpoint: str, f
     """Publish complete readings as keyless envelope messages, continuously.
 
     To Kafka with ``format="kafka"`` (the argument is the bootstrap
-    servers), otherwise to files with the columns ``key, value, topic``.
-    The file sink commits each batch once through its own log, so a restart
-    on the same checkpoint neither drops nor repeats a message.
+    servers).  Offline, each micro-batch becomes files of topic records
+    (``key, value, topic`` plus partition, offset and publishing time) in
+    its own ``batch=<id>`` folder, written in overwrite mode: a batch that
+    runs again after a failure replaces its own files, so a restart on the
+    same checkpoint neither drops nor repeats a message.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
     opts = dict(options or {})
     messages = readings_to_messages(readings, topic).select(*MESSAGE_COLUMNS)
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).options(**opts)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
     if format == "kafka":
-        writer = writer.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
+        writer = writer.options(**opts).format("kafka").option("kafka.bootstrap.servers", path_or_servers)
     else:
-        writer = writer.format(format).option("path", path_or_servers)
+        root = path_or_servers.rstrip("/")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            records = as_topic_records(batch)
+            records.write.mode("overwrite").format(format).options(**opts).save(f"{root}/batch={batch_id}")
+
+        writer = writer.foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
