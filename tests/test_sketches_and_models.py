@@ -78,8 +78,9 @@ def test_arrival_lag_quantiles(spark, case):
 def test_anomaly_scores(spark, sf001):
     scored = reading_jobs.temperature_anomaly_scores(spark, sf001)
     assert scored.count() == reading_jobs.readings_per_device(spark, sf001).agg(F.sum("n_readings")).first()[0]
-    per_device = scored.groupBy("deviceId").agg(F.avg("z_score").alias("mz"), F.max("stddev_temperature").alias("sd"))
-    assert all(abs(r.mz) < 1e-6 for r in per_device.collect() if r.sd and r.sd > 0)
+    hourly = scored.where("profile = 'hour'").groupBy("deviceId", "mean_temperature", "stddev_temperature").agg(
+        F.avg("z_score").alias("mz"))
+    assert all(abs(r.mz) < 1e-6 for r in hourly.collect() if r.stddev_temperature > 0)
     flagged = scored.where("is_anomaly").collect()
     assert all(abs(r.z_score) > 3 for r in flagged)
 
@@ -154,3 +155,19 @@ def test_location_clusters_recover_regions(spark):
         by_place.setdefault(r.deviceId.split("-")[0], set()).add(r.cluster)
     assert all(len(c) == 1 for c in by_place.values())
     assert len({next(iter(c)) for c in by_place.values()}) == 3
+
+
+def test_anomaly_scores_follow_the_time_of_day(spark):
+    from thermowire.operators.anomaly import anomaly_scores
+
+    # Made-up device: about 10 degrees at 02:00-03:00 UTC and 30 at 12:00-13:00,
+    # 60 readings in each hour; one 30-degree reading at night.
+    rows_ = []
+    for i in range(60):
+        rows_.append((f"n{i}", "d", "t", 10 + (i % 3) - 1, 2 * 3600 + i * 60))
+        rows_.append((f"m{i}", "d", "t", 30 + (i % 3) - 1, 12 * 3600 + i * 60))
+    rows_.append(("odd", "d", "t", 30, 2 * 3600 + 30))
+    readings = spark.createDataFrame(rows_, "id string, deviceId string, time string, temperature int, epoch_seconds bigint")
+    scored = {r.id: r for r in anomaly_scores(readings).collect()}
+    assert scored["odd"].is_anomaly and scored["odd"].profile == "hour"
+    assert not any(r.is_anomaly for k, r in scored.items() if k != "odd")
