@@ -11,6 +11,7 @@ from tests.helpers import rows
 from thermowire.operators.cells import from_cells, incomplete_rows, key_mismatches, rekey_to_utc, store_vs_table, to_cells
 from thermowire.schema import CELLS_SCHEMA
 
+# A made-up reading row and made-up store cells for the tests below.
 READING = ("K1", "dev-a", 21, "24.1", "56.95", "2018-11-20T00:00:00Z", '{"data":1}')
 COLS = "id string, deviceId string, temperature int, longitude string, latitude string, time string, json string"
 

@@ -16,6 +16,7 @@ COLS = "id string, deviceId string, temperature int, longitude string, latitude
 
 
 def test_starting_offsets(spark, scratch):
+    # made-up records; only their positions matter here
     df = messages_df(spark, ["a", "b", "c"], partition=0).union(messages_df(spark, ["d", "e"], partition=1))
     df.write.parquet(f"{scratch}/topic")
     got = read_topic_since(spark, f"{scratch}/topic", {0: 2, 1: 0})
