@@ -69,13 +69,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORED_SCHEMA)
 
 
-def read_mapped_table(spark: SparkSession, path: str) -> DataFrame:
+def read_mapped_table(spark: SparkSession, path: str, resolve: bool = True) -> DataFrame:
     """The table as SQL users see it: one row per id, columns in the store's mapping order.
 
     Columns: ``id, deviceId, temperature, longitude, latitude, time, json,
     day`` plus ``epoch_seconds``.  A filter on ``day`` prunes partitions.
+    Resolving the last write per id costs a shuffle on ``(day, id)``; a
+    snapshot written by :func:`compact_table` already holds one row per id
+    and is read with ``resolve=False``, shuffle-free.
     """
-    return resolve_stored(read_stored(spark, path)).select(*TABLE_COLUMNS, "epoch_seconds")
+    stored = read_stored(spark, path)
+    if resolve:
+        stored = resolve_stored(stored)
+    return stored.select(*TABLE_COLUMNS, "epoch_seconds")
 
 
 def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> DataFrame:
