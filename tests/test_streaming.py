@@ -144,3 +144,33 @@ def test_strict_stream_stops_on_a_bad_record(spark, scratch):
     with pytest.raises(Exception, match="field temperature is missing"):
         run_to_end(query)
     assert read_stored(spark, target.table).count() == 0
+
+
+def test_any_split_gives_the_batch_result(spark, tmp_path_factory):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tests.test_ingest import GOLDEN
+
+    payloads = [envelope(*g) for g in GOLDEN]
+    want = rows(ingest_messages(messages_df(spark, payloads)).select(*TABLE))
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.integers(min_value=1, max_value=3), min_size=1, max_size=8))
+    def check(sizes):
+        folder = str(tmp_path_factory.mktemp("split"))
+        start = 0
+        for i, size in enumerate(sizes):
+            chunk = payloads[start:start + size]
+            if not chunk:
+                break
+            messages_df(spark, chunk, start_offset=start).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+            start += size
+        if start < len(payloads):
+            messages_df(spark, payloads[start:], start_offset=start).coalesce(1).write.mode("append").parquet(
+                f"{folder}/in")
+        target = IngestTarget(f"{folder}/table")
+        run_to_end(ingest_stream(_stream(spark, f"{folder}/in"), target, f"{folder}/cp", trigger=None))
+        assert rows(read_mapped_table(spark, target.table).select(*TABLE)) == want
+
+    check()
