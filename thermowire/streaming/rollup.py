@@ -61,9 +61,11 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
     touched set, only row groups that can hold the touched devices --
     resolves them, and replaces the touched devices' rows in the touched
     day partitions of the rollup, keeping the other devices' rows there.
-    The new content is checkpointed before the overwrite, so the write never
-    reads the files it replaces; a rebalance on ``day`` lets adaptive
-    execution pack small days into few files and split a large one.
+    Dynamic partition overwrite stages the new files and swaps the touched
+    partitions only when the job commits, after every read of the old files;
+    a rebalance on ``day`` lets adaptive execution pack small days into few
+    files and split a large one.  Passing the (device, day) pairs of the
+    whole table rebuilds the rollup from scratch.
     """
     pairs = touched.select("deviceId", "day").distinct().persist()
     try:
@@ -87,7 +89,7 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
         existing = _existing_rollup(spark, rollup_path)
         if existing is not None:
             kept = existing.where(F.col("day").isin(days)).join(keys, ["deviceId", "day"], "left_anti")
-            content = kept.unionByName(content).checkpoint(eager=True)
+            content = kept.unionByName(content)
         (
             content.hint("rebalance", "day")
             .write.mode("overwrite")
