@@ -17,7 +17,7 @@ from thermowire.sources.sinks import readings_to_messages
 from thermowire.sources.table import read_mapped_table
 from thermowire.streaming.delivery import delivery_totals_stream, latest_totals
 from thermowire.streaming.ingest import ingest_stream, read_ingest_metrics, run_to_end
-from thermowire.streaming.rollup import read_device_rollup, read_hourly_rollup, read_rollup
+from thermowire.streaming.rollup import read_device_rollup, read_hourly_rollup, read_rollup, rebuild_rollup
 from thermowire.streaming.publish import publish_stream
 
 TABLE = ["id", "deviceId", "temperature", "longitude", "latitude", "time", "json", "day"]
@@ -63,6 +63,8 @@ def test_stream_equals_batch_with_restart_and_replay(spark, sf001, scratch):
     hourly = rollups.hourly_max_per_device(ingest_messages(messages))
     assert rows(read_hourly_rollup(spark, f"{scratch}/rollup")) == rows(hourly)
     assert read_rollup(spark, f"{scratch}/rollup").count() == hourly.count()
+    rebuild_rollup(spark, target.table, f"{scratch}/rebuilt")
+    assert rows(read_rollup(spark, f"{scratch}/rebuilt")) == rows(read_rollup(spark, f"{scratch}/rollup"))
 
     # replay every record on a fresh checkpoint into the same table
     q = ingest_stream(_stream(spark, landing), target, f"{scratch}/cp2", trigger=None)

@@ -101,6 +101,15 @@ def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rol
         pairs.unpersist()
 
 
+def rebuild_rollup(spark: SparkSession, table_path: str, rollup_path: str) -> None:
+    """Recompute every (device, day) of the rollup from the reading table.
+
+    For recovery, for instance after a failure while a refresh was
+    committing, or to start a rollup for a table that already holds data.
+    """
+    refresh_rollup(spark, table_path, read_stored(spark, table_path).select("deviceId", "day"), rollup_path)
+
+
 def read_device_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
     """``deviceId, max_temperature, n_readings`` over all hours of the rollup."""
     return read_rollup(spark, rollup_path).groupBy("deviceId").agg(
