@@ -93,3 +93,22 @@ def test_published_readings_ingest_back(spark, sf001, scratch):
     again = ingest_messages(records).select("id", "deviceId", "time", "day").collect()
     direct = ingest_backfill(backfill).select("id", "deviceId", "time", "day").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, direct))
+
+
+def test_published_records_never_share_a_position(spark, scratch):
+    from thermowire.schema import BACKFILL_SCHEMA
+    from thermowire.sources.sinks import publish_messages, readings_to_messages
+    from thermowire.streaming.ingest import run_to_end
+    from thermowire.streaming.publish import publish_stream
+
+    # made-up readings, published by two batch runs and two streams
+    readings = spark.createDataFrame([(k, f"d{k}", "1", "2", k, 1748736000) for k in range(6)], BACKFILL_SCHEMA)
+    for _ in range(2):
+        publish_messages(readings_to_messages(readings), f"{scratch}/batches")
+    readings.repartition(3).write.parquet(f"{scratch}/in")
+    for name in ("one", "two"):
+        stream = spark.readStream.schema(BACKFILL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        run_to_end(publish_stream(stream, f"{scratch}/streams", f"{scratch}/{name}", trigger=None))
+    for topic in ("batches", "streams"):
+        published = spark.read.parquet(f"{scratch}/{topic}")
+        assert published.count() == published.select("partition", "offset").distinct().count() == 12

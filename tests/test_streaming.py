@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -176,3 +178,54 @@ def test_any_split_gives_the_batch_result(spark, tmp_path_factory):
         assert rows(read_mapped_table(spark, target.table).select(*TABLE)) == want
 
     check()
+
+
+def test_rollup_reads_touched_hours_only_and_survives_a_lost_refresh(spark, scratch, monkeypatch):
+    import pytest
+
+    from thermowire.streaming import ingest
+    from thermowire.streaming.rollup import stored_hours
+
+    hour = 1748736000
+    # made-up readings of two devices in two hours; the second batch lowers one of them
+    first = [envelope("a", "1", "2", 9, hour), envelope("b", "1", "2", 7, hour), envelope("a", "1", "2", 5, hour + 3600)]
+    messages_df(spark, first).coalesce(1).write.parquet(f"{scratch}/in")
+    target = IngestTarget(f"{scratch}/table")
+    run = lambda: run_to_end(ingest_stream(
+        _stream(spark, f"{scratch}/in"), target, f"{scratch}/cp", trigger=None, rollup_path=f"{scratch}/rollup"))
+    run()
+    messages_df(spark, [envelope("a", "1", "2", 3, hour)], start_offset=3).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    refresh = ingest.refresh_rollup
+
+    def stopped(*_, **__):
+        raise RuntimeError("stopped before the refresh")
+
+    monkeypatch.setattr(ingest, "refresh_rollup", stopped)
+    with pytest.raises(Exception, match="stopped before"):
+        run()
+    monkeypatch.setattr(ingest, "refresh_rollup", refresh)
+    run()
+    assert rows(read_device_rollup(spark, f"{scratch}/rollup")) == [("a", 5, 2), ("b", 7, 1)]
+    day = dt.date(2025, 6, 1)
+    plan = stored_hours(spark, target.table, [(day, hour // 3600)])._jdf.queryExecution().executedPlan().toString()
+    assert f">= {hour})" in plan and f"<= {hour + 3599})" in plan and "PartitionFilters: [" in plan
+
+
+def test_stream_jobs_read_a_table_in_one_file_or_many(spark, sf001, scratch):
+    import pytest
+
+    from thermowire.plans import inputs, stream_jobs
+
+    for name in ("messages", "backfill_readings", "send_outcomes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(300).repartition(3).write.parquet(f"{scratch}/parts/{name}.parquet")
+        spark.read.parquet(f"{scratch}/parts/{name}.parquet").coalesce(1).write.parquet(f"{scratch}/tmp-{name}")
+        [file] = [f for f in os.listdir(f"{scratch}/tmp-{name}") if f.endswith(".parquet")]
+        os.makedirs(f"{scratch}/one", exist_ok=True)
+        shutil.copy(f"{scratch}/tmp-{name}/{file}", f"{scratch}/one/{name}.parquet")
+    for job in ("ingest_topic_stream", "quarantine_stream", "readings_per_device_stream", "publish_stream", "delivery_totals_stream"):
+        parts, one = (rows(getattr(stream_jobs, job)(spark, f"{scratch}/{d}")) for d in ("parts", "one"))
+        assert parts == one and parts
+    figures = stream_jobs.per_batch_ingest_metrics(spark, f"{scratch}/parts").agg(F.sum("n_read"), F.sum("n_accepted") + F.sum("n_rejected"))
+    assert tuple(figures.first()) == (300, 300)
+    with pytest.raises(FileNotFoundError):
+        inputs.messages_stream(spark, f"{scratch}/nowhere")

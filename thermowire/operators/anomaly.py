@@ -1,16 +1,15 @@
 """Scoring stored readings by how unusual they are for their device.
 
 Each device's normal behaviour is learnt from its own stored readings: the
-mean and standard deviation of temperature for every hour of the day (UTC),
-and over the whole day.  A reading is scored against its hour's profile
-when that hour has enough readings, otherwise against the device's; the
-score is the distance from the mean in standard deviations.
+mean and standard deviation of temperature for every hour of the day (UTC).
+The device's whole day counts as some more readings of each hour, so an hour
+with few readings leans on it.  The score is the distance from the mean in
+standard deviations.
 
 The profiles come from one partial aggregation of count, sum and sum of
 squares per (device, hour of day), so a busy device is reduced map-side;
 the device profile is derived exactly from those sums.  The profile table
-(at most 24 rows per device) is joined back through a size-checked
-broadcast.
+(at most 24 rows per device) is joined back on the device and hour.
 """
 
 from __future__ import annotations
@@ -18,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowire.operators.joins import join_summary
-
 # A reading more than this many standard deviations from its profile's mean is flagged.
 Z_THRESHOLD = 3.0
-# An hour of the day needs this many readings before it gets a profile of its own.
-MIN_HOUR_READINGS = 30
+# The device's whole day weighs as much as this many readings in each hour's profile.
+DAY_WEIGHT = 2
 
 
 def _hour_of_day(seconds: str = "epoch_seconds"):
@@ -37,48 +34,34 @@ def _moments(n, s1, s2):
     return mean, F.sqrt(variance)
 
 
-def device_profiles(readings: DataFrame, min_hour_readings: int = MIN_HOUR_READINGS) -> DataFrame:
-    """``deviceId, hour_of_day, profile, n, mean_temperature, stddev_temperature`` (population deviation).
-
-    ``profile`` is ``'hour'`` when the hour has at least ``min_hour_readings``
-    readings and ``'device'`` when the device's whole-day figures stand in.
-    """
+def device_profiles(readings: DataFrame, day_weight: float = DAY_WEIGHT) -> DataFrame:
+    """``deviceId, hour_of_day, n, mean_temperature, stddev_temperature`` (population deviation); ``n``: the hour's readings."""
     t = F.col("temperature").cast("double")
     hourly = readings.groupBy("deviceId", _hour_of_day().alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("n_h"), F.sum(t).alias("s1_h"), F.sum(t * t).alias("s2_h")
+        F.count(F.lit(1)).alias("n"), F.sum(t).alias("s1"), F.sum(t * t).alias("s2")
     )
     whole = Window.partitionBy("deviceId")
-    with_device = hourly.select(
-        "*",
-        F.sum("n_h").over(whole).alias("n_d"),
-        F.sum("s1_h").over(whole).alias("s1_d"),
-        F.sum("s2_h").over(whole).alias("s2_d"),
-    )
-    mean_h, std_h = _moments(F.col("n_h"), F.col("s1_h"), F.col("s2_h"))
-    mean_d, std_d = _moments(F.col("n_d"), F.col("s1_d"), F.col("s2_d"))
-    own = F.col("n_h") >= F.lit(min_hour_readings)
-    return with_device.select(
-        "deviceId",
-        "hour_of_day",
-        F.when(own, F.lit("hour")).otherwise(F.lit("device")).alias("profile"),
-        F.when(own, F.col("n_h")).otherwise(F.col("n_d")).alias("n"),
-        F.when(own, mean_h).otherwise(mean_d).alias("mean_temperature"),
-        F.when(own, std_h).otherwise(std_d).alias("stddev_temperature"),
+    share = F.lit(float(day_weight)) / F.sum("n").over(whole)
+    mean, deviation = _moments(
+        F.col("n") + day_weight,
+        F.col("s1") + share * F.sum("s1").over(whole),
+        F.col("s2") + share * F.sum("s2").over(whole),
     )
+    return hourly.select(
+        "deviceId", "hour_of_day", "n", mean.alias("mean_temperature"), deviation.alias("stddev_temperature"))
 
 
-def anomaly_scores(readings: DataFrame, threshold: float = Z_THRESHOLD,
-                   min_hour_readings: int = MIN_HOUR_READINGS) -> DataFrame:
-    """``id, deviceId, time, temperature, profile, mean_temperature, stddev_temperature, z_score, is_anomaly``.
+def anomaly_scores(readings: DataFrame, threshold: float = Z_THRESHOLD, day_weight: float = DAY_WEIGHT) -> DataFrame:
+    """``id, deviceId, time, temperature, mean_temperature, stddev_temperature, z_score, is_anomaly``.
 
     ``z_score`` is 0 when the profile's readings are all equal.
     """
-    profiles = device_profiles(readings, min_hour_readings)
+    profiles = device_profiles(readings, day_weight)
     keyed = readings.select(
         "id", "deviceId", "time", "temperature",
         _hour_of_day().alias("hour_of_day"),
     )
-    scored = join_summary(keyed, profiles, ["deviceId", "hour_of_day"])
+    scored = keyed.join(profiles, ["deviceId", "hour_of_day"])
     z = F.when(
         F.col("stddev_temperature") > 0,
         (F.col("temperature") - F.col("mean_temperature")) / F.col("stddev_temperature"),
@@ -88,7 +71,6 @@ def anomaly_scores(readings: DataFrame, threshold: float = Z_THRESHOLD,
         "deviceId",
         "time",
         "temperature",
-        "profile",
         "mean_temperature",
         "stddev_temperature",
         z.alias("z_score"),

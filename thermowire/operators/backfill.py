@@ -8,6 +8,8 @@ merged into the topic-built table, the backfill wins, being written last.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,18 @@ def rejected_backfill(rows: DataFrame) -> DataFrame:
     return checked_backfill(rows).where(F.col("reason").isNotNull()).select("reading_no", "reason")
 
 
-def backfill_stored_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Accepted backfill rows as stored-table rows (not yet resolved per id)."""
+#: A time after every write.
+LAST = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+#: Partition number of merged rows: at equal times they come after any topic record.
+MERGED = 2**31 - 1
+
+
+def backfill_stored_rows(rows: DataFrame, zone: str = "UTC", written_at: dt.datetime | None = None, merge_no: int = 0) -> DataFrame:
+    """Accepted backfill rows as stored-table rows (not yet resolved per id).
+
+    ``written_at`` and ``merge_no`` place them in the order of writes; by
+    default they come after everything.
+    """
     accepted = checked_backfill(rows).where(F.col("reason").isNull())
     with_json = accepted.withColumn(
         "json",
@@ -44,10 +56,9 @@ def backfill_stored_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     return keyed.select(
         *TABLE_COLUMNS,
         "epoch_seconds",
-        F.lit(0).cast("long").alias("write_rank"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        F.lit(written_at or LAST).cast("timestamp").alias("timestamp"),
+        F.lit(MERGED).alias("partition"),
+        F.lit(merge_no).cast("long").alias("offset"),
         "reading_no",
     ).select(*STORED_COLUMNS)
 
@@ -57,10 +68,9 @@ def ingest_backfill(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     return resolve_stored(backfill_stored_rows(rows, zone)).select(*TABLE_COLUMNS, "epoch_seconds")
 
 
-def merge_backfill(topic_stored: DataFrame, backfill_rows: DataFrame, write_rank: int = 1) -> DataFrame:
+def merge_backfill(topic_stored: DataFrame, backfill_rows: DataFrame) -> DataFrame:
     """Topic rows, then backfill rows written later: one row per id, backfill wins where both have it."""
-    backfill = backfill_stored_rows(backfill_rows).withColumn("write_rank", F.lit(write_rank).cast("long"))
-    merged = topic_stored.select(*STORED_COLUMNS).unionByName(backfill)
+    merged = topic_stored.select(*STORED_COLUMNS).unionByName(backfill_stored_rows(backfill_rows))
     return resolve_stored(merged).select(*TABLE_COLUMNS, "epoch_seconds")
 
 

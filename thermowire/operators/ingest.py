@@ -23,7 +23,7 @@ from thermowire.schema import ARRIVAL_ORDER, TABLE_COLUMNS
 
 # Columns a stored row carries besides the SQL columns: the raw seconds and
 # the write order that decides which physical row of an id wins.
-ORDER_COLUMNS = ("write_rank",) + ARRIVAL_ORDER + ("reading_no",)
+ORDER_COLUMNS = ARRIVAL_ORDER + ("reading_no",)
 STORED_COLUMNS = TABLE_COLUMNS + ("epoch_seconds",) + ORDER_COLUMNS
 
 
@@ -53,7 +53,6 @@ def stored_from_checked(checked: DataFrame, zone: str = "UTC") -> DataFrame:
     return keyed.select(
         *TABLE_COLUMNS,
         "epoch_seconds",
-        F.lit(0).cast("long").alias("write_rank"),
         *ARRIVAL_ORDER,
         F.lit(None).cast("long").alias("reading_no"),
     )

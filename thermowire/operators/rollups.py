@@ -71,6 +71,9 @@ def hourly_max_per_device(readings: DataFrame) -> DataFrame:
     )
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def readings_in_range(readings: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
     """Readings whose event time ``t`` satisfies ``start <= t < end`` (instants, UTC).
 
@@ -78,8 +81,8 @@ def readings_in_range(readings: DataFrame, start: str | dt.datetime, end: str |
     """
     lo = _to_utc(start)
     hi = _to_utc(end)
-    lo_s = int(lo.timestamp())
-    hi_s = int(hi.timestamp())
+    # Readings have whole seconds: both bounds round up.
+    lo_s, hi_s = (-((_EPOCH - t) // dt.timedelta(seconds=1)) for t in (lo, hi))
     day_lo = lo.date()
     day_hi = (hi - dt.timedelta(microseconds=1)).date()
     return readings.where(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowire.operators import backfill as bf
-from thermowire.operators.ingest import accepted_readings
+from thermowire.operators.ingest import accepted_readings, resolve_stored
 from thermowire.operators.rollups import max_per_device
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import ingest_to_new_table, readings
 from thermowire.schema import TABLE_COLUMNS
+from thermowire.sources.ingest_target import merge_backfill_into
 from thermowire.sources.sinks import publish_messages, readings_to_messages, text_to_messages
-from thermowire.sources.table import append_readings, upsert_readings, read_mapped_table
+from thermowire.sources.table import append_readings, read_mapped_table
 from thermowire.sources.workspace import run_dir
 
 
@@ -22,8 +23,8 @@ def ingest_backfill_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = inputs.backfill(spark, tables_dir)
     checked = bf.checked_backfill(rows)
     checked.where(F.col("reason").isNotNull()).select("reading_no", "reason").write.parquet(f"{root}/rejected")
-    append_readings(bf.backfill_stored_rows(rows), f"{root}/table")
-    return read_mapped_table(spark, f"{root}/table").select(*TABLE_COLUMNS)
+    append_readings(resolve_stored(bf.backfill_stored_rows(rows)), f"{root}/table")
+    return read_mapped_table(spark, f"{root}/table", resolve=False).select(*TABLE_COLUMNS)
 
 
 def backfill_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,11 +42,11 @@ def backfill_vs_topic_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 def upsert_backfill_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the backfill into the topic-built table: new ids insert, known ids are replaced.
 
-    The merge appends the backfill rows with a higher write rank, leaving
-    other rows and days untouched; merging twice reads the same.
+    The merge appends the backfill rows as the latest write, leaving other
+    rows and days untouched; merging twice reads the same.
     """
     target = ingest_to_new_table(spark, tables_dir, "upsert_backfill_into_table")
-    upsert_readings(bf.backfill_stored_rows(inputs.backfill(spark, tables_dir)), target.table, write_rank=1)
+    merge_backfill_into(inputs.backfill(spark, tables_dir), target)
     return read_mapped_table(spark, target.table).select(*TABLE_COLUMNS)
 
 

@@ -35,10 +35,10 @@ def ingest_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the keyed reading table from topic records and read it back, one row per id.
 
     Writes the day-partitioned table and the quarantine of rejected records
-    in one pass, then reads the table resolved (last write wins).
+    in one pass; of the records for one id only the last is written.
     """
     target = ingest_to_new_table(spark, tables_dir, "ingest_topic_batch")
-    return read_mapped_table(spark, target.table).select(*TABLE_COLUMNS)
+    return read_mapped_table(spark, target.table, resolve=False).select(*TABLE_COLUMNS)
 
 
 def parse_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def parse_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected topic records with their reason, as written to the quarantine by ingest."""
-    target = ingest_to_new_table(spark, tables_dir, "quarantine_bad_messages")
+    """Rejected topic records with their reason, written to a quarantine of their own."""
+    target = IngestTarget(run_dir(spark, "quarantine_bad_messages"))
+    rejected_messages(inputs.messages(spark, tables_dir)).write.parquet(target.quarantine)
     return read_quarantine(spark, target).select("partition", "offset", "json", "reason")
 
 
@@ -85,10 +86,10 @@ def strict_ingest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         write_ingest(inputs.messages(spark, tables_dir), target, on_error="fail")
     except PySparkException as err:
-        text = str(err)
-        match = re.search(r"field (\w+) is missing or invalid", text)
-        line = next((ln for ln in text.splitlines() if "incomplete or malformed" in ln), text[:500])
-        return spark.createDataFrame([(True, match.group(1) if match else None, line.strip(), 0)], STRICT_SCHEMA)
+        found = re.search(r"[^\n]*incomplete or malformed reading: field (\w+) is missing or invalid[^\n]*", str(err))
+        if not found:
+            raise
+        return spark.createDataFrame([(True, found[1], found[0].strip(), 0)], STRICT_SCHEMA)
     written = read_stored(spark, target.table).count()
     return spark.createDataFrame([(False, None, None, written)], STRICT_SCHEMA)
 

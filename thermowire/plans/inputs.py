@@ -7,11 +7,19 @@ from pyspark.sql.types import StructType
 
 from thermowire.schema import BACKFILL_SCHEMA, CELLS_SCHEMA, SEND_OUTCOMES_SCHEMA, TOPIC_SCHEMA
 from thermowire.sources.topic import read_topic
+from thermowire.sources.workspace import path_exists
 
 
 def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """A file stream over the files of ``tables_dir`` named ``name`` (a stream source reads folders)."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(tables_dir.rstrip("/"))
+    """A file stream over the table ``name``, be it one file or a folder of part files.
+
+    A stream source takes folders or patterns, so the name is given as a
+    pattern that only it matches.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def messages_path(tables_dir: str) -> str:

@@ -50,9 +50,11 @@ def store_vs_topic_differences(spark: SparkSession, tables_dir: str) -> DataFram
 
 def split_column_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed family under short names; the raw family is written beside it as its own table."""
-    table = rename_columns(readings(spark, tables_dir).select(*_STORE_COLUMNS))
-    families = split_families(table, "id")
-    families[RAW_FAMILY].write.parquet(run_dir(spark, "split_column_families") + "/r")
+    root = run_dir(spark, "split_column_families")
+    resolved = readings(spark, tables_dir).select(*_STORE_COLUMNS)
+    resolved.write.parquet(f"{root}/readings")
+    families = split_families(rename_columns(spark.read.schema(resolved.schema).parquet(f"{root}/readings")), "id")
+    families[RAW_FAMILY].write.parquet(f"{root}/r")
     return families[PARSED_FAMILY].select("id", "de", "te", "lo", "la", "ts")
 
 

@@ -9,16 +9,20 @@ happens once and nothing is cached between two writes.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.operators.ingest import STORED_COLUMNS, checked_messages
 from thermowire.operators.keying import key_readings
+from thermowire.operators.backfill import MERGED, backfill_stored_rows
+from thermowire.operators.resolve import latest_per_key
 from thermowire.schema import ARRIVAL_ORDER
+from thermowire.sources.table import append_readings, read_stored
+from thermowire.sources.workspace import path_exists
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -50,10 +54,7 @@ class IngestTarget:
     def check_zone(self, spark: SparkSession) -> None:
         """Record the table's zone on first write; refuse writes in another zone later."""
         meta = f"{self.root}/{_META}"
-        try:
-            recorded = spark.read.parquet(meta).first()
-        except AnalysisException:
-            recorded = None
+        recorded = spark.read.parquet(meta).first() if path_exists(spark, meta) else None
         if recorded is None:
             spark.createDataFrame([(self.zone,)], "zone string").coalesce(1).write.mode("overwrite").parquet(meta)
         elif recorded["zone"] != self.zone:
@@ -66,8 +67,7 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     keyed = key_readings(checked, zone)
     ok = F.col("reason").isNull()
     return keyed.select(
-        *[c for c in STORED_COLUMNS if c not in ("day", "write_rank", "reading_no") + ARRIVAL_ORDER],
-        F.lit(0).cast("long").alias("write_rank"),
+        *[c for c in STORED_COLUMNS if c not in ("day", "reading_no") + ARRIVAL_ORDER],
         *ARRIVAL_ORDER,
         F.lit(None).cast("long").alias("reading_no"),
         "topic",
@@ -79,8 +79,31 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None,
                  on_error: str = "quarantine") -> None:
-    """Append topic records to ``target`` in one pass (see :func:`write_checked`)."""
-    write_checked(checked_rows(messages, target.zone), target, observation, on_error)
+    """Append topic records to ``target`` in one pass, each id once (see :func:`write_checked`).
+
+    Of the records for one id, the last in arrival order is written.  A
+    rejected record has no id, so its position in the topic stands in: every
+    one is kept, and they spread over the tasks.
+    """
+    rows = checked_rows(messages, target.zone)
+    position = F.concat_ws("/", "topic", "partition", "offset")
+    keyed = rows.withColumn("_key", F.when(F.col("status") == "stored", F.col("id")).otherwise(position))
+    write_checked(latest_per_key(keyed, ["day", "_key"], ARRIVAL_ORDER).drop("_key"), target, observation, on_error)
+
+
+def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
+    """Merge flat backfill readings into the table of ``target``, as the latest write so far.
+
+    New ids insert and known ids are replaced; a topic record that is newer
+    than all that the table holds now wins over the merge later on.  Rows
+    are keyed in the table's zone.  Merging the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    target.check_zone(spark)
+    last = read_stored(spark, target.table).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select("last.*").first()
+    merge_no = last["offset"] + 1 if last["partition"] == MERGED else 0
+    written_at = last["timestamp"].astimezone(dt.timezone.utc) if last["timestamp"] else dt.datetime.fromtimestamp(0, dt.timezone.utc)
+    append_readings(backfill_stored_rows(rows, target.zone, written_at, merge_no), target.table)
 
 
 def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None,
@@ -127,8 +150,7 @@ def read_quarantine(spark: SparkSession, target: IngestTarget) -> DataFrame:
     A batch replayed after a failure appends its records again, so records
     are de-duplicated on their position in the topic.
     """
-    try:
-        raw = spark.read.parquet(target.quarantine).select(*QUARANTINE_SCHEMA.fieldNames())
-    except AnalysisException:
+    if path_exists(spark, target.root) and not path_exists(spark, target.quarantine):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    raw = spark.read.parquet(target.quarantine).select(*QUARANTINE_SCHEMA.fieldNames())
     return raw.dropDuplicates(["topic", "partition", "offset"])

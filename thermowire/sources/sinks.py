@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any, Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thermowire.functions import envelope_json, wall_clock_seconds
 from thermowire.schema import ENVELOPE_SCHEMA, TOPIC
+from thermowire.sources.workspace import path_exists
 
 MESSAGE_COLUMNS = ("key", "value", "topic")
 
@@ -62,22 +63,34 @@ def text_to_messages(df: DataFrame, column: str = "json", topic: str = TOPIC) ->
     )
 
 
-def as_topic_records(messages: DataFrame) -> DataFrame:
+def as_topic_records(messages: DataFrame, first_offset: int = 0, publisher: int | None = None) -> DataFrame:
     """``key, value, topic`` messages with the rest of a topic record, as a broker would assign it.
 
-    ``partition`` is the writing task, ``offset`` increases within it, and
-    ``timestamp`` is the time of publishing, so records published later win
+    ``partition`` is the writing task, or the number of a ``publisher`` with
+    a partition of its own; ``offset`` increases within it from
+    ``first_offset`` on, and ``timestamp`` is the time of publishing, so records published later win
     when they are ingested after earlier ones.
     """
     return messages.select(
         *MESSAGE_COLUMNS,
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.spark_partition_id() if publisher is None else F.lit(publisher)).alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(first_offset).cast("long")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
+def next_offset(spark: SparkSession, path: str, format: str = "parquet", before_batch: int | None = None) -> int:
+    """The first offset after all that the topic files at ``path`` hold; ``before_batch`` leaves out later batches."""
+    if not path_exists(spark, path):
+        return 0
+    records = spark.read.format(format).schema("offset long, batch long" if before_batch is not None else "offset long").load(path)
+    if before_batch is not None:
+        records = records.where(F.col("batch") < before_batch)
+    last = records.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_messages(messages: DataFrame, path_or_servers: str, format: str = "parquet",
                      options: Mapping[str, str] | None = None) -> None:
     """Write ``key, value, topic`` messages to a broker, or offline to files of topic records.
@@ -92,7 +105,8 @@ def publish_messages(messages: DataFrame, path_or_servers: str, format: str = "p
         opts.setdefault("kafka.bootstrap.servers", path_or_servers)
         messages.select(*MESSAGE_COLUMNS).write.format("kafka").options(**opts).save()
         return
-    as_topic_records(messages).write.mode("append").format(format).options(**opts).save(path_or_servers)
+    first = next_offset(messages.sparkSession, path_or_servers, format)
+    as_topic_records(messages, first).write.mode("append").format(format).options(**opts).save(path_or_servers)
 
 
 class Connection(Protocol):

@@ -11,13 +11,13 @@ pile up.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.operators.ingest import STORED_COLUMNS, resolve_stored
 from thermowire.schema import TABLE_COLUMNS
+from thermowire.sources.workspace import path_exists
 
 STORED_SCHEMA = T.StructType(
     [
@@ -29,7 +29,6 @@ STORED_SCHEMA = T.StructType(
         T.StructField("time", T.StringType()),
         T.StructField("json", T.StringType()),
         T.StructField("epoch_seconds", T.LongType()),
-        T.StructField("write_rank", T.LongType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
@@ -62,11 +61,15 @@ def append_readings(stored: DataFrame, path: str) -> None:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical row of the table, replays and overwritten rows included."""
-    try:
-        return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
-    except AnalysisException:
+    """Every physical row of the table, replays and overwritten rows included.
+
+    The table's folder appears with its first row.  So it is empty if only
+    the folder around it exists; a path that leads nowhere is an error.
+    """
+    around = path.rstrip("/").rpartition("/")[0]
+    if not path_exists(spark, path) and path_exists(spark, around):
         return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
 def read_mapped_table(spark: SparkSession, path: str, resolve: bool = True) -> DataFrame:
@@ -112,14 +115,3 @@ def compact_table(spark: SparkSession, source: str, target: str, rows_per_file:
         .partitionBy("day")
         .parquet(target)
     )
-
-
-def upsert_readings(rows: DataFrame, path: str, write_rank: int) -> None:
-    """Upsert ``rows`` (stored-table columns) into the table at ``path``.
-
-    The rows are appended with ``write_rank``; on read a higher rank wins an
-    id over any topic row (rank 0), so new ids insert and known ids are
-    fully replaced.  Rows of other ids and days are not touched.  Merging the
-    same rows again leaves the resolved table as it was.
-    """
-    append_readings(rows.withColumn("write_rank", F.lit(write_rank).cast("long")), path)

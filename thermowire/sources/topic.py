@@ -21,20 +21,6 @@ def _check_kafka(options: Mapping[str, str]) -> None:
             raise ValueError(f"option {required!r} is required to read a topic")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    JSON parsing is the costly step of ingest.  A large input is read in
-    thousands of splits and is left alone; a small one (a single file with
-    one row group, or a small micro-batch) would otherwise be parsed by one
-    task, so it is dealt round-robin over the cores first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet",
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Bounded read of topic records (``key, value, topic, partition, offset, timestamp, timestampType``)."""
@@ -44,7 +30,7 @@ def read_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet",
         opts.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         _check_kafka(opts)
         return spark.read.format("kafka").options(**opts).load()
-    return spread_small_input(spark.read.format(format).schema(TOPIC_SCHEMA).options(**opts).load(path_or_topic))
+    return spark.read.format(format).schema(TOPIC_SCHEMA).options(**opts).load(path_or_topic)
 
 
 def read_topic_stream(spark: SparkSession, path_or_topic: str, format: str = "parquet",
@@ -99,4 +85,4 @@ def read_topic_since(spark: SparkSession, path_or_topic: str, start: Mapping[int
         opts["startingOffsets"] = kafka_starting_offsets(path_or_topic, start)
         return read_topic(spark, path_or_topic, format, opts)
     records = spark.read.format(format).schema(TOPIC_SCHEMA).options(**dict(options or {})).load(path_or_topic)
-    return spread_small_input(records.where(starting_offsets_filter(start)))
+    return records.where(starting_offsets_filter(start))

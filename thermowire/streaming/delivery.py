@@ -29,7 +29,7 @@ def delivery_totals_stream(outcomes: DataFrame, output_path: str, checkpoint: st
     A global streaming aggregation: each task folds its rows into partial
     counts and the state store keeps the running totals, so every emitted
     result covers exactly the rows consumed so far.  Each trigger appends
-    the current totals to ``output_path``.
+    the current totals to ``output_path``, which belongs to this checkpoint alone.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -54,6 +54,6 @@ def delivery_totals_stream(outcomes: DataFrame, output_path: str, checkpoint: st
 def latest_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """The most recent totals written by :func:`delivery_totals_stream`."""
     history = spark.read.schema(TOTALS_SCHEMA).parquet(output_path)
-    return history.orderBy(F.col("written_at_us").desc(), F.col("batch_id").desc()).limit(1).select(
+    return history.orderBy(F.col("batch_id").desc(), F.col("written_at_us").desc()).limit(1).select(
         "attempted", "succeeded", "failed"
     )

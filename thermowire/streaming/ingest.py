@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_checked
-from thermowire.sources.topic import spread_small_input
 from thermowire.streaming.rollup import refresh_rollup
 
 METRICS_SCHEMA = T.StructType(
@@ -56,9 +55,18 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
                           on_error: str = "quarantine") -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of :func:`ingest_stream`."""
 
+    def record(spark: SparkSession, batch_id: int, figures: dict[str, int]) -> None:
+        if metrics_path is None:
+            return
+        read, accepted, rejected = (int(figures.get(name, 0)) for name in ("n_read", "n_accepted", "n_rejected"))
+        row = (batch_id, read, accepted, rejected, accepted, time.time_ns() // 1000)
+        spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread_small_input(batch)
+        if batch.isEmpty():  # Spark reports no observed figures for a plan without rows
+            record(spark, batch_id, {})
+            return
         observation = Observation(f"ingest-{batch_id}")
         rows = checked_rows(batch, target.zone)
         if rollup_path is not None:
@@ -68,20 +76,11 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
             figures = observation.get
             if rollup_path is not None and figures.get("n_accepted", 0):
                 touched = rows.where(F.col("status") == "stored")
-                refresh_rollup(spark, target.table, touched, rollup_path)
+                refresh_rollup(spark, target.table, touched, rollup_path, version=batch_id)
         finally:
             if rollup_path is not None:
                 rows.unpersist()
-        if metrics_path is not None:
-            row = (
-                batch_id,
-                int(figures.get("n_read", 0)),
-                int(figures.get("n_accepted", 0)),
-                int(figures.get("n_rejected", 0)),
-                int(figures.get("n_accepted", 0)),
-                time.time_ns() // 1000,
-            )
-            spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
+        record(spark, batch_id, figures)
 
     return process
 

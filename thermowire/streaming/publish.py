@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermowire.schema import TOPIC
-from thermowire.sources.sinks import MESSAGE_COLUMNS, as_topic_records, readings_to_messages
+from thermowire.sources.sinks import MESSAGE_COLUMNS, as_topic_records, next_offset, readings_to_messages
 
 
 def publish_stream(readings: DataFrame, path_or_servers: str, checkpoint: str, format: str = "parquet",
@@ -21,7 +22,8 @@ def publish_stream(readings: DataFrame, path_or_servers: str, checkpoint: str, f
     (``key, value, topic`` plus partition, offset and publishing time) in
     its own ``batch=<id>`` folder, written in overwrite mode: a batch that
     runs again after a failure replaces its own files, so a restart on the
-    same checkpoint neither drops nor repeats a message.
+    same checkpoint neither drops nor repeats a message.  Each checkpoint has
+    a folder and a topic partition of its own, so publishers share a topic.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -31,10 +33,12 @@ def publish_stream(readings: DataFrame, path_or_servers: str, checkpoint: str, f
     if format == "kafka":
         writer = writer.options(**opts).format("kafka").option("kafka.bootstrap.servers", path_or_servers)
     else:
-        root = path_or_servers.rstrip("/")
+        publisher = zlib.crc32(checkpoint.rstrip("/").encode()) >> 1
+        root = f"{path_or_servers.rstrip('/')}/publisher={publisher}"
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            records = as_topic_records(batch)
+            first = next_offset(batch.sparkSession, root, format, before_batch=batch_id)
+            records = as_topic_records(batch, first, publisher)
             records.write.mode("overwrite").format(format).options(**opts).save(f"{root}/batch={batch_id}")
 
         writer = writer.foreachBatch(write)

@@ -2,33 +2,27 @@
 
 A reading replaced by a later, lower value for the same second must stop
 counting, so the maximum is not a monotone streaming aggregate.  Instead,
-each micro-batch recomputes the figures of the (device, day) pairs it
-touched from the resolved reading table, and rewrites only the rollup
-partitions that hold them.
-
-The rollup is partitioned by ``day`` and holds exactly one row per
-(device, hour): it grows with devices and time, not with the number of
-batches.  Devices report about once a second, so a batch usually touches
-most devices of the current day; a batch rewrites only the day partitions
-it touched.  A replayed batch recomputes the same
-figures from the table, so replays and restarts change nothing.
+each micro-batch recomputes the figures of the (device, hour) pairs it
+touched from the resolved reading table, and appends them with its batch
+number.  On read the highest number wins a pair.
+
+Nothing is ever deleted or replaced, so a failure at any moment loses
+nothing: the batch runs again and appends the same figures.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.functions import hour_start
 from thermowire.operators.ingest import resolve_stored
-from thermowire.operators.joins import BROADCAST_ROW_LIMIT
+from thermowire.operators.resolve import latest_per_key
 from thermowire.sources.table import read_stored
-
-# Up to this many touched (device, day) pairs, the device list becomes a
-# filter that Parquet pushes into the scan to skip row groups of other devices.
-DEVICE_FILTER_LIMIT = 10_000
+from thermowire.sources.workspace import path_exists
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -36,78 +30,62 @@ ROLLUP_SCHEMA = T.StructType(
         T.StructField("hour", T.TimestampType()),
         T.StructField("max_temperature", T.IntegerType()),
         T.StructField("n_readings", T.LongType()),
+        T.StructField("version", T.LongType()),
         T.StructField("day", T.DateType()),
     ]
 )
 
 
-def _existing_rollup(spark: SparkSession, rollup_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
-    except AnalysisException:
-        return None
+def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
+    """The current figures: ``deviceId, hour, max_temperature, n_readings, day``, a row for each device, hour and day."""
+    if not path_exists(spark, rollup_path):
+        return spark.createDataFrame([], ROLLUP_SCHEMA).drop("version")
+    history = spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
+    return latest_per_key(history, ["day", "deviceId", "hour"], ["version"]).drop("version")
 
 
-def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    """Every row of the rollup: ``deviceId, hour, max_temperature, n_readings, day``."""
-    existing = _existing_rollup(spark, rollup_path)
-    return existing if existing is not None else spark.createDataFrame([], ROLLUP_SCHEMA)
-
-
-def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rollup_path: str) -> None:
-    """Recompute the hourly figures of the touched (device, day) pairs and rewrite their partitions.
-
-    Reads only the touched day partitions of the table -- and, for a small
-    touched set, only row groups that can hold the touched devices --
-    resolves them, and replaces the touched devices' rows in the touched
-    day partitions of the rollup, keeping the other devices' rows there.
-    Dynamic partition overwrite stages the new files and swaps the touched
-    partitions only when the job commits, after every read of the old files;
-    a rebalance on ``day`` lets adaptive execution pack small days into few
-    files and split a large one.  Passing the (device, day) pairs of the
-    whole table rebuilds the rollup from scratch.
+def _hourly_figures(stored: DataFrame, version: int) -> DataFrame:
+    figures = resolve_stored(stored).groupBy("deviceId", "day", hour_start(F.col("epoch_seconds")).alias("hour")).agg(
+        F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_readings"))
+    return figures.withColumn("version", F.lit(version).cast("long")).select(*ROLLUP_SCHEMA.fieldNames())
+
+
+def stored_hours(spark: SparkSession, table_path: str, hours: list[tuple[dt.date, int]]) -> DataFrame:
+    """Physical rows of the reading table in the given hours: pairs of the stored day and the hour since the epoch.
+
+    The days prune partitions, and runs of hours become ranges of seconds
+    that let Parquet skip the rest of a day.
     """
-    pairs = touched.select("deviceId", "day").distinct().persist()
-    try:
-        per_day = pairs.groupBy("day").count().collect()
-        n_pairs = sum(r["count"] for r in per_day)
-        if n_pairs == 0:
-            return
-        days = [r["day"] for r in per_day]
-        stored = read_stored(spark, table_path).where(F.col("day").isin(days))
-        if n_pairs <= DEVICE_FILTER_LIMIT:
-            devices = [r["deviceId"] for r in pairs.select("deviceId").distinct().collect()]
-            stored = stored.where(F.col("deviceId").isin(devices))
-        keys = pairs.select("deviceId", "day")
-        keys = F.broadcast(keys) if n_pairs <= BROADCAST_ROW_LIMIT else keys
-        fresh = (
-            resolve_stored(stored.join(keys, ["deviceId", "day"], "left_semi"))
-            .groupBy("deviceId", "day", hour_start(F.col("epoch_seconds")).alias("hour"))
-            .agg(F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_readings"))
-        )
-        content = fresh.select(*ROLLUP_SCHEMA.fieldNames())
-        existing = _existing_rollup(spark, rollup_path)
-        if existing is not None:
-            kept = existing.where(F.col("day").isin(days)).join(keys, ["deviceId", "day"], "left_anti")
-            content = kept.unionByName(content)
-        (
-            content.hint("rebalance", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(rollup_path)
-        )
-    finally:
-        pairs.unpersist()
+    numbers = sorted({hour for _, hour in hours})
+    starts = [h for h in numbers if h - 1 not in set(numbers)]
+    ends = [h for h in numbers if h + 1 not in set(numbers)]
+    inside = F.lit(False)
+    for start, end in zip(starts, ends):
+        inside |= F.col("epoch_seconds").between(start * 3600, end * 3600 + 3599)
+    return read_stored(spark, table_path).where(F.col("day").isin(sorted({day for day, _ in hours})) & inside)
 
 
-def rebuild_rollup(spark: SparkSession, table_path: str, rollup_path: str) -> None:
-    """Recompute every (device, day) of the rollup from the reading table.
+def refresh_rollup(spark: SparkSession, table_path: str, touched: DataFrame, rollup_path: str, version: int) -> None:
+    """Recompute the figures of the touched devices and hours, and append them as ``version``.
 
-    For recovery, for instance after a failure while a refresh was
-    committing, or to start a rollup for a table that already holds data.
+    ``touched``: rows with ``deviceId``, ``day`` and ``epoch_seconds``.  Only
+    the hours come to the driver, at most 24 for each day; the devices are
+    matched by a join, which adaptive execution splits where a device is busy.
     """
-    refresh_rollup(spark, table_path, read_stored(spark, table_path).select("deviceId", "day"), rollup_path)
+    hour = F.floor(F.col("epoch_seconds") / 3600)
+    pairs = touched.select("deviceId", "day", hour.alias("_hour")).distinct()
+    hours = [(r["day"], r["_hour"]) for r in pairs.select("day", "_hour").distinct().collect()]
+    if not hours:
+        return
+    stored = stored_hours(spark, table_path, hours).withColumn("_hour", hour)
+    fresh = _hourly_figures(stored.join(pairs, ["deviceId", "day", "_hour"], "left_semi").drop("_hour"), version)
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(rollup_path)
+
+
+def rebuild_rollup(spark: SparkSession, table_path: str, rollup_path: str) -> None:
+    """Compute the figures of a whole reading table into a new rollup, which a stream can then keep up to date."""
+    fresh = _hourly_figures(read_stored(spark, table_path), -1)
+    fresh.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(rollup_path)
 
 
 def read_device_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
