@@ -88,62 +88,66 @@ def best_states(tables: list[np.ndarray], first: int, end_costs: np.ndarray) ->
     return states[::-1]
 
 
+def _runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[list[pd.DataFrame]]:
+    """The rows of each value of ``key`` in sorted batches: per batch, those that are complete."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        starts = np.flatnonzero((held[key] != held[key].shift()).to_numpy())
+        yield [held.iloc[i:j] for i, j in zip(starts[:-1], starts[1:])]
+        held = held.iloc[starts[-1] :] if len(starts) else None
+    if held is not None:
+        yield [held]
+
+
 def _piece_tables(costs: Costs):
     tables = _tables(costs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conversation, total, piece = None, None, None
+        """The combined table of each piece; only the table so far is kept of a long one."""
+        last, total = None, None
         for batch in batches:
-            for conv, part, role in zip(batch["conv"], batch["piece"], batch["role"]):
+            done = []
+            for conv, piece, role in zip(batch["conv"], batch["piece"], batch["role"]):
                 table = tables[_known(role)]
-                if conv != conversation:
-                    if conversation is not None:
-                        yield pd.DataFrame({"conv": [conversation], "piece": [piece], "table": [total.ravel().tolist()]})
-                    conversation, piece, total = conv, part, table
-                else:
+                if (conv, piece) == last:
                     total = (total[:, :, None] + table[None, :, :]).min(axis=1)
-        if conversation is not None:
-            yield pd.DataFrame({"conv": [conversation], "piece": [piece], "table": [total.ravel().tolist()]})
+                    continue
+                if last is not None:
+                    done.append((*last, total.ravel().tolist()))
+                last, total = (conv, piece), table
+            yield pd.DataFrame(done, columns=["conv", "piece", "table"])
+        if last is not None:
+            yield pd.DataFrame([(*last, total.ravel().tolist())], columns=["conv", "piece", "table"])
 
     return run
 
 
-def _piece_ends():
-    def run(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values("piece")
-        states = best_states([np.array(t).reshape(len(STATES), -1) for t in pieces["table"]], 0, np.zeros(len(STATES)))
-        return pd.DataFrame({"conv": pieces["conv"], "piece": pieces["piece"], "first": [0, *states[:-1]], "last": states})
-
-    return run
+def _piece_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The states before and after each piece on the cheapest way through its conversation."""
+    for runs in _runs(batches, "conv"):
+        done = []
+        for pieces in runs:
+            states = best_states([np.array(t).reshape(len(STATES), -1) for t in pieces["table"]], 0, np.zeros(len(STATES)))
+            done += zip(pieces["conv"], pieces["piece"], [0, *states[:-1]], states)
+        yield pd.DataFrame(done, columns=["conv", "piece", "first", "last"])
 
 
 def _repairs(costs: Costs):
     tables, moves = _tables(costs), {r: {(a, b): m for a, b, *m in found} for r, found in _moves(costs).items()}
 
-    def settle(conv, roles: list[str | None], ids: list[int], first: int, last: int) -> pd.DataFrame:
-        end = np.full(len(STATES), np.inf)
-        end[last] = 0.0
-        states = best_states([tables[r] for r in roles], first, end)
-        found = [moves[r][a, b] for r, a, b in zip(roles, [first, *states[:-1]], states)]
-        return pd.DataFrame({
-            "row": ids, "new_role": [STATES[s] for s in states], "inserted": [m[1] for m in found],
-            "merged": [m[2] == "merge" for m in found], "cost": [float(m[0]) for m in found]})
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conversation, roles, ids, ends = None, [], [], (0, 0)
-        for batch in batches:
+        for runs in _runs(batches, "part"):
             done = []
-            for conv, row, role, first, last in zip(batch["conv"], batch["row"], batch["role"], batch["first"], batch["last"]):
-                if conv != conversation:
-                    if roles:
-                        done.append(settle(conversation, roles, ids, *ends))
-                    conversation, roles, ids, ends = conv, [], [], (first, last)
-                roles.append(_known(role))
-                ids.append(row)
-            if done:
-                yield pd.concat(done)
-        if roles:
-            yield settle(conversation, roles, ids, *ends)
+            for turns in runs:
+                roles, first = [_known(r) for r in turns["role"]], int(turns["first"].iloc[0])
+                end = np.full(len(STATES), np.inf)
+                end[int(turns["last"].iloc[0])] = 0.0
+                states = best_states([tables[r] for r in roles], first, end)
+                for row, role, before, after in zip(turns["row"], roles, [first, *states[:-1]], states):
+                    cost, inserted, action = moves[role][before, after]
+                    done.append((row, STATES[after], inserted, action == "merge", float(cost)))
+            yield pd.DataFrame(done, columns=["row", "new_role", "inserted", "merged", "cost"])
 
     return run
 
@@ -166,17 +170,14 @@ def repair_roles(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     ).repartitionByRange(*order).sortWithinPartitions(*order).select(
         "*", F.spark_partition_id().alias("piece"), F.monotonically_increasing_id().alias("row"))
     ordered = stored(ordered, "turns")
-    # Roles alone are dealt out again, a piece of a conversation to one task each.
-    roles = ordered.select("conv", "piece", "row", "role")
-    pieces = roles.repartition("conv", "piece").sortWithinPartitions("conv", "piece", "row")
-
-    def by_piece(df: DataFrame) -> DataFrame:
-        return df.withColumn("conv", F.concat("conv", F.lit("\n"), "piece"))
-
-    tables = by_piece(pieces).mapInPandas(_piece_tables(costs), "conv string, piece int, table array<double>").withColumn(
-        "conv", F.expr("left(conv, length(conv) - length(cast(piece as string)) - 1)"))
-    ends = tables.groupBy("conv").applyInPandas(_piece_ends(), "conv string, piece int, first int, last int")
-    known = by_piece(roles.join(stored(ends, "turn-states"), ["conv", "piece"])).repartition("conv").sortWithinPartitions("conv", "row")
+    # Roles alone are dealt out again, each piece of a conversation to one task.
+    part = F.concat("conv", F.lit("\n"), "piece")
+    roles = ordered.select("conv", "piece", "row", "role", part.alias("part"))
+    tables = roles.repartition("part").sortWithinPartitions("part", "row").mapInPandas(
+        _piece_tables(costs), "conv string, piece int, table array<double>")
+    ends = tables.repartition("conv").sortWithinPartitions("conv", "piece").mapInPandas(
+        _piece_ends, "conv string, piece int, first int, last int")
+    known = roles.join(stored(ends, "turn-states"), ["conv", "piece"]).repartition("part").sortWithinPartitions("part", "row")
     repairs = known.mapInPandas(_repairs(costs), "row long, new_role string, inserted string, merged boolean, cost double")
     return ordered.join(repairs, "row").select(
         "conv_id", "turn", "role", "text", "new_role", "inserted", "merged", "cost", "conv", "row")
