@@ -175,3 +175,13 @@ def test_empty_tables_and_missing_ids(spark, operation):
     assert operation(spark.createDataFrame([], DOCS)).count() == 0
     assert operation(spark.createDataFrame([(None, None, None, None, None, None), (None, "a b c d e f", None, None, 1, "x")], DOCS)).count() >= 1
 
+
+
+def test_filters_judge_documents_without_an_id_by_their_text(spark):
+    own = [" ".join(f"w{k}x{j}" for j in range(60)) for k in range(4)]
+    rows = [(1, own[0]), (None, own[0] + " more"), (None, own[1]), (None, own[2]), (2, "short"), (2, own[3]), (None, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, source string")
+    good = quality.drop_poor_documents(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in good.collect()) == Counter(r for r in rows if r[1] and len(r[1]) > 5)
+    single = near_duplicates.drop_near_duplicates(spark, good, "")
+    assert Counter((r["doc_id"], r["text"]) for r in single.collect()) == Counter([(1, own[0]), (None, own[1]), (None, own[2]), (2, own[3])])

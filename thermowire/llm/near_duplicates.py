@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermowire.llm import bytehash as B
 from thermowire.llm.tables import read_table, stored
-from thermowire.llm.text import id_or_last, small_enough
+from thermowire.llm.text import NO_ID, id_or_last, small_enough
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -235,7 +235,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the smallest id."""
-    first = group_near_duplicates(docs).where(id_or_last(F.col("doc_id")) == F.col("class_id")).select("class_id")
-    kept = docs.join(first, id_or_last(docs["doc_id"]) == first["class_id"], "left_semi")
-    return kept.select(*docs.columns)
+    """``docs`` with one document of each near-duplicate class: the one with the smallest id.
+
+    Documents without an id come last and are told apart by their texts.
+    """
+    by_text = F.lit(NO_ID) - F.pmod(F.xxhash64(docs["text"]), F.lit(1 << 62))
+    doc = F.coalesce(docs["doc_id"].cast("long"), by_text)
+    first = group_near_duplicates(docs.select(doc.alias("doc_id"), "text")).where("doc_id = class_id").select("class_id")
+    return docs.join(first, doc == first["class_id"], "left_semi").select(*docs.columns)

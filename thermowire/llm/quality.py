@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowire.llm import bytehash as B
 from thermowire.llm.tables import read_table, stored
+from thermowire.llm.text import id_or_last
 
 #: Texts of fewer words fail.
 MIN_WORDS = 50
@@ -34,8 +35,9 @@ FAMILY_SHARE = 0.25
 SYMBOLS = "#*$%&|<>"
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_OWN = ["doc_id", "host", "text_hash"]
 _STATS_SCHEMA = (
-    "doc_id long, host string, " + ", ".join(f"{c} long" for c in _COUNTS)
+    "doc_id long, host string, text_hash long, " + ", ".join(f"{c} long" for c in _COUNTS)
     + ", family long, lines array<struct<key: long, words: int>>"
 )
 
@@ -103,9 +105,14 @@ def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.StructArray.from_arrays([pa.array(got["line_key"]), pa.array(got["line_words"])], ["key", "words"]))
             own = batch.slice(texts.first, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [own.column("doc_id"), own.column("host"), *(pa.array(got[c].astype(np.int64)) for c in _COUNTS),
+                [*(own.column(c) for c in _OWN), *(pa.array(got[c].astype(np.int64)) for c in _COUNTS),
                  pa.array(got["family"]), lines],
-                ["doc_id", "host", *_COUNTS, "family", "lines"])
+                [*_OWN, *_COUNTS, "family", "lines"])
+
+
+def _host(column: str) -> Column:
+    """Name of a document's host; those without one share a name of their own."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS,
@@ -113,9 +120,9 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
                   line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Judge each row of ``docs`` (``doc_id``, ``text`` and a host column; more columns are ignored).
 
-    Returns a row for each row of ``docs``: ``doc_id, n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate_words,
-    kept``.  A null or empty text has no words and fails; rows without a host
+    Returns a row for each row of ``docs``: ``doc_id, host, text_hash,
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    n_boilerplate_words, kept``.  A null or empty text has no words and fails; rows without a host
     form a host of their own; repeated rows are judged alike.  A document is
     depleted if boilerplate lines hold more than half of its words and leave
     fewer than ``min_words``.
@@ -123,7 +130,7 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
     B.ship_to_workers(__name__)
     named = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"),
-        F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).alias("host"))
+        _host(host).alias("host"), F.xxhash64("text").alias("text_hash"))
     stats = stored(named.mapInArrow(_stats, _STATS_SCHEMA).withColumn("row", F.monotonically_increasing_id()), "quality")
     lines = stats.select("row", "host", "family", F.explode("lines").alias("line")).select(
         "row", "host", "family", "line.key", "line.words")
@@ -141,16 +148,17 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
     left = F.col("n_words") - gone
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return stats.drop("lines").join(removed, "row", "left").select(
-        "doc_id", *_COUNTS, failed.alias("base_failed"), gone.alias("n_boilerplate_words"),
+        *_OWN, *_COUNTS, failed.alias("base_failed"), gone.alias("n_boilerplate_words"),
         (~failed & ~((gone > left) & (left < min_words))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures and verdict for every document of the corpus."""
-    return judge_quality(read_table(spark, tables_dir, "documents"))
+    return judge_quality(read_table(spark, tables_dir, "documents")).drop("host", "text_hash")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without those that the quality rules reject."""
-    kept = judge_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` without those that the quality rules reject; each row is judged by its own text, also if ids are null or repeat."""
+    kept = judge_quality(docs).where("kept").select(id_or_last(F.col("doc_id")).alias("id"), "host", "text_hash").distinct()
+    same = (id_or_last(docs["doc_id"]) == kept["id"]) & (_host("source") == kept["host"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").select(*docs.columns)
