@@ -13,6 +13,7 @@ from thermowire.plans import delivery_jobs as D
 from thermowire.plans import ingest_jobs as I
 from thermowire.plans import reading_jobs as R
 from thermowire.plans import store_jobs as S
+from thermowire.plans import stream_jobs as T
 
 CASES = {
     "ingest_topic_batch": (I.ingest_topic_batch, I.INGEST_TOPIC_BATCH_SQL),
@@ -48,6 +49,11 @@ CASES = {
     "store_vs_topic_differences": (S.store_vs_topic_differences, S.STORE_VS_TOPIC_DIFFERENCES_SQL),
     "export_table_to_cells": (S.export_table_to_cells, S.EXPORT_TABLE_TO_CELLS_SQL),
     "split_column_families": (S.split_column_families, S.SPLIT_COLUMN_FAMILIES_SQL),
+    "read_store_with_mapping": (S.read_store_with_mapping, S.READ_STORE_WITH_MAPPING_SQL),
+    "store_record_stream": (T.store_record_stream, S.EXPORT_TABLE_TO_CELLS_SQL),
+    "ingest_backfill_stream": (T.ingest_backfill_stream, B.UPSERT_BACKFILL_INTO_TABLE_SQL),
+    "reading_changes_since": (I.reading_changes_since, I.READING_CHANGES_SINCE_SQL),
+    "lost_readings": (D.lost_readings, D.LOST_READINGS_SQL),
     "store_record_sink": (S.store_record_sink, S.STORE_RECORD_SINK_SQL),
     "backfill_rejected_rows": (B.backfill_rejected_rows, B.BACKFILL_REJECTED_ROWS_SQL),
     "ingest_backfill_readings": (B.ingest_backfill_readings, B.INGEST_BACKFILL_READINGS_SQL),

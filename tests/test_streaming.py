@@ -229,3 +229,35 @@ def test_stream_jobs_read_a_table_in_one_file_or_many(spark, sf001, scratch):
     assert tuple(figures.first()) == (300, 300)
     with pytest.raises(FileNotFoundError):
         inputs.messages_stream(spark, f"{scratch}/nowhere")
+
+
+def test_store_and_backfill_streams_keep_the_winner_whatever_the_batch(spark, scratch):
+    from thermowire.plans.stream_jobs import shown_cells
+    from thermowire.sources.ingest_target import write_ingest
+    from thermowire.sources.sinks import JsonLinesStore
+    from thermowire.streaming.backfill import backfill_stream
+    from thermowire.streaming.store import store_stream
+
+    second = 1748736000
+    # made-up records of one reading: the later one arrives first
+    newer = messages_df(spark, [envelope("d", "1", "2", 30, second), "{}"], start_offset=8)
+    older = messages_df(spark, [envelope("d", "1", "2", 20, second)], start_offset=2)
+    for records in (newer, older):
+        records.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run_to_end(store_stream(_stream(spark, f"{scratch}/in"), JsonLinesStore.connector(f"{scratch}/store"),
+                                f"{scratch}/rejected", f"{scratch}/cp", trigger=None))
+    shown = {(r["family"], r["qualifier"]): bytes(r["value"]) for r in shown_cells(spark, f"{scratch}/store").collect()}
+    assert len(shown) == 6 and shown["t", "te"] == bytes([0, 0, 0, 30])
+    assert rows(spark.read.parquet(f"{scratch}/rejected").select("offset", "reason")) == [(9, "data")]
+
+    target = IngestTarget(f"{scratch}/table")
+    target.check_zone(spark)
+    write_ingest(newer, target)
+    for number, degrees in ((7, 70), (3, 50)):
+        spark.createDataFrame([(number, "d", "1", "2", degrees, second), (9, None, "1", "2", 1, second)], BACKFILL_SCHEMA).coalesce(
+            1).write.mode("append").parquet(f"{scratch}/logs")
+        run_to_end(backfill_stream(_stream(spark, f"{scratch}/logs", BACKFILL_SCHEMA), target, f"{scratch}/bad", f"{scratch}/cp2", trigger=None))
+    run_to_end(backfill_stream(_stream(spark, f"{scratch}/logs", BACKFILL_SCHEMA), target, f"{scratch}/bad", f"{scratch}/cp3", trigger=None))
+    assert rows(read_mapped_table(spark, target.table).select("temperature")) == [(70,)]
+    own = read_mapped_table(spark, target.table, mapping=":key,t:te#b,t:fw", columns="k string, degrees int, firmware string")
+    assert own.columns == ["k", "degrees", "firmware"] and rows(own.select("degrees", "firmware")) == [(70, None)]

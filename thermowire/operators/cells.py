@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from thermowire.functions import (
     be_bytes_to_int,
+    be_bytes_to_long,
     int_to_be_bytes,
     long_to_be_bytes,
     row_key,
@@ -115,6 +116,49 @@ def from_cells(cells: DataFrame, with_versions: bool = False) -> DataFrame:
     return rows.select(*out)
 
 
+def parse_mapping(mapping: str, columns: str) -> list[tuple[T.StructField, str, bool]]:
+    """Each column of the DDL text ``columns`` with its cell and whether that holds a binary number.
+
+    ``mapping`` has one entry per column, comma-separated: ``:key`` for the
+    row key, else ``family:qualifier``, with ``#b`` behind it for numbers.
+    """
+    entries, fields = [entry.strip() for entry in mapping.split(",")], T.StructType.fromDDL(columns).fields
+    if len(entries) != len(fields):
+        raise ValueError(f"the mapping has {len(entries)} entries for {len(fields)} columns")
+    return [(field, entry.removesuffix("#b"), entry.endswith("#b")) for field, entry in zip(fields, entries)]
+
+
+def map_cells(cells: DataFrame, mapping: str, columns: str) -> DataFrame:
+    """A cell export as a typed table through a caller's own mapping (see :func:`parse_mapping`).
+
+    One row per distinct ``row_key``, even without a mapped cell.  The
+    highest version of each cell counts; a missing cell gives null.  A
+    binary number must be 4 bytes long, or 8 for a ``bigint`` column, else
+    it is null too.
+    """
+    entries = parse_mapping(mapping, columns)
+    names = sorted({cell for _, cell, _ in entries} - {":key"})
+    rows = cells.groupBy("row_key").agg(F.lit(0), *[_winning(cell)[0].alias(f"cell_{i}") for i, cell in enumerate(names)])
+
+    def value(field: T.StructField, cell: str, binary: bool) -> Column:
+        if cell == ":key":
+            return F.col("row_key")
+        raw = F.col(f"cell_{names.index(cell)}")
+        if not binary:
+            return utf8_text(raw)
+        return be_bytes_to_long(raw) if isinstance(field.dataType, T.LongType) else be_bytes_to_int(raw)
+
+    return rows.select(*[value(*entry).cast(entry[0].dataType).alias(entry[0].name) for entry in entries])
+
+
+def map_readings(readings: DataFrame, mapping: str, columns: str) -> DataFrame:
+    """The reading table under a caller's own mapping; cells that readings do not have are null."""
+    known = {":key": "id"} | CELL_COLUMNS
+    return readings.select(*[
+        (F.col(known[cell]) if cell in known else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field, cell, _ in parse_mapping(mapping, columns)])
+
+
 def incomplete_rows(cells: DataFrame) -> DataFrame:
     """``row_key, missing, bad_te, extra`` for rows lacking a cell, with a bad ``te`` or unknown cells.
 

@@ -66,3 +66,21 @@ def delivered_vs_stored(outcomes: DataFrame, readings: DataFrame) -> DataFrame:
         F.count_if(d & ~s).alias("n_delivered_not_stored"),
         F.count_if(s & ~d).alias("n_stored_not_delivered"),
     )
+
+
+def lost_readings(outcomes: DataFrame, stored: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Readings that no send delivered and that are not stored, and whether a logger still holds them.
+
+    ``stored`` and ``backfill`` have ``deviceId`` and ``epoch_seconds``.
+    Returns ``deviceId, reading_time, n_attempts, last_error, in_backfill``.
+    All three sides meet on (device, second), which spreads a busy device.
+    """
+    sends = outcomes.groupBy(F.col("device_id").alias("deviceId"), "reading_time").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.max_by("error", F.struct("attempted_at", "attempt_id")).alias("last_error"),
+        F.count_if(F.col("ok")).alias("delivered"))
+    key = ["deviceId", "reading_time"]
+    known, held = (df.select("deviceId", F.col("epoch_seconds").alias("reading_time")) for df in (stored, backfill))
+    lost = sends.where("delivered = 0").join(known, key, "left_anti")
+    return lost.join(held.distinct().withColumn("held", F.lit(True)), key, "left").select(
+        *key, "n_attempts", "last_error", F.coalesce("held", F.lit(False)).alias("in_backfill"))

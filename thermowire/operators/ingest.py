@@ -69,6 +69,19 @@ def resolve_stored(stored: DataFrame) -> DataFrame:
     return latest_per_key(stored, ["day", "id"], ORDER_COLUMNS)
 
 
+def changes_since(stored: DataFrame, since: str) -> DataFrame:
+    """What a copy of the table made at ``since`` must insert or update now: ``change`` and the table columns.
+
+    ``stored``: every accepted record, not resolved.  Old and new winner of
+    an id come out of one aggregation; ids with equal rows are left out.
+    """
+    row, order = F.struct(*TABLE_COLUMNS), F.struct(*ORDER_COLUMNS)
+    before = F.when(F.col("timestamp") < F.lit(since).cast("timestamp"), order)
+    winners = stored.groupBy("id").agg(F.max_by(row, before).alias("old"), F.max_by(row, order).alias("new"))
+    change = F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+    return winners.where(~F.col("old").eqNullSafe(F.col("new"))).select(change.alias("change"), "new.*")
+
+
 def ingest_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """The keyed reading table built from topic records, one row per id.
 

@@ -97,7 +97,7 @@ backfill_table AS (
   SELECT * FROM backfill_keyed QUALIFY row_number() OVER (PARTITION BY id ORDER BY reading_no DESC) = 1
 )"""
 _BACKFILL = "WITH " + _CHECKED_BACKFILL.lstrip() + "\n"
-_TOPIC_AND_BACKFILL = ingest_jobs.READINGS_SQL + "," + _CHECKED_BACKFILL + """,
+TOPIC_AND_BACKFILL_SQL = ingest_jobs.READINGS_SQL + "," + _CHECKED_BACKFILL + """,
 merged AS (
   SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM backfill_table
   UNION ALL
@@ -109,14 +109,14 @@ BACKFILL_REJECTED_ROWS_SQL = _BACKFILL + "SELECT reading_no, reason FROM checked
 INGEST_BACKFILL_READINGS_SQL = _BACKFILL + (
     "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM backfill_table"
 )
-BACKFILL_VS_TOPIC_CONFLICTS_SQL = _TOPIC_AND_BACKFILL + """
+BACKFILL_VS_TOPIC_CONFLICTS_SQL = TOPIC_AND_BACKFILL_SQL + """
 SELECT r.id, r.deviceId, r.time, r.temperature AS topic_temperature, b.temperature AS backfill_temperature
 FROM readings r JOIN backfill_table b ON r.id = b.id WHERE r.temperature <> b.temperature
 """
-UPSERT_BACKFILL_INTO_TABLE_SQL = _TOPIC_AND_BACKFILL + (
+UPSERT_BACKFILL_INTO_TABLE_SQL = TOPIC_AND_BACKFILL_SQL + (
     "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM merged"
 )
-MAX_TEMPERATURE_PER_DEVICE_AFTER_BACKFILL_SQL = _TOPIC_AND_BACKFILL + (
+MAX_TEMPERATURE_PER_DEVICE_AFTER_BACKFILL_SQL = TOPIC_AND_BACKFILL_SQL + (
     "SELECT deviceId, max(temperature) AS max_temperature FROM merged GROUP BY deviceId"
 )
 PUBLISH_READINGS_TO_TOPIC_SQL = _BACKFILL + """

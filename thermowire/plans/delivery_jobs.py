@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermowire.operators import delivery
-from thermowire.plans import ingest_jobs, inputs
+from thermowire.operators.backfill import backfill_stored_rows
+from thermowire.operators.ingest import accepted_readings
+from thermowire.plans import backfill_jobs, ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 
 
@@ -29,6 +31,13 @@ def delivery_vs_topic_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return delivery.delivered_vs_stored(inputs.send_outcomes(spark, tables_dir), readings(spark, tables_dir))
 
 
+def lost_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose sends all failed and that never reached the table, and whether the backfill can restore them."""
+    return delivery.lost_readings(
+        inputs.send_outcomes(spark, tables_dir), accepted_readings(inputs.messages(spark, tables_dir)),
+        backfill_stored_rows(inputs.backfill(spark, tables_dir)))
+
+
 # DuckDB statements of what the jobs above return, over views named after the input tables.
 DELIVERY_TOTALS_SQL = """
 SELECT count(*) AS attempted, count(*) FILTER (WHERE ok) AS succeeded, count(*) FILTER (WHERE NOT ok) AS failed
@@ -55,3 +64,14 @@ SELECT deviceId, count(*) FILTER (WHERE in_d) AS n_delivered, count(*) FILTER (W
        count(*) FILTER (WHERE in_s AND NOT in_d) AS n_stored_not_delivered
 FROM both_sides GROUP BY deviceId
 """
+LOST_READINGS_SQL = backfill_jobs.TOPIC_AND_BACKFILL_SQL + """,
+sends AS (
+  SELECT device_id AS deviceId, reading_time, count(*) AS n_attempts, count(*) FILTER (WHERE ok) AS delivered,
+         last(error ORDER BY attempted_at NULLS FIRST, attempt_id NULLS FIRST) AS last_error
+  FROM send_outcomes GROUP BY device_id, reading_time
+)
+SELECT deviceId, reading_time, n_attempts, last_error,
+       EXISTS (SELECT 1 FROM backfill_table b WHERE b.deviceId = s.deviceId AND b.seconds = s.reading_time) AS in_backfill
+FROM sends s
+WHERE delivered = 0 AND NOT EXISTS (SELECT 1 FROM readings r WHERE r.deviceId = s.deviceId AND r.seconds = s.reading_time)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from thermowire.operators.audit import partition_offset_summary as offset_summary
 from thermowire.operators.decode import parse_messages
-from thermowire.operators.ingest import ingest_messages, rejected_messages
+from thermowire.operators.ingest import accepted_readings, changes_since, ingest_messages, rejected_messages
 from thermowire.plans import inputs
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.ingest_target import IngestTarget, read_quarantine, write_ingest
@@ -120,6 +120,11 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offset_summary(inputs.messages(spark, tables_dir))
 
 
+def reading_changes_since(spark: SparkSession, tables_dir: str, since: str = "2025-06-21T00:00:00Z") -> DataFrame:
+    """Rows that a copy of the reading table, last synced at ``since``, must insert or update."""
+    return changes_since(accepted_readings(inputs.messages(spark, tables_dir)), since)
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolved reading table built from the topic records of ``tables_dir`` (lazy)."""
     return ingest_messages(inputs.messages(spark, tables_dir))
@@ -242,6 +247,17 @@ READINGS_SQL = readings_sql()
 INGEST_TOPIC_BATCH_SQL = READINGS_SQL + TABLE_SELECT_SQL
 INGEST_IN_ZONE_SQL = readings_sql(zone=DEFAULT_OTHER_ZONE) + TABLE_SELECT_SQL
 INGEST_SINCE_OFFSETS_SQL = readings_sql(where='"offset" >= 1000') + TABLE_SELECT_SQL
+READING_CHANGES_SINCE_SQL = READINGS_SQL + """,
+synced AS (
+  SELECT * FROM accepted_keyed WHERE epoch_us("timestamp") < 1750464000000000
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT CASE WHEN s.id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       r.id, r.deviceId, r.temperature, r.longitude, r.latitude, r.time, r.json, r.day
+FROM readings r LEFT JOIN synced s ON r.id = s.id
+WHERE s.id IS NULL OR (r.deviceId, r.temperature, r.longitude, r.latitude, r.time, r.json, r.day)
+      IS DISTINCT FROM (s.deviceId, s.temperature, s.longitude, s.latitude, s.time, s.json, s.day)
+"""
 REJECTION_COUNTS_PER_REASON_SQL = (
     f"WITH {_checked_messages_sql()}\n"
     "SELECT reason, count(*) AS n_messages FROM checked WHERE reason IS NOT NULL GROUP BY reason"

@@ -26,6 +26,14 @@ def import_store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_ops.from_cells(inputs.store_cells(spark, tables_dir))
 
 
+def read_store_with_mapping(spark: SparkSession, tables_dir: str, mapping: str = ":key,t:de,t:te#b,t:ts,t:fw",
+                            columns: str = "id string, deviceId string, temperature int, time string, firmware string",
+                            view: str = "store_readings") -> DataFrame:
+    """A cell export as the SQL view ``view``, through a caller's own column mapping."""
+    cell_ops.map_cells(inputs.store_cells(spark, tables_dir), mapping, columns).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def store_cells_key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store rows whose key is not the digest of their own device and time text."""
     return cell_ops.key_mismatches(cell_ops.from_cells(inputs.store_cells(spark, tables_dir)))
@@ -58,7 +66,7 @@ def split_column_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return families[PARSED_FAMILY].select("id", "de", "te", "lo", "la", "ts")
 
 
-_PUT_SCHEMA = T.StructType(
+PUT_SCHEMA = T.StructType(
     [
         T.StructField("row", T.StringType()),
         T.StructField(
@@ -87,7 +95,7 @@ def store_record_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "store_record_sink")
     table = readings(spark, tables_dir).select(*_STORE_COLUMNS)
     write_with_mapper(table, JsonLinesStore.connector(root), reading_to_put)
-    puts = spark.read.schema(_PUT_SCHEMA).json(root)
+    puts = spark.read.schema(PUT_SCHEMA).json(root)
     return puts.selectExpr(
         "row AS id",
         "cells.`t:de` AS de",
@@ -130,6 +138,14 @@ store_rows AS (
 )
 """
 IMPORT_STORE_CELLS_SQL = STORE_ROWS_SQL + "SELECT id, deviceId, temperature, longitude, latitude, time, json FROM store_rows"
+READ_STORE_WITH_MAPPING_SQL = f"""
+SELECT row_key AS id, decode(de) AS deviceId, {_be_int_sql('te')} AS temperature, decode(ts) AS time, decode(fw) AS firmware
+FROM (SELECT row_key, arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'de') AS de,
+             arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'te') AS te,
+             arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'ts') AS ts,
+             arg_max(value, version) FILTER (WHERE family = 't' AND qualifier = 'fw') AS fw
+      FROM store_cells GROUP BY row_key)
+"""
 STORE_CELLS_KEY_MISMATCHES_SQL = STORE_ROWS_SQL + """
 SELECT id, expected_id FROM (SELECT id, upper(md5(deviceId || '_' || time)) AS expected_id FROM store_rows)
 WHERE expected_id IS NULL OR id <> expected_id

@@ -8,17 +8,25 @@ stops, and returns what the stream wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from thermowire.operators.cells import CELL_COLUMNS, to_cells
 from thermowire.plans import inputs
+from thermowire.plans.ingest_jobs import ingest_to_new_table
+from thermowire.plans.store_jobs import PUT_SCHEMA
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.ingest_target import IngestTarget, read_quarantine
+from thermowire.sources.sinks import JsonLinesStore
 from thermowire.sources.table import compact_table, read_mapped_table, read_stored
 from thermowire.sources.workspace import run_dir
+from thermowire.streaming.backfill import backfill_stream
 from thermowire.streaming.delivery import delivery_totals_stream as start_delivery_totals
 from thermowire.streaming.delivery import latest_totals
 from thermowire.streaming.ingest import ingest_stream, read_ingest_metrics, run_to_end
 from thermowire.streaming.rollup import read_device_rollup, read_hourly_rollup
 from thermowire.streaming.publish import publish_stream as start_publish
+from thermowire.streaming.store import store_stream
 
 
 def _run_ingest(spark: SparkSession, tables_dir: str, job: str, metrics: bool = False,
@@ -96,3 +104,27 @@ def delivery_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   f"{root}/checkpoint")
     run_to_end(query)
     return latest_totals(spark, f"{root}/totals")
+
+
+def shown_cells(spark: SparkSession, store: str) -> DataFrame:
+    """The cells that a :class:`JsonLinesStore` of versioned puts shows: per row, those of its highest version."""
+    version = "micros long, partition int, offset long"
+    puts = spark.read.schema(T.StructType([*PUT_SCHEMA.fields, T.StructField("version", T.StructType.fromDDL(version))])).json(store)
+    rows = puts.groupBy(F.col("row").alias("id")).agg(F.max_by("cells", "version").alias("cells"))
+    return to_cells(rows.select("id", *[F.col("cells").getField(cell).alias(name) for cell, name in CELL_COLUMNS.items()]))
+
+
+def store_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream topic records into an external keyed store; the cells that the store shows in the end."""
+    root = run_dir(spark, "store_record_stream")
+    run_to_end(store_stream(inputs.messages_stream(spark, tables_dir), JsonLinesStore.connector(f"{root}/store"),
+                            f"{root}/rejected", f"{root}/checkpoint"))
+    return shown_cells(spark, f"{root}/store")
+
+
+def ingest_backfill_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge logger files into the topic-built table as they arrive; read the table back resolved."""
+    target = ingest_to_new_table(spark, tables_dir, "ingest_backfill_stream")
+    root = run_dir(spark, "ingest_backfill_stream")
+    run_to_end(backfill_stream(inputs.backfill_stream(spark, tables_dir), target, f"{root}/rejected", f"{root}/checkpoint"))
+    return read_mapped_table(spark, target.table).select(*TABLE_COLUMNS)

@@ -91,6 +91,13 @@ def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observa
     write_checked(latest_per_key(keyed, ["day", "_key"], ARRIVAL_ORDER).drop("_key"), target, observation, on_error)
 
 
+def merge_position(spark: SparkSession, target: IngestTarget, join: bool = False) -> tuple[dt.datetime, int]:
+    """Time and number of a merge that comes after all that the table holds; ``join`` continues a merge that is the last write."""
+    last = read_stored(spark, target.table).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select("last.*").first()
+    merge_no = last["offset"] + (0 if join else 1) if last["partition"] == MERGED else 0
+    return last["timestamp"].astimezone(dt.timezone.utc) if last["timestamp"] else dt.datetime.fromtimestamp(0, dt.timezone.utc), merge_no
+
+
 def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
     """Merge flat backfill readings into the table of ``target``, as the latest write so far.
 
@@ -100,10 +107,7 @@ def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
     """
     spark = rows.sparkSession
     target.check_zone(spark)
-    last = read_stored(spark, target.table).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last")).select("last.*").first()
-    merge_no = last["offset"] + 1 if last["partition"] == MERGED else 0
-    written_at = last["timestamp"].astimezone(dt.timezone.utc) if last["timestamp"] else dt.datetime.fromtimestamp(0, dt.timezone.utc)
-    append_readings(backfill_stored_rows(rows, target.zone, written_at, merge_no), target.table)
+    append_readings(backfill_stored_rows(rows, target.zone, *merge_position(spark, target)), target.table)
 
 
 def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None,

@@ -181,6 +181,12 @@ def reading_to_put(row: Row) -> dict[str, Any]:
     }
 
 
+def reading_to_versioned_put(row: Row) -> dict[str, Any]:
+    """A stored row as a put whose version is its arrival order, so that an older record put later does not win."""
+    version = {"micros": row["micros"], "partition": row["partition"], "offset": row["offset"]}
+    return reading_to_put(row) | {"version": version}
+
+
 class JsonLinesStore:
     """A keyed store kept as JSON-lines files, one file per partition and batch.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermowire.operators.cells import map_readings
 from thermowire.operators.ingest import STORED_COLUMNS, resolve_stored
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.workspace import path_exists
@@ -72,18 +73,23 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
 
 
-def read_mapped_table(spark: SparkSession, path: str, resolve: bool = True) -> DataFrame:
+def read_mapped_table(spark: SparkSession, path: str, resolve: bool = True, mapping: str | None = None,
+                      columns: str | None = None) -> DataFrame:
     """The table as SQL users see it: one row per id, columns in the store's mapping order.
 
     Columns: ``id, deviceId, temperature, longitude, latitude, time, json,
     day`` plus ``epoch_seconds``.  A filter on ``day`` prunes partitions.
     Resolving the last write per id costs a shuffle on ``(day, id)``; a
     snapshot written by :func:`compact_table` already holds one row per id
-    and is read with ``resolve=False``, shuffle-free.
+    and is read with ``resolve=False``, shuffle-free.  With ``mapping`` and
+    ``columns``, the caller names the cells and columns to see instead (see
+    :func:`thermowire.operators.cells.parse_mapping`).
     """
     stored = read_stored(spark, path)
     if resolve:
         stored = resolve_stored(stored)
+    if mapping is not None:
+        return map_readings(stored, mapping, columns or "")
     return stored.select(*TABLE_COLUMNS, "epoch_seconds")
 
 
