@@ -95,11 +95,11 @@ def round_fractions(units: DataFrame, block: int = BLOCK) -> DataFrame:
     chosen: DataFrame | None = None
     level = 0
     while True:
-        counts = units.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+        counts = stored(units.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")), "blocks")
         most = counts.agg(F.max("blocks")).first()[0] or 0
         state = F.struct(F.lit(None).cast(_UNIT).alias("open"), F.array().cast("array<long>").alias("taken"))
         met = stored(
-            units.join(counts, "source").select(
+            units.join(small_enough(counts), "source").select(
                 "source", F.pmod(F.xxhash64("draw", F.lit(level)), "blocks").alias("block"),
                 F.struct("draw", "row", "words", "mass").alias("unit"))
             .groupBy("source", "block").agg(F.array_sort(F.collect_list("unit")).alias("units"))
