@@ -148,6 +148,17 @@ def test_boilerplate_depletes_documents_but_copies_do_not(spark):
     assert kept == {i: (i != 90,) for i, _ in rows}
 
 
+def test_pages_that_are_mostly_template_are_depleted_but_near_copies_are_not(spark):
+    template = "\n".join(" ".join(f"t{k}x{j}" for j in range(20)) for k in range(10))
+    article = [" ".join(f"a{k}x{j}" for j in range(20)) for k in range(10)]
+    rows = [(k, template + "\n" + " ".join(f"own{k}x{j}" for j in range(30)), "pages") for k in range(100)]
+    for k in range(40):
+        edited = [line.replace(f"x{k % 20} ", f"x{k}edited ") if i == k % 10 else line for i, line in enumerate(article)]
+        rows.append((200 + k, "\n".join(edited), "copies"))
+    kept = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")), "kept")
+    assert kept == {i: (i >= 200,) for i, *_ in rows}
+
+
 def test_mix_meets_targets_and_repeats(docs):
     got = mixing.mix_sources(docs).collect()
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(2)).collect())

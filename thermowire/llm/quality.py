@@ -5,9 +5,12 @@ line that stands in too many different documents is boilerplate and counts
 as removed; a document that consists mostly of such lines is depleted.
 
 Copies of one document share all their lines, yet those are no boilerplate.
-So next to its documents, each line counts the *families* it stands in: a
-family is the smallest five-word hash of a text, which copies and near
-copies nearly always share.
+So next to its documents, each frequent line counts the *families* it stands
+in: a family is the smallest five-word hash of what a text holds besides
+frequent lines.  Pages of one template differ there, however little they
+hold of their own; copies do not.  A long line that begins or ends like a
+frequent one is an edited copy of it and tells no more than that line, so
+that near copies are one family too.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from thermowire.llm import bytehash as B
 from thermowire.llm.tables import read_table, stored
-from thermowire.llm.text import id_or_last
+from thermowire.llm.text import id_or_last, small_enough
 
 #: Texts of fewer words fail.
 MIN_WORDS = 50
@@ -32,18 +35,21 @@ LINE_SHARE, LINE_DOCUMENTS = 0.005, 20
 #: ... provided that those documents belong to at least this many families for each document.
 FAMILY_SHARE = 0.25
 
+#: Words at either end by which an edited line is known, if it has twice as many.
+END_WORDS = 5
+
 SYMBOLS = "#*$%&|<>"
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _OWN = ["doc_id", "host", "text_hash"]
 _STATS_SCHEMA = (
     "doc_id long, host string, text_hash long, " + ", ".join(f"{c} long" for c in _COUNTS)
-    + ", family long, lines array<struct<key: long, words: int>>"
+    + ", lines array<struct<key: long, words: int, low: int, head: int, tail: int>>"
 )
 
 
 def _figures(texts: B.Texts) -> dict[str, np.ndarray]:
-    """Counts, family and line hashes of each text of a slice."""
+    """Counts and line hashes of each text of a slice."""
     n, data = len(texts), texts.data
     starts, ends, rows = texts.spans(B.NOT_WHITE)
     words = np.bincount(rows, minlength=n)
@@ -76,12 +82,20 @@ def _figures(texts: B.Texts) -> dict[str, np.ndarray]:
     _, group = np.unique(B.within_rows(keys, line_rows), return_inverse=True)
     total = np.bincount(group, weights=last - first)
 
-    family = np.zeros(n, dtype=np.uint64)
+    def short(values: np.ndarray) -> np.ndarray:
+        return (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+    low = short(keys)
+    size = last - first
     fives = by_word.of_length(5)
-    at = np.flatnonzero(rows[: len(fives)] == rows[len(rows) - len(fives):])
-    if len(at):
-        begins = np.flatnonzero(np.r_[True, rows[at][1:] != rows[at][:-1]])
-        family[rows[at][begins]] = np.minimum.reduceat(fives[at], begins)
+    line_of = np.repeat(np.arange(len(size)), size)
+    smallest = np.full(len(line_of), np.iinfo(np.int32).max, dtype=np.int32)
+    at = np.flatnonzero(line_of[: len(fives)] == line_of[len(line_of) - len(fives):])
+    smallest[at] = short(fives[at])
+    if len(size):
+        low = np.where(size >= 5, np.minimum.reduceat(smallest, first), low)
+    brief = size < 2 * END_WORDS
+    reach = np.minimum(size, END_WORDS)
 
     return {
         "n_words": words,
@@ -89,9 +103,11 @@ def _figures(texts: B.Texts) -> dict[str, np.ndarray]:
         "n_symbols": texts.count(~B.byte_table(SYMBOLS)[data]),
         "n_dup_lines": np.bincount(line_rows[again], minlength=n),
         "n_repeat_words": np.bincount(rows[covered], minlength=n),
-        "family": family.view(np.int64),
         "line_key": keys[once].view(np.int64),
         "line_words": total[group[once]].astype(np.int32),
+        "line_low": low[once],
+        "line_head": np.ma.array(short(by_word.of(first, first + reach)), mask=brief)[once],
+        "line_tail": np.ma.array(short(by_word.of(last - reach, last)), mask=brief)[once],
         "line_bounds": np.searchsorted(line_rows[once], np.arange(n + 1)).astype(np.int32),
     }
 
@@ -102,12 +118,15 @@ def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             got = _figures(texts)
             lines = pa.ListArray.from_arrays(
                 pa.array(got["line_bounds"]),
-                pa.StructArray.from_arrays([pa.array(got["line_key"]), pa.array(got["line_words"])], ["key", "words"]))
+                pa.StructArray.from_arrays(
+                    [pa.array(got["line_key"]), pa.array(got["line_words"]), pa.array(got["line_low"]),
+                     *(pa.array(got[c].data, mask=got[c].mask) for c in ("line_head", "line_tail"))],
+                    ["key", "words", "low", "head", "tail"]))
             own = batch.slice(texts.first, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [*(own.column(c) for c in _OWN), *(pa.array(got[c].astype(np.int64)) for c in _COUNTS),
-                 pa.array(got["family"]), lines],
-                [*_OWN, *_COUNTS, "family", "lines"])
+                 lines],
+                [*_OWN, *_COUNTS, "lines"])
 
 
 def _host(column: str) -> Column:
@@ -115,6 +134,18 @@ def _host(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
+def _families(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``row, family`` of the texts that hold ``frequent`` lines; those that hold nothing else are one family."""
+    known = frequent.select("host", "key", F.lit(True).alias("known"))
+    marked = lines.join(small_enough(known), ["host", "key"], "left")
+    for end in ("head", "tail"):
+        ends = frequent.where(F.col(end).isNotNull()).select("host", end, F.lit(True).alias(f"same_{end}")).distinct()
+        marked = marked.join(small_enough(ends), ["host", end], "left")
+    own = F.coalesce("known", "same_head", "same_tail").isNull()
+    return marked.groupBy("row").agg(F.max("known").alias("known"), F.min(F.when(own, F.col("low"))).alias("family")).where("known").select(
+        "row", F.coalesce("family", F.lit(0)).alias("family"))
+
+
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS,
                   max_repeated: float = MAX_REPEATED, line_share: float = LINE_SHARE,
                   line_documents: int = LINE_DOCUMENTS) -> DataFrame:
@@ -132,18 +163,23 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
         F.col("doc_id").cast("long"), F.col("text").cast("string"),
         _host(host).alias("host"), F.xxhash64("text").alias("text_hash"))
     stats = stored(named.mapInArrow(_stats, _STATS_SCHEMA).withColumn("row", F.monotonically_increasing_id()), "quality")
-    lines = stats.select("row", "host", "family", F.explode("lines").alias("line")).select(
-        "row", "host", "family", "line.key", "line.words")
+    lines = stats.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     hosts = stats.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    boilerplate = (
-        lines.groupBy("host", "key", "family").agg(F.count(F.lit(1)).alias("documents"))
-        .groupBy("host", "key").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("families"))
+    frequent = stored(
+        lines.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"), F.min("head").alias("head"), F.min("tail").alias("tail"))
         .where(F.col("documents") > line_documents)
-        .where(F.col("families") >= FAMILY_SHARE * F.col("documents"))
         .join(hosts, "host").where(F.col("documents") > line_share * F.col("host_documents"))
+        .select("host", "key", "documents", "head", "tail"), "frequent-lines")
+    holders = stored(
+        lines.select("row", "host", "key", "words").join(small_enough(frequent.select("host", "key", "documents")), ["host", "key"])
+        .join(_families(lines, frequent), "row"), "frequent-line-holders")
+    boilerplate = (
+        holders.groupBy("host", "key", "documents", "family").agg(F.lit(1).alias("one"))
+        .groupBy("host", "key", "documents").agg(F.count(F.lit(1)).alias("families"))
+        .where(F.col("families") >= FAMILY_SHARE * F.col("documents"))
         .select("host", "key")
     )
-    removed = lines.join(boilerplate, ["host", "key"]).groupBy("row").agg(F.sum("words").alias("removed"))
+    removed = holders.join(boilerplate, ["host", "key"]).groupBy("row").agg(F.sum("words").alias("removed"))
     gone = F.coalesce(F.col("removed"), F.lit(0))
     left = F.col("n_words") - gone
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
