@@ -120,6 +120,21 @@ def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(docs, texts):
     assert all((n > 0) == (Counter(group.values())[group[i]] > 1) for i, (_, n) in got.items())
 
 
+@pytest.mark.parametrize("block", [500, 7])
+def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "CLASS_BLOCK", block)
+    texts = {k: " ".join(f"w{j}" for j in range(k * 4, k * 4 + 100)) for k in range(20)}
+    texts |= {50 + k: " ".join(f"v{j}" for j in range(k, k + 100)) for k in range(3)}
+    texts |= {90: texts[3], 91: texts[3], 92: "alone " * 9}
+    sets = {i: shingles(t) for i, t in texts.items()}
+    expected = {}
+    for i, own in sets.items():
+        alike = {s for s in sets.values() if s != own and len(s & own) >= 0.8 * len(s | own)}
+        expected[i] = (len(alike) + sum(s == own for s in sets.values()) - 1,)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert by_id(found, "n_links") == expected
+
+
 def test_large_groups_without_a_common_hub_are_connected(spark):
     """A chain of texts, each close to the next only."""
     chain = [(k, " ".join(f"w{j}" for j in range(k * 4, k * 4 + 100))) for k in range(60)]

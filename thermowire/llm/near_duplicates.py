@@ -4,8 +4,9 @@ Candidates share a band of MinHash values.  Texts with equal shingle sets
 are one class from the start.  In each bucket every text is first compared
 with one hub, which links most near copies with few comparisons.  Where a
 bucket still holds texts that are not connected, all their pairs are
-compared in blocks of bounded size, so that no link is lost.  Comparisons
-always use the full shingle sets.
+compared in blocks of bounded size, so that no class is split.  Links are
+counted afterwards, over all pairs of each class.  Comparisons always use
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ RECALL = 0.9999
 MOST_HASHES = 128
 #: Texts on each side of a block of comparisons, on average.
 BLOCK = 200
+#: ... and when the links of a class are counted.
+CLASS_BLOCK = 500
 
 
 def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -62,6 +65,12 @@ def _shingles(texts: B.Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], rows[new]
 
 
+def _set_hashes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each set of shingles; ``begins``: where the sets start in ``hashes``."""
+    n = np.diff(np.r_[begins, len(hashes)])
+    return B.mix(np.add.reduceat(B.mix(hashes), begins) + n.astype(np.uint64))
+
+
 def _sketcher(shingle: int, bands: int, length: int):
     draws = B.mix(np.arange(1, 2 * bands * length + 1, dtype=np.uint64))
     factors, shifts = draws[0::2] | np.uint64(1), draws[1::2]
@@ -73,8 +82,7 @@ def _sketcher(shingle: int, bands: int, length: int):
                 if not len(rows):
                     continue
                 begins = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-                n = np.diff(np.r_[begins, len(rows)])
-                whole = B.mix(np.add.reduceat(B.mix(hashes), begins) + n.astype(np.uint64))
+                whole = _set_hashes(hashes, begins)
                 out = np.empty((len(begins), bands), dtype=np.uint64)
                 for band in range(bands):
                     key = np.full(len(begins), band + 1, dtype=np.uint64)
@@ -94,11 +102,15 @@ def _set_maker(shingle: int):
         for batch in batches:
             for texts in B.texts_of(batch.column("text")):
                 hashes, rows = _shingles(texts, shingle)
+                if not len(rows):
+                    continue
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
-                bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-                found = [short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                begins = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+                found = [short[a:b].tobytes() for a, b in zip(begins, [*begins[1:], len(rows)])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").slice(texts.first, len(texts)), pa.array(found, pa.binary())], ["doc", "grams"])
+                    [batch.column("doc").take(pa.array(texts.first + rows[begins])),
+                     pa.array(_set_hashes(hashes, begins).view(np.int64)), pa.array(found, pa.binary())],
+                    ["doc", "shingles", "grams"])
 
     return sets
 
@@ -117,25 +129,32 @@ def _alike(similarity: float):
     return keep
 
 
+def _all_pairs(grams: pd.Series, similarity: float) -> np.ndarray:
+    """For each two of the sets of shingle hashes, whether they are similar enough."""
+    sets = [np.frombuffer(g, dtype=np.uint32) for g in grams]
+    sizes = np.array([len(s) for s in sets])
+    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(every, return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[column]
+    column, owner = (np.cumsum(shared) - 1)[column[keep]], owner[keep]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    n = int(shared.sum())
+    for low in range(0, n, 4096):
+        width = min(4096, n - low)
+        a, b = np.searchsorted(column, [low, low + width])
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[owner[a:b], column[a:b] - low] = 1
+        common += holds @ holds.T
+    return common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+
+
 def _link_block(similarity: float):
     def link(block: pd.DataFrame) -> pd.DataFrame:
         """Links between members of different groups: one for each two groups is enough."""
-        sets = [np.frombuffer(g, dtype=np.uint32) for g in block["grams"]]
-        sizes = np.array([len(s) for s in sets])
-        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        _, column, times = np.unique(every, return_inverse=True, return_counts=True)
-        shared = times > 1
-        keep = shared[column]
-        column, owner = (np.cumsum(shared) - 1)[column[keep]], owner[keep]
-        order = np.argsort(column, kind="stable")
-        column, owner = column[order], owner[order]
-        common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        for low in range(0, int(shared.sum()), 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            holds = np.zeros((len(sets), 4096), dtype=np.float32)
-            holds[owner[a:b], column[a:b] - low] = 1
-            common += holds @ holds.T
-        alike = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+        alike = _all_pairs(block["grams"], similarity)
         group, doc = block["group"].to_numpy(), block["doc"].to_numpy()
         i, j = np.nonzero(np.triu(alike, 1) & (group[:, None] != group[None, :]))
         found = pd.DataFrame({"a": doc[i], "b": doc[j], "low": np.minimum(group[i], group[j]), "high": np.maximum(group[i], group[j])})
@@ -144,6 +163,19 @@ def _link_block(similarity: float):
     return link
 
 
+def _link_counter(similarity: float):
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        """How many others each text of a block is linked to; between two parts of a class, only those of the other part."""
+        alike = _all_pairs(block["grams"], similarity)
+        np.fill_diagonal(alike, False)
+        if block["across"].iloc[0]:
+            part = block["part"].to_numpy()
+            alike &= part[:, None] != part[None, :]
+        return pd.DataFrame({"shingles": block["shingles"], "links": alike.sum(axis=1)})
+
+    return count
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): ``doc`` and ``group``, the smallest id it is connected to.
 
@@ -170,22 +202,39 @@ def _buckets(keys: DataFrame) -> DataFrame:
     return entries.join(heads.where("members > 1"), ["band", "key"])
 
 
-def _cells(members: Column) -> tuple[Column, Column]:
-    """The blocks that a member of a bucket belongs to: its own part against every part."""
-    parts = F.ceil(members / F.lit(BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("doc"), parts).cast("int")
+def _cells(members: Column, by: str = "doc", block: int = BLOCK) -> tuple[Column, Column]:
+    """The part of a bucket or class that a member belongs to, and its blocks: its own part against every part."""
+    parts = F.ceil(members / F.lit(block)).cast("int")
+    own = F.pmod(F.xxhash64(by), parts).cast("int")
     return own, F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(
         F.least(p, own).alias("low"), F.greatest(p, own).alias("high"))))
 
 
-def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, recall: float = RECALL) -> DataFrame:
+def _count_links(texts: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """``shingles, links`` of the ``texts`` (``shingles, first, group``) that are linked to others.
+
+    Links join members of one group only, so all pairs of each group are
+    compared, in blocks that share the work of a large one.
+    """
+    sizes = stored(texts.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "class-sizes")
+    pairs = texts.join(small_enough(sizes.where("members = 2").select("group")), "group", "left_semi").select("shingles", F.lit(1).cast("long").alias("links"))
+    part, cells = _cells(F.col("members"), "shingles", CLASS_BLOCK)
+    larger = texts.join(small_enough(sizes.where("members > 2")), "group").select("group", "shingles", F.col("first").alias("doc"), part.alias("part"), "members")
+    blocks = larger.join(grams, ["doc", "shingles"]).select("group", "shingles", "part", "grams", cells.alias("cell"))
+    counted = blocks.withColumn("across", F.col("cell.low") < F.col("cell.high")).groupBy("group", "cell").applyInPandas(
+        _link_counter(similarity), "shingles long, links long")
+    return pairs.unionByName(counted.groupBy("shingles").agg(F.sum("links").alias("links")))
+
+
+def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, recall: float = RECALL,
+                          count_links: bool = True) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``; more columns are ignored) by near duplicates.
 
     Returns ``doc_id, class_id, n_links``, once for each distinct id:
     ``class_id`` is the smallest id among the documents it is connected to
-    by links of at least ``similarity``; ``n_links`` counts the documents
-    with the same shingles and the links to other texts that were verified
-    while connecting the class.  Words are compared regardless of case and
+    by links of at least ``similarity``; ``n_links`` counts the other documents
+    with the same shingles and all different texts (copies count once) that
+    are similar enough; without ``count_links`` it is left out.  Words are compared regardless of case and
     spacing.  A null text or one without words is alone in its class.  Rows
     that share an id count as one document, linked by any of its texts.
     """
@@ -198,7 +247,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shing
     buckets = stored(_buckets(copies.select(F.col("first").alias("doc"), "keys")), "buckets")
     involved = stored(buckets.select("doc").distinct(), "involved")
     grams = stored(
-        texts.join(small_enough(involved), "doc", "left_semi").mapInArrow(_set_maker(shingle), "doc long, grams binary"), "grams")
+        texts.join(small_enough(involved), "doc", "left_semi").mapInArrow(_set_maker(shingle), "doc long, shingles long, grams binary")
+        .groupBy("doc", "shingles").agg(F.first("grams").alias("grams")), "grams")
 
     def compared(pairs: DataFrame) -> DataFrame:
         a, b = (grams.select(F.col("doc").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
@@ -215,18 +265,21 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shing
     more = stored(
         blocks.join(grams, "doc").groupBy("band", "key", "cell").applyInPandas(_link_block(similarity), "a long, b long").distinct(),
         "block-links")
-    links = links.unionByName(more)
     if not more.isEmpty():
-        groups = connected(links)
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
-    classes = copies.drop("keys").join(groups.withColumnRenamed("doc", "first"), "first", "left").join(degree, "first", "left").select(
-        "shingles", F.coalesce("group", "first").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        groups = connected(links.unionByName(more))
+
+    classes = copies.drop("keys").join(groups.withColumnRenamed("doc", "first"), "first", "left")
+    links_of = F.lit(0)
+    if count_links:
+        classes = classes.join(_count_links(classes.where("group is not null").select("shingles", "first", "group"), grams, similarity), "shingles", "left")
+        links_of = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    classes = classes.select("shingles", F.coalesce("group", "first").alias("class"), links_of.alias("n_links"))
     found = sketches.select("doc", "shingles").join(classes, "shingles").groupBy("doc").agg(
         F.min("class").alias("class"), F.max("n_links").alias("n_links"))
     ids = docs.select("doc_id").distinct().withColumn("doc", id_or_last(F.col("doc_id")))
-    return ids.join(found, "doc", "left").select(
+    out = ids.join(found, "doc", "left").select(
         "doc_id", F.coalesce("class", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    return out if count_links else out.drop("n_links")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
