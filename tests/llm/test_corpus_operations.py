@@ -211,3 +211,11 @@ def test_filters_judge_documents_without_an_id_by_their_text(spark):
     assert Counter((r["doc_id"], r["text"]) for r in good.collect()) == Counter(r for r in rows if r[1] and len(r[1]) > 5)
     single = near_duplicates.drop_near_duplicates(spark, good, "")
     assert Counter((r["doc_id"], r["text"]) for r in single.collect()) == Counter([(1, own[0]), (None, own[1]), (None, own[2]), (2, own[3])])
+
+
+def test_one_row_of_each_class_stays_when_rows_repeat(spark):
+    own = [" ".join(f"w{k}x{j}" for j in range(60)) for k in range(5)]
+    rows = [(1, own[0]), (1, own[0]), (1, own[1]), (None, own[2]), (None, own[2]), (None, own[2] + " more"), (None, own[0]), (7, own[3] + " more"), (5, own[3])]
+    single = near_duplicates.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    got = Counter((r["doc_id"], r["text"].removesuffix(" more")) for r in single.collect())
+    assert got == Counter([(1, own[0]), (1, own[1]), (None, own[2]), (5, own[3])])

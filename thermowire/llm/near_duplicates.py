@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from thermowire.llm import bytehash as B
 from thermowire.llm.tables import read_table, stored
-from thermowire.llm.text import NO_ID, id_or_last, small_enough
+from thermowire.llm.text import id_or_last, small_enough, strip_white
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -288,11 +288,29 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate class: the one with the smallest id.
 
-    Documents without an id come last and are told apart by their texts.
+    Rows are told apart by their texts, so ids may repeat or be missing; rows
+    without an id come last.  Texts without words are no duplicates of each
+    other, unless they share an id too.
     """
-    by_text = F.lit(NO_ID) - F.pmod(F.xxhash64(docs["text"]), F.lit(1 << 62))
-    doc = F.coalesce(docs["doc_id"].cast("long"), by_text)
-    first = group_near_duplicates(docs.select(doc.alias("doc_id"), "text")).where("doc_id = class_id").select("class_id")
-    return docs.join(first, doc == first["class_id"], "left_semi").select(*docs.columns)
+    text, doc = F.col("text").cast("string"), id_or_last(F.col("doc_id"))
+    number = F.xxhash64(text)
+    rows = stored(docs.groupBy(doc.alias("doc"), number.alias("number")).agg(
+        F.count(F.lit(1)).alias("times"), F.max(F.length(strip_white(F.coalesce(text, F.lit("")))) == 0).alias("blank")), "rows")
+    holders = rows.groupBy("number").agg(F.min("doc").alias("doc"))
+    # One row for each text is enough to compare it with others.
+    single = docs.select(doc.alias("doc"), number.alias("number"), text.alias("text")).join(holders, ["doc", "number"], "left_semi")
+    classes = group_near_duplicates(single.select(F.col("number").alias("doc_id"), "text"), count_links=False)
+    worded = holders.join(classes, holders["number"] == classes["doc_id"]).groupBy("class_id").agg(
+        F.min(F.struct("doc", "number")).alias("first")).select("first.*")
+    kept = stored(rows.join(worded.withColumn("first", F.lit(True)), ["doc", "number"], "left").where(
+        F.col("blank") | F.col("first").isNotNull()).select("doc", "number", "times"), "kept-rows")
+
+    def rows_in(some: DataFrame) -> DataFrame:
+        return docs.join(some, (doc == some["doc"]) & (number == some["number"]), "left_semi").select(*docs.columns)
+
+    # Only rows that repeat as a whole are gathered to leave one of them.
+    repeated = rows_in(kept.where("times > 1")).groupBy(doc.alias("doc"), number.alias("number")).agg(
+        F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")).select("row.*")
+    return rows_in(kept.where("times = 1")).unionByName(repeated)
