@@ -96,6 +96,14 @@ def test_find_passages_equals_a_search_for_every_window(spark, docs, texts):
     assert any(n for _, n, _ in got.values())
 
 
+def test_passages_are_found_in_repeated_rows_and_without_ids(spark):
+    passage = " ".join(f"p{j}" for j in range(12))
+    rows = [(1, passage), (1, passage), (2, "clean words"), (2, "a " + passage), *[(None, f"x{k} " * (k % 2) + passage) for k in range(4)], (None, "clean")]
+    found = decontamination.find_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert Counter((r["doc_id"], r["text"], r["n_hit"]) for r in found.collect()) == Counter((i, t, 12 if passage in t else 0) for i, t in rows)
+
+
 def test_words_near_each_other(spark):
     docs = spark.createDataFrame([(1, "red a b blue c d e f red"), (2, "blue red"), (3, "red")], "doc_id long, text string")
     pairs = spark.createDataFrame([("red", "blue")], "first string, second string")

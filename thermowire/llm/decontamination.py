@@ -45,19 +45,22 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rarest_terms(postings: DataFrame, terms: DataFrame, n: int = RAREST) -> DataFrame:
-    """For each phrase whose words all have postings, the ``n`` rarest: ``phrase, term, offset, lists``."""
+    """For each phrase whose words all have postings, the ``n`` rarest: ``phrase, term, offset, rank, lists``."""
     counts = postings.groupBy("term").count()
     by_rarity = F.slice(F.array_sort(F.collect_list(F.struct("count", "term", "offset"))), 1, n)
     return (
         terms.join(counts, "term").groupBy("phrase", "n_terms").agg(by_rarity.alias("rarest"), F.count(F.lit(1)).alias("found"))
         .where(F.col("found") == F.col("n_terms"))
-        .select("phrase", F.size("rarest").alias("lists"), F.explode("rarest").alias("r"))
-        .select("phrase", "r.term", "r.offset", "lists")
+        .select("phrase", F.size("rarest").alias("lists"), F.posexplode("rarest").alias("rank", "r"))
+        .select("phrase", "r.term", "r.offset", "rank", "lists")
     )
 
 
 def phrase_starts(docs: DataFrame, phrases: DataFrame, rarest: int = RAREST) -> DataFrame:
-    """Where a phrase can start, by its rarest words: ``phrase, doc, start``."""
+    """Where a phrase can start, by its rarest words: ``phrase, doc, start``.
+
+    Each of those words counts once for a start, also if rows of ``docs`` repeat.
+    """
     terms = stored(phrases.select(
         "phrase", "n_terms", F.posexplode(F.split(folded(F.col("phrase")), " ")).alias("offset", "term")), "phrase-terms")
     postings = build_index(docs, terms.select("term").distinct())
@@ -65,8 +68,8 @@ def phrase_starts(docs: DataFrame, phrases: DataFrame, rarest: int = RAREST) ->
     start = F.col("position") - F.col("offset")
     return (
         postings.join(small_enough(probes), "term")
-        .where(start >= 0).groupBy("phrase", "doc", start.alias("start"), "lists").agg(F.count(F.lit(1)).alias("met"))
-        .where(F.col("met") == F.col("lists")).select("phrase", "doc", "start")
+        .where(start >= 0).groupBy("phrase", "doc", start.alias("start"), "lists").agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("met"))
+        .where(F.bit_count("met") == F.col("lists")).select("phrase", "doc", "start")
     )
 
 
@@ -97,15 +100,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     window of ``window`` item words; shorter items count whole) and ``items``
     (ids, as sorted strings, of the items with such windows; an item without
     an id counts for the hits only).  Texts that are null or without words
-    have no hits.  Existing columns of these names are replaced.
+    have no hits.  Rows are told apart by id and text, so that repeated or
+    missing ids change nothing.  Existing columns of these names are replaced.
     """
     own = [c for c in docs.columns if c not in ("n_words", "n_hit", "items")]
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    number = F.xxhash64(F.col("doc_id"), F.col("text").cast("string"))
+    texts = docs.select(number.alias("doc_id"), F.col("text").cast("string"))
     phrases = stored(phrases_of(items, window), "phrases")
     found = phrase_starts(texts, phrases).join(small_enough(phrases), "phrase").groupBy("doc").agg(
         F.collect_list(F.struct("start", "n_terms", "phrase", "items")).alias("found"))
     joined = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), id_or_last(F.col("doc_id")).alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), number.alias("doc"),
     ).join(found, "doc", "left").withColumn(
         "words", F.when(F.col("found").isNotNull(), words_of(F.col("row.text").cast("string"))))
 
