@@ -21,6 +21,14 @@ def test_main_text_keeps_the_article_only():
         "A heading\nFirst paragraph, with some text & more of it. It goes on.\nSecond été paragraph, long enough to read.\nitem one\nitem two")
 
 
+def test_linked_titles_and_sources_of_an_article_stay():
+    page = """<body><ul><li><a href="/">Home</a></li></ul><article><h1><a href="/a">A linked title</a></h1>
+    <p>The story begins here, with enough words to read. It goes on, and ends.</p>
+    <ul><li><a href="/s1">First source</a></li><li><a href="/s2">Second source</a></li></ul></article></body>"""
+    assert page_text.main_text(page) == (
+        "A linked title\nThe story begins here, with enough words to read. It goes on, and ends.\nFirst source\nSecond source")
+
+
 def test_page_text_of_odd_pages(spark):
     pages = spark.createDataFrame(
         [(1, None, None, 1), (2, "u", "", 1), (3, "u", "plain words", 1), (3, "u", "plain words", 1), (4, "u", "<p>cut <b", 1), (5, "u", "< & <3 <p", 1)],

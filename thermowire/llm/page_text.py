@@ -4,7 +4,8 @@ A page's text blocks are grouped by their path of block elements from the
 root.  Paths that carry an article hold much text and punctuation for each
 block; menus and notices hold little.  Each path gets both ratios, smoothed
 with those of its neighbours in page order, fused into one figure, and kept
-above a share of the page's best.  Elements that say they are furniture
+above a share of the page's best.  A chosen ``article`` or ``main`` element
+is kept whole, linked titles and lists of links too.  Elements that say they are furniture
 (``nav``, ``footer``, class ``sidebar``) are left out beforehand.
 """
 
@@ -159,7 +160,7 @@ def content_paths(blocks: list[Block], threshold: float = THRESHOLD) -> set[tupl
     holders = inside or {p[:-1] for p in chosen if len(p) > 1}
     return chosen | {
         p for p in paths
-        if (p[-1:] and p[-1] in _HEADINGS or inside) and any(p[: len(h)] == h for h in holders) and sums[p][3] * 2 <= sums[p][0]}
+        if (inside or p[-1:] and p[-1] in _HEADINGS and sums[p][3] * 2 <= sums[p][0]) and any(p[: len(h)] == h for h in holders)}
 
 
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
