@@ -1,13 +1,12 @@
 """Remove long substrings that already start earlier in the corpus.
 
-Sorting every suffix of a large corpus is out of reach, so, as in induced
-sorting, only sampled suffixes are sorted, and the rest follows from them.
-The sample is chosen by content: each window of 100 bytes elects the 50-byte
+No suffixes are sorted: repeats are found by grouping 64-bit hashes of
+strings that the content itself chooses.  Each window of 100 bytes elects the 50-byte
 string in it with the smallest hash, its *anchor*, so equal windows elect
 equal anchors.  An anchor comes with its *span*, the common context of all
 windows that elect it.
 
-1. Anchors are sorted externally by string, span and place.  Where a span
+1. Anchors are sorted externally by the hashes of string and span, and by place.  Where a span
    recurs, all its windows are repeats.  Where an anchor has different
    spans, only some windows may be shared.
 2. Only those windows are then sorted by their own hashes, and all but the
