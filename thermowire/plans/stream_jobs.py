@@ -17,6 +17,7 @@ from thermowire.plans.ingest_jobs import ingest_to_new_table
 from thermowire.plans.store_jobs import PUT_SCHEMA
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.ingest_target import IngestTarget, read_quarantine
+from thermowire.sources.live_table import LiveTable
 from thermowire.sources.sinks import JsonLinesStore
 from thermowire.sources.table import compact_table, read_mapped_table, read_stored
 from thermowire.sources.workspace import run_dir
@@ -89,6 +90,16 @@ def compact_reading_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, compacted).select(*TABLE_COLUMNS)
 
 
+def ingest_and_compact(messages: DataFrame, table: LiveTable, checkpoint: str) -> None:
+    """Ingest what a topic stream has available, then compact the table and delete what that replaced.
+
+    Another stream, on another checkpoint, may write to the table meanwhile.
+    """
+    run_to_end(ingest_stream(messages, table, checkpoint))
+    table.compact(messages.sparkSession)
+    table.remove_replaced(messages.sparkSession)
+
+
 def publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream flat backfill rows to the topic as envelope messages; read the published files back."""
     root = run_dir(spark, "publish_stream")

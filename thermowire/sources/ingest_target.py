@@ -51,6 +51,10 @@ class IngestTarget:
     def quarantine(self) -> str:
         return f"{self.root}/status=rejected"
 
+    def part(self) -> IngestTarget:
+        """Where the next batch goes: always here (a live table gives each batch a part of its own)."""
+        return self
+
     def check_zone(self, spark: SparkSession) -> None:
         """Record the table's zone on first write; refuse writes in another zone later."""
         meta = f"{self.root}/{_META}"
@@ -77,17 +81,22 @@ def checked_rows(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def with_write_key(rows: DataFrame) -> DataFrame:
+    """Add ``_key``, of which one row is to be written: the id, or a rejected record's position in the topic.
+
+    So every rejected record is kept, and they spread over the tasks.
+    """
+    position = F.concat_ws("/", "topic", "partition", "offset")
+    return rows.withColumn("_key", F.when(F.col("status") == "stored", F.col("id")).otherwise(position))
+
+
 def write_ingest(messages: DataFrame, target: IngestTarget, observation: Observation | None = None,
                  on_error: str = "quarantine") -> None:
     """Append topic records to ``target`` in one pass, each id once (see :func:`write_checked`).
 
-    Of the records for one id, the last in arrival order is written.  A
-    rejected record has no id, so its position in the topic stands in: every
-    one is kept, and they spread over the tasks.
+    Of the records for one id, the last in arrival order is written.
     """
-    rows = checked_rows(messages, target.zone)
-    position = F.concat_ws("/", "topic", "partition", "offset")
-    keyed = rows.withColumn("_key", F.when(F.col("status") == "stored", F.col("id")).otherwise(position))
+    keyed = with_write_key(checked_rows(messages, target.zone))
     write_checked(latest_per_key(keyed, ["day", "_key"], ARRIVAL_ORDER).drop("_key"), target, observation, on_error)
 
 
@@ -98,6 +107,17 @@ def merge_position(spark: SparkSession, target: IngestTarget, join: bool = False
     return last["timestamp"].astimezone(dt.timezone.utc) if last["timestamp"] else dt.datetime.fromtimestamp(0, dt.timezone.utc), merge_no
 
 
+def lasting_merge_position(spark: SparkSession, target: IngestTarget, name: str) -> tuple[dt.datetime, int]:
+    """The place of the merge ``name`` in the table's order of writes, kept with the table from its first start on."""
+    place = f"{target.root}/_merges/{name}"
+    if not path_exists(spark, f"{place}/_SUCCESS"):
+        written_at, merge_no = merge_position(spark, target, join=True)
+        found = spark.createDataFrame([(written_at, merge_no)], "written_at timestamp, merge_no long")
+        found.coalesce(1).write.mode("overwrite").parquet(place)
+    row = spark.read.parquet(place).select(F.unix_micros("written_at").alias("micros"), "merge_no").first()
+    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=row["micros"]), row["merge_no"]
+
+
 def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
     """Merge flat backfill readings into the table of ``target``, as the latest write so far.
 
@@ -111,7 +131,7 @@ def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
 
 
 def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None,
-                  on_error: str = "quarantine") -> None:
+                  on_error: str = "quarantine", written: Observation | None = None) -> None:
     """Append topic records to ``target`` in one pass: stored rows and quarantine.
 
     A rebalance on ``(status, day)`` before the write lets adaptive execution
@@ -122,7 +142,8 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
     skip the rest of a day.
 
     With an ``observation``, the same pass also counts records read,
-    accepted and rejected.  ``on_error="fail"`` is the strict mode: the
+    accepted and rejected; ``written`` counts the stored rows that reach the
+    writer.  ``on_error="fail"`` is the strict mode: the
     first rejected record fails the job with an error naming its field, and
     the aborted write leaves nothing behind.
     """
@@ -139,13 +160,10 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
             F.count_if(F.col("status") == "stored").alias("n_accepted"),
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
         )
-    (
-        rows.hint("rebalance", "status", "day")
-        .sortWithinPartitions("status", "day", "deviceId", "epoch_seconds")
-        .write.mode("append")
-        .partitionBy("status", "day")
-        .parquet(target.root)
-    )
+    placed = rows.hint("rebalance", "status", "day").sortWithinPartitions("status", "day", "deviceId", "epoch_seconds")
+    if written is not None:
+        placed = placed.observe(written, F.count_if(F.col("status") == "stored").alias("n_written"))
+    placed.write.mode("append").partitionBy("status", "day").parquet(target.root)
 
 
 def read_quarantine(spark: SparkSession, target: IngestTarget) -> DataFrame:

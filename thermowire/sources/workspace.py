@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,25 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """``path`` and its file system, as Hadoop objects: any place that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that Spark reads."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    place, files = file_system(spark, path)
+    return files.exists(place)
+
+
+def matching_names(spark: SparkSession, pattern: str, above: int = 0) -> list[str]:
+    """Names of the files that ``pattern`` matches, or of the folders ``above`` them."""
+    place, files = file_system(spark, pattern)
+    found = [status.getPath() for status in files.globStatus(place) or []]
+    for _ in range(above):
+        found = [path.getParent() for path in found]
+    return [path.getName() for path in found]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

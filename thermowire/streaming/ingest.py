@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermowire.sources.ingest_target import IngestTarget, checked_rows, write_checked
-from thermowire.streaming.rollup import refresh_rollup
+from thermowire.sources.live_table import LiveTable
+from thermowire.streaming.rollup import next_version, refresh_rollup
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -51,15 +52,15 @@ def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     return latest_per_key(figures, ["batch_id"], ["processed_at_us"])
 
 
-def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None, rollup_path: str | None = None,
-                          on_error: str = "quarantine") -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` body of :func:`ingest_stream`."""
+def ingest_batch_function(target: IngestTarget | LiveTable, metrics_path: str | None = None, rollup_path: str | None = None,
+                          on_error: str = "quarantine", first_version: int = 0) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` body of :func:`ingest_stream`; rollup figures are numbered from ``first_version`` on."""
 
     def record(spark: SparkSession, batch_id: int, figures: dict[str, int]) -> None:
         if metrics_path is None:
             return
-        read, accepted, rejected = (int(figures.get(name, 0)) for name in ("n_read", "n_accepted", "n_rejected"))
-        row = (batch_id, read, accepted, rejected, accepted, time.time_ns() // 1000)
+        counts = [int(figures.get(name, 0)) for name in ("n_read", "n_accepted", "n_rejected", "n_written")]
+        row = (batch_id, *counts, time.time_ns() // 1000)
         spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(metrics_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -67,16 +68,16 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
         if batch.isEmpty():  # Spark reports no observed figures for a plan without rows
             record(spark, batch_id, {})
             return
-        observation = Observation(f"ingest-{batch_id}")
+        observation, written = Observation(f"ingest-{batch_id}"), Observation(f"written-{batch_id}")
         rows = checked_rows(batch, target.zone)
         if rollup_path is not None:
             rows = rows.persist()
         try:
-            write_checked(rows, target, observation, on_error)
-            figures = observation.get
+            write_checked(rows, target.part(), observation, on_error, written)
+            figures = observation.get | written.get
             if rollup_path is not None and figures.get("n_accepted", 0):
                 touched = rows.where(F.col("status") == "stored")
-                refresh_rollup(spark, target.table, touched, rollup_path, version=batch_id)
+                refresh_rollup(spark, target.table, touched, rollup_path, first_version + batch_id)
         finally:
             if rollup_path is not None:
                 rows.unpersist()
@@ -85,7 +86,7 @@ def ingest_batch_function(target: IngestTarget, metrics_path: str | None = None,
     return process
 
 
-def ingest_stream(messages: DataFrame, target: IngestTarget, checkpoint: str, trigger: str | None = "1 second",
+def ingest_stream(messages: DataFrame, target: IngestTarget | LiveTable, checkpoint: str, trigger: str | None = "1 second",
                   metrics_path: str | None = None, rollup_path: str | None = None,
                   query_name: str | None = None, on_error: str = "quarantine") -> StreamingQuery:
     """Start ingesting a topic stream into ``target``.
@@ -97,13 +98,18 @@ def ingest_stream(messages: DataFrame, target: IngestTarget, checkpoint: str, tr
     batch (records read, accepted, rejected, rows written); ``rollup_path``
     keeps per-(device, hour) maximum and count up to date (see
     :mod:`thermowire.streaming.rollup`).  ``on_error="fail"`` stops the
-    query at the first rejected record instead of quarantining it.
+    query at the first rejected record instead of quarantining it.  A
+    :class:`LiveTable` can be compacted meanwhile; it takes no rollup.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
-    target.check_zone(messages.sparkSession)
+    if rollup_path is not None and isinstance(target, LiveTable):
+        raise ValueError("a live table takes no rollup")
+    spark = messages.sparkSession
+    target.check_zone(spark)
+    first_version = next_version(spark, rollup_path) if rollup_path is not None else 0
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        ingest_batch_function(target, metrics_path, rollup_path, on_error)
+        ingest_batch_function(target, metrics_path, rollup_path, on_error, first_version)
     )
     if query_name:
         writer = writer.queryName(query_name)

@@ -3,8 +3,8 @@
 A reading replaced by a later, lower value for the same second must stop
 counting, so the maximum is not a monotone streaming aggregate.  Instead,
 each micro-batch recomputes the figures of the (device, hour) pairs it
-touched from the resolved reading table, and appends them with its batch
-number.  On read the highest number wins a pair.
+touched from the resolved reading table, and appends them with a number
+above all that the rollup holds.  On read the highest number wins a pair.
 
 Nothing is ever deleted or replaced, so a failure at any moment loses
 nothing: the batch runs again and appends the same figures.
@@ -44,6 +44,14 @@ def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
     return latest_per_key(history, ["day", "deviceId", "hour"], ["version"]).drop("version")
 
 
+def next_version(spark: SparkSession, rollup_path: str) -> int:
+    """A number above those of all figures in the rollup."""
+    if not path_exists(spark, rollup_path):
+        return 0
+    last = spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path).agg(F.max("version")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def _hourly_figures(stored: DataFrame, version: int) -> DataFrame:
     figures = resolve_stored(stored).groupBy("deviceId", "day", hour_start(F.col("epoch_seconds")).alias("hour")).agg(
         F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("n_readings"))
