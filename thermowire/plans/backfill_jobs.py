@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermowire.operators import backfill as bf
 from thermowire.operators.ingest import accepted_readings, resolve_stored
+from thermowire.operators.migration import device_aliases
 from thermowire.operators.rollups import max_per_device
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import ingest_to_new_table, readings
@@ -39,6 +40,11 @@ def backfill_vs_topic_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
     return bf.backfill_conflicts(bf.ingest_backfill(inputs.backfill(spark, tables_dir)), readings(spark, tables_dir))
 
 
+def backfill_device_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device ids of the backfill that are other spellings of a topic device at the same place."""
+    return device_aliases(bf.ingest_backfill(inputs.backfill(spark, tables_dir)), readings(spark, tables_dir))
+
+
 def upsert_backfill_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the backfill into the topic-built table: new ids insert, known ids are replaced.
 
@@ -113,6 +119,13 @@ BACKFILL_VS_TOPIC_CONFLICTS_SQL = TOPIC_AND_BACKFILL_SQL + """
 SELECT r.id, r.deviceId, r.time, r.temperature AS topic_temperature, b.temperature AS backfill_temperature
 FROM readings r JOIN backfill_table b ON r.id = b.id WHERE r.temperature <> b.temperature
 """
+BACKFILL_DEVICE_ALIASES_SQL = TOPIC_AND_BACKFILL_SQL + """,
+places AS (SELECT DISTINCT deviceId, latitude, longitude FROM readings)
+SELECT b.deviceId AS backfill_device_id, p.deviceId AS topic_device_id, count(*) AS n_readings
+FROM backfill_table b JOIN places p ON b.latitude = p.latitude AND b.longitude = p.longitude
+  AND lower(trim(b.deviceId, chr(32) || chr(9) || chr(10) || chr(13))) = lower(trim(p.deviceId, chr(32) || chr(9) || chr(10) || chr(13)))
+WHERE b.deviceId <> p.deviceId GROUP BY ALL
+"""
 UPSERT_BACKFILL_INTO_TABLE_SQL = TOPIC_AND_BACKFILL_SQL + (
     "SELECT id, deviceId, temperature, longitude, latitude, time, json, day FROM merged"
 )

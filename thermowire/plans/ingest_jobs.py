@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from thermowire.operators.audit import partition_offset_summary as offset_summary
 from thermowire.operators.decode import parse_messages
 from thermowire.operators.ingest import accepted_readings, changes_since, ingest_messages, rejected_messages
+from thermowire.operators.message_json import schema_drift
 from thermowire.plans import inputs
 from thermowire.schema import TABLE_COLUMNS
-from thermowire.sources.ingest_target import IngestTarget, read_quarantine, write_ingest
+from thermowire.sources.ingest_target import IngestTarget, merge_repaired, read_quarantine, read_repaired, write_ingest
 from thermowire.sources.table import read_mapped_table, register_view
 from thermowire.sources.topic import read_topic_since
 from thermowire.sources.workspace import run_dir
@@ -125,6 +126,19 @@ def reading_changes_since(spark: SparkSession, tables_dir: str, since: str = "20
     return changes_since(accepted_readings(inputs.messages(spark, tables_dir)), since)
 
 
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that messages carry, with their types, and whether ingest reads them."""
+    return schema_drift(inputs.messages(spark, tables_dir))
+
+
+def repair_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings recovered from quarantined records and merged into the table."""
+    target = ingest_to_new_table(spark, tables_dir, "repair_rejected_messages")
+    merge_repaired(spark, target)
+    return read_repaired(spark, target).select(
+        "partition", "offset", "id", "deviceId", "temperature", "longitude", "latitude", "time")
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolved reading table built from the topic records of ``tables_dir`` (lazy)."""
     return ingest_messages(inputs.messages(spark, tables_dir))

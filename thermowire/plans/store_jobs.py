@@ -7,10 +7,13 @@ from pyspark.sql import types as T
 
 from thermowire.operators import cells as cell_ops
 from thermowire.operators.families import rename_columns, split_families
+from thermowire.operators.ingest import accepted_readings, resolve_stored
+from thermowire.operators.migration import checked_store_rows, store_readings
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
-from thermowire.schema import PARSED_FAMILY, RAW_FAMILY
+from thermowire.schema import PARSED_FAMILY, RAW_FAMILY, TABLE_COLUMNS
 from thermowire.sources.sinks import JsonLinesStore, reading_to_put, write_with_mapper
+from thermowire.sources.table import append_readings, read_mapped_table
 from thermowire.sources.workspace import run_dir
 
 _STORE_COLUMNS = ["id", "deviceId", "temperature", "longitude", "latitude", "time", "json"]
@@ -56,6 +59,19 @@ def store_vs_topic_differences(spark: SparkSession, tables_dir: str) -> DataFram
     return cell_ops.store_vs_table(store, readings(spark, tables_dir))
 
 
+def migrate_store_into_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reading table with the readings of the topic and of a store export, the newest write of each id.
+
+    Store rows without a usable raw message are written aside with the reason.
+    """
+    root = run_dir(spark, "migrate_store_into_table")
+    checked = checked_store_rows(inputs.store_cells(spark, tables_dir))
+    checked.where("reason IS NOT NULL").select("row_key", "reason").write.parquet(f"{root}/unusable")
+    both = accepted_readings(inputs.messages(spark, tables_dir)).unionByName(store_readings(checked))
+    append_readings(resolve_stored(both), f"{root}/table")
+    return read_mapped_table(spark, f"{root}/table", resolve=False).select(*TABLE_COLUMNS)
+
+
 def split_column_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed family under short names; the raw family is written beside it as its own table."""
     root = run_dir(spark, "split_column_families")
@@ -205,3 +221,15 @@ SPLIT_COLUMN_FAMILIES_SQL = _R + (
 STORE_RECORD_SINK_SQL = _R + (
     "SELECT id, deviceId AS de, temperature AS te, longitude AS lo, latitude AS la, time AS ts, json FROM readings"
 )
+
+# The store's newest raw messages stand before the topic's records, in the order of their keys.
+MIGRATE_STORE_INTO_TABLE_SQL = """WITH raw_cells AS (
+  SELECT row_key, value, version FROM store_cells WHERE family = 'r' AND qualifier = 'json'
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY version DESC) = 1
+),
+both_sources AS (
+  SELECT value, topic, "partition", "offset", epoch_us("timestamp") AS "timestamp" FROM messages
+  UNION ALL
+  SELECT value, 'store', -1, row_number() OVER (ORDER BY row_key), version * 1000 FROM raw_cells
+),
+""" + ingest_jobs.INGEST_TOPIC_BATCH_SQL.removeprefix("WITH ").replace("FROM messages", "FROM both_sources")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from thermowire.operators.ingest import STORED_COLUMNS, checked_messages
 from thermowire.operators.keying import key_readings
 from thermowire.operators.backfill import MERGED, backfill_stored_rows
+from thermowire.operators.message_json import repaired_messages
 from thermowire.operators.resolve import latest_per_key
 from thermowire.schema import ARRIVAL_ORDER
 from thermowire.sources.table import append_readings, read_stored
@@ -34,6 +35,8 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 _META = "_table_meta"
+_REPAIRED = "_repaired"
+_POSITION = ["topic", "partition", "offset"]
 
 
 @dataclass(frozen=True)
@@ -170,9 +173,35 @@ def read_quarantine(spark: SparkSession, target: IngestTarget) -> DataFrame:
     """Rejected records, each once: ``topic, partition, offset, json, reason``.
 
     A batch replayed after a failure appends its records again, so records
-    are de-duplicated on their position in the topic.
+    are de-duplicated on their position in the topic.  Repaired records
+    (:func:`merge_repaired`) are no longer among them.
     """
     if path_exists(spark, target.root) and not path_exists(spark, target.quarantine):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     raw = spark.read.parquet(target.quarantine).select(*QUARANTINE_SCHEMA.fieldNames())
-    return raw.dropDuplicates(["topic", "partition", "offset"])
+    return _unrepaired(spark, raw, target).dropDuplicates(_POSITION)
+
+
+def _unrepaired(spark: SparkSession, rejected: DataFrame, target: IngestTarget) -> DataFrame:
+    if not path_exists(spark, f"{target.root}/{_REPAIRED}"):
+        return rejected
+    return rejected.join(read_repaired(spark, target).select(*_POSITION), _POSITION, "left_anti")
+
+
+def read_repaired(spark: SparkSession, target: IngestTarget) -> DataFrame:
+    """Every record that was repaired, each once: the stored-table columns and ``topic``."""
+    return spark.read.parquet(f"{target.root}/{_REPAIRED}").dropDuplicates(_POSITION)
+
+
+def merge_repaired(spark: SparkSession, target: IngestTarget) -> None:
+    """Undo what faults of quarantined records can be undone, and merge the readings into the table.
+
+    A reading takes its record's place in the order of writes.  The raw text
+    stored with it is the repaired one.  Records that still fail validation
+    stay in quarantine.  A run that stops halfway leaves its records there
+    too, and the next one merges them again, which changes nothing.
+    """
+    rejected = _unrepaired(spark, spark.read.parquet(target.quarantine).select(*_POSITION, "timestamp", "json"), target)
+    repaired = checked_rows(repaired_messages(rejected.dropDuplicates(_POSITION)), target.zone).where("status = 'stored'")
+    append_readings(repaired, target.table)
+    repaired.select(*STORED_COLUMNS, "topic").write.mode("append").parquet(f"{target.root}/{_REPAIRED}")
