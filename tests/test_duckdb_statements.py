@@ -55,6 +55,8 @@ CASES = {
     "reading_changes_since": (I.reading_changes_since, I.READING_CHANGES_SINCE_SQL),
     "migrate_store_into_table": (S.migrate_store_into_table, S.MIGRATE_STORE_INTO_TABLE_SQL),
     "backfill_device_aliases": (B.backfill_device_aliases, B.BACKFILL_DEVICE_ALIASES_SQL),
+    "look_up_readings": (R.look_up_readings, R.LOOK_UP_READINGS_SQL),
+    "silent_device_alerts": (T.silent_device_alerts, T.SILENT_DEVICE_ALERTS_SQL),
     "lost_readings": (D.lost_readings, D.LOST_READINGS_SQL),
     "store_record_sink": (S.store_record_sink, S.STORE_RECORD_SINK_SQL),
     "backfill_rejected_rows": (B.backfill_rejected_rows, B.BACKFILL_REJECTED_ROWS_SQL),

@@ -77,6 +77,15 @@ def to_cells(df: DataFrame, key: str = "id", raw: Sequence[str] = RAW_COLUMNS) -
     return short.select(F.col(key).alias("id"), F.inline(F.array(*cells)))
 
 
+def key_range(key: Column, ranges: int) -> Column:
+    """Which of ``ranges`` equal stretches of all digests the row key lies in, from 0 on.
+
+    Digests are spread evenly, so the stretches hold about equally many rows,
+    and where they begin does not depend on the data.
+    """
+    return F.floor(F.conv(F.left(key, F.lit(8)), 16, 10).cast("long") * ranges / 2**32).cast("int")
+
+
 def _winning(cell: str) -> tuple[Column, Column]:
     family, qualifier = cell.split(":")
     match = (F.col("family") == family) & (F.col("qualifier") == qualifier)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermowire.operators import audit, rollups, sketches
 from thermowire.operators.anomaly import anomaly_scores
@@ -11,6 +12,8 @@ from thermowire.operators.ingest import accepted_readings
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 from thermowire.schema import TABLE_COLUMNS
+from thermowire.sources.table import append_readings, compact_table, look_up, read_stored
+from thermowire.sources.workspace import run_dir
 
 # The calendar day the per-day reports look at by default.
 REPORT_DAY = "2025-06-15"
@@ -112,6 +115,23 @@ def approx_distinct_devices_per_day(spark: SparkSession, tables_dir: str) -> Dat
     return sketches.approx_distinct_devices_per_day(readings(spark, tables_dir))
 
 
+def approx_active_devices_over_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many devices reported within the last 7 and 28 days, for each day, from stored daily summaries alone."""
+    path = run_dir(spark, "approx_active_devices_over_days")
+    sketches.daily_device_sketches(readings(spark, tables_dir)).write.parquet(path)
+    return sketches.devices_over_spans(spark.read.schema("day date, devices binary").parquet(path), (7, 28))
+
+
+def look_up_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored readings of the device and second that each partition of the topic accepted last, to see whether ingest caught up."""
+    root = run_dir(spark, "look_up_readings")
+    accepted = accepted_readings(inputs.messages(spark, tables_dir))
+    append_readings(accepted, f"{root}/appended")
+    compact_table(spark, f"{root}/appended", f"{root}/table")
+    newest = read_stored(spark, f"{root}/appended").groupBy("partition").agg(F.max_by(F.struct("deviceId", "epoch_seconds"), "offset").alias("key"))
+    return look_up(spark, f"{root}/table", [tuple(row["key"]) for row in newest.collect()])
+
+
 def approx_readings_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated stored readings per device, straight from accepted records."""
     return sketches.approx_readings_per_device(accepted_readings(inputs.messages(spark, tables_dir)))
@@ -235,3 +255,7 @@ WHERE TRY_CAST(latitude AS DOUBLE) IS NULL OR TRY_CAST(longitude AS DOUBLE) IS N
    OR abs(TRY_CAST(latitude AS DOUBLE)) > 90 OR abs(TRY_CAST(longitude AS DOUBLE)) > 180
 GROUP BY deviceId, latitude, longitude
 """
+LOOK_UP_READINGS_SQL = _R + """
+SELECT DISTINCT r.id, r.deviceId, r.temperature, r.longitude, r.latitude, r.time, r.json, r.day
+FROM readings r JOIN (SELECT arg_max(id, "offset") AS id FROM accepted_keyed GROUP BY "partition") k ON r.id = k.id
+"""

@@ -12,7 +12,7 @@ from thermowire.operators.migration import checked_store_rows, store_readings
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 from thermowire.schema import PARSED_FAMILY, RAW_FAMILY, TABLE_COLUMNS
-from thermowire.sources.sinks import JsonLinesStore, reading_to_put, write_with_mapper
+from thermowire.sources.sinks import JsonLinesStore, reading_to_put, write_sorted_ranges, write_with_mapper
 from thermowire.sources.table import append_readings, read_mapped_table
 from thermowire.sources.workspace import run_dir
 
@@ -24,6 +24,13 @@ def export_table_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_ops.to_cells(readings(spark, tables_dir).select(*_STORE_COLUMNS))
 
 
+def bulk_load_store_files(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
+    """The cells of the reading table in sorted files, one for each range of row keys, for the store to take over whole."""
+    path = run_dir(spark, "bulk_load_store_files")
+    write_sorted_ranges(export_table_to_cells(spark, tables_dir), path, ranges)
+    return spark.read.parquet(path).select("range_no", "id", "family", "qualifier", "value")
+
+
 def import_store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed reading rows rebuilt from a cell export, as the store's SQL mapping shows them."""
     return cell_ops.from_cells(inputs.store_cells(spark, tables_dir))

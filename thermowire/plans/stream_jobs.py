@@ -7,13 +7,15 @@ stops, and returns what the stream wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.operators.cells import CELL_COLUMNS, to_cells
 from thermowire.plans import inputs
-from thermowire.plans.ingest_jobs import ingest_to_new_table
+from thermowire.plans.ingest_jobs import READINGS_SQL, ingest_to_new_table
 from thermowire.plans.store_jobs import PUT_SCHEMA
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.ingest_target import IngestTarget, read_quarantine
@@ -27,6 +29,7 @@ from thermowire.streaming.delivery import latest_totals
 from thermowire.streaming.ingest import ingest_stream, read_ingest_metrics, run_to_end
 from thermowire.streaming.rollup import read_device_rollup, read_hourly_rollup
 from thermowire.streaming.publish import publish_stream as start_publish
+from thermowire.streaming.silence import silence_stream
 from thermowire.streaming.store import store_stream
 
 
@@ -100,6 +103,13 @@ def ingest_and_compact(messages: DataFrame, table: LiveTable, checkpoint: str) -
     table.remove_replaced(messages.sparkSession)
 
 
+def silent_device_alerts(spark: SparkSession, tables_dir: str, limit: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """One alert for each time that a device stopped sending for longer than ``limit``."""
+    root = run_dir(spark, "silent_device_alerts")
+    run_to_end(silence_stream(inputs.messages_stream(spark, tables_dir), limit, f"{root}/alerts", f"{root}/checkpoint"))
+    return spark.read.schema("deviceId string, silent_since timestamp").parquet(f"{root}/alerts")
+
+
 def publish_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream flat backfill rows to the topic as envelope messages; read the published files back."""
     root = run_dir(spark, "publish_stream")
@@ -139,3 +149,13 @@ def ingest_backfill_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "ingest_backfill_stream")
     run_to_end(backfill_stream(inputs.backfill_stream(spark, tables_dir), target, f"{root}/rejected", f"{root}/checkpoint"))
     return read_mapped_table(spark, target.table).select(*TABLE_COLUMNS)
+
+
+SILENT_DEVICE_ALERTS_SQL = READINGS_SQL + """,
+signs AS (
+  SELECT deviceId, epoch_us("timestamp") AS seen, lead(epoch_us("timestamp")) OVER (PARTITION BY deviceId ORDER BY "timestamp") AS next
+  FROM accepted_keyed
+)
+SELECT deviceId, make_timestamptz(seen) AS silent_since FROM signs
+WHERE coalesce(next, (SELECT max(epoch_us("timestamp")) FROM messages)) > seen + 21600000000
+"""

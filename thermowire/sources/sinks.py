@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thermowire.functions import envelope_json, wall_clock_seconds
+from thermowire.operators.cells import key_range
 from thermowire.schema import ENVELOPE_SCHEMA, TOPIC
 from thermowire.sources.workspace import path_exists
 
@@ -109,6 +110,18 @@ def publish_messages(messages: DataFrame, path_or_servers: str, format: str = "p
     as_topic_records(messages, first).write.mode("append").format(format).options(**opts).save(path_or_servers)
 
 
+def write_sorted_ranges(cells: DataFrame, path: str, ranges: int) -> None:
+    """Write cells (``id, family, qualifier, value``) for a bulk load: one file for each range of ids, sorted as the store keeps them.
+
+    Each range goes to one task, which writes its folder ``range_no=<n>``;
+    the files in order of ``range_no`` hold all cells in ascending order.
+    More ranges make smaller files.
+    """
+    order = ("range_no", "id", "family", "qualifier")
+    placed = cells.withColumn("range_no", key_range(F.col("id"), ranges)).repartition(ranges, "range_no")
+    placed.sortWithinPartitions(*order).write.partitionBy("range_no").parquet(path)
+
+
 class Connection(Protocol):
     """A client connection to a keyed store."""
 

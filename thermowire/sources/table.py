@@ -11,12 +11,17 @@ pile up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.operators.cells import map_readings
 from thermowire.operators.ingest import STORED_COLUMNS, resolve_stored
+from thermowire.operators.keying import key_readings
 from thermowire.schema import TABLE_COLUMNS
 from thermowire.sources.workspace import path_exists
 
@@ -100,6 +105,26 @@ def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> Data
     return spark.table(name)
 
 
+def look_up(spark: SparkSession, path: str, keys: Sequence[tuple[str, int]], zone: str = "UTC") -> DataFrame:
+    """The table's rows for some ``keys``: pairs of device id and epoch seconds.
+
+    Reads the days of the keys only, and there only row groups that can hold
+    a key: by their range of devices and times, and by the Bloom filters on
+    ``id`` that :func:`compact_table` writes.  A key that is listed twice
+    gives one row, an unknown one none.  For up to some thousand keys; join a
+    larger list to :func:`read_mapped_table` instead.
+    """
+    listed = spark.createDataFrame([(device, second) for device, second in keys], "deviceId string, time long")
+    wanted = key_readings(listed, zone).where(F.col("id").isNotNull()).select("id", "day", "deviceId", "epoch_seconds").distinct().collect()
+    # Spark turns a long IN list into a range, which says little about digests; so each key is a condition of its own.
+    hit = [(F.col("id") == k["id"]) & (F.col("deviceId") == k["deviceId"]) & (F.col("epoch_seconds") == k["epoch_seconds"]) for k in wanted]
+    while len(hit) > 1:
+        hit = [reduce(or_, hit[i : i + 2]) for i in range(0, len(hit), 2)]
+    days = F.col("day").isin(sorted({k["day"] for k in wanted}))
+    found = read_stored(spark, path).where(days & hit[0] if hit else F.lit(False))
+    return resolve_stored(found).select(*TABLE_COLUMNS)
+
+
 def compact_table(spark: SparkSession, source: str, target: str, rows_per_file: int = 5_000_000) -> None:
     """Write the resolved table to a new location with exactly one physical row per id.
 
@@ -107,7 +132,8 @@ def compact_table(spark: SparkSession, source: str, target: str, rows_per_file:
     epoch_seconds)`` gives each task one contiguous slice of a day, so files
     are few and large, and a busy device is split between tasks by time.
     Files sorted by device and time make Parquet's min/max statistics skip
-    row groups in reads for some devices or a time range.
+    row groups in reads for some devices or a time range, and Bloom filters
+    on ``id`` those that do not hold a reading looked up by its id.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new location")
@@ -118,6 +144,7 @@ def compact_table(spark: SparkSession, source: str, target: str, rows_per_file:
         .select(*STORED_COLUMNS)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
+        .option("parquet.bloom.filter.enabled#id", "true")
         .partitionBy("day")
         .parquet(target)
     )
