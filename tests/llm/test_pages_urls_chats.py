@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import time
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from thermowire.llm import chat, page_text, toxicity, url_filter
@@ -29,6 +32,31 @@ def test_linked_titles_and_sources_of_an_article_stay():
         "A linked title\nThe story begins here, with enough words to read. It goes on, and ends.\nFirst source\nSecond source")
 
 
+@pytest.mark.parametrize("names", ["site no-sidebar", "content has-sidebar", "with-comments", "layout-nav-top"])
+def test_names_of_layouts_are_no_furniture(names):
+    page = f'<body><div class="{names}"><p>Site name</p><article><h1>Title</h1><p>The story, as told. It is long enough.</p></article></div></body>'
+    assert page_text.main_text(page) == "Title\nThe story, as told. It is long enough."
+
+
+def test_short_blocks_of_an_article_in_a_div_stay():
+    page = """<body><div class="box"><ul><li><a href="/">Home page</a></li></ul></div><div class="text"><h2>Shopping</h2>
+    <p>This is what we bought, and why. It took a whole day, in the rain.</p><ul><li>Eggs<li>Milk</ul><table><tr><td>Sum<td>12</table>
+    <pre>x = 1</pre>Bare words<p>That was all, and it was enough. We went home, tired.</p><div class="sidebar-left">Side</div></div></body>"""
+    assert page_text.main_text(page).split("\n") == [
+        "Shopping", "This is what we bought, and why. It took a whole day, in the rain.", "Eggs", "Milk", "Sum", "12", "x = 1", "Bare words",
+        "That was all, and it was enough. We went home, tired."]
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a "', "<td><b></i>", "<p><i>x", "<!", "<x-1></x-2>", "<ul><li>x"])
+def test_broken_pages_take_time_and_memory_in_proportion(piece):
+    tracemalloc.start()
+    begin = time.monotonic()
+    page_text.main_text(piece * (300_000 // len(piece)))
+    assert time.monotonic() - begin < 60
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 def test_page_text_of_odd_pages(spark):
     pages = spark.createDataFrame(
         [(1, None, None, 1), (2, "u", "", 1), (3, "u", "plain words", 1), (3, "u", "plain words", 1), (4, "u", "<p>cut <b", 1), (5, "u", "< & <3 <p", 1)],
