@@ -54,6 +54,27 @@ def test_repeated_rows_do_not_remove_each_other(spark):
     assert [bytes(r["kept"]).decode() for r in twice] == [row[1]] * 2
 
 
+@pytest.mark.parametrize("length", [100, 127, 128])
+def test_texts_without_an_id_of_their_own_are_cut_each_for_itself(spark, length):
+    passage = "".join(chr(97 + k * k * k % 26) + str(k) for k in range(90))
+    other = "".join(chr(97 + (k * k + 3 * k) % 26) + str(k * 7) for k in range(90))
+    rows = [(1, passage), (None, passage + " and more"), (None, other), (1, other[:length] + "!"), (2, None)]
+    got = substring_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), length)
+    kept = sorted(bytes(r["kept"]).decode() for r in got.collect())
+    # The two texts that share a passage of their own keep it once between them.
+    assert passage in kept and " and more" in kept and "" in kept
+    assert sum(map(len, kept)) == len(passage) + len(" and more") + len(other) + 1
+
+
+def test_documents_that_lose_nearly_all_lines_go(spark):
+    shared, own = "\n".join(f"A shared line with number {k}" for k in range(30)), " ".join(f"word{k}" for k in range(50))
+    rows = [(1, shared, 0), (2, shared + "\nscraps of text", 0), (3, shared + "\n" + own, 0), (4, "few words", 0), (5, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: (r["text"], r["n_chars"]) for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()}
+    assert {k: text for k, (text, _) in left.items()} == {1: shared, 3: own, 4: "few words", 5: ""}
+    assert left[3][1] == len(own)
+
+
 def test_dedup_lines_keeps_first_holders_only(docs, texts):
     holders = defaultdict(set)
     for i, text in texts.items():

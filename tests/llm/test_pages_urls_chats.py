@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import time
 import tracemalloc
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,32 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_models_read_queries_and_equal_a_plain_version(spark):
+    labelled = [(f"http://a{k}.org/fr/x?view=article{k}", True) for k in range(25)] + [(f"http://a{k}.net/x?bonus=win{k}", False) for k in range(25)]
+    unknown = ["http://a.com/x?view=article", "http://a.com/x?bonus=win", "view=article", "bonus=win", None, ""]
+    urls = [u for u, _ in labelled] + unknown
+    got = [r for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()]
+    got = [r for _, r in sorted((r["page_id"], r) for r in got)]
+    assert [r["verdict"] for r in got[50:54]] == ["allow", "block", "allow", "block"]
+    held = spark.createDataFrame([(u,) for u in urls], "u string").select((F.pmod(F.xxhash64(F.coalesce("u", F.lit(""))), F.lit(5)) == 0)).collect()
+    counts = {True: Counter(), False: Counter()}
+    for (url, good), (out,) in zip(labelled, held):
+        text = "\n" * url_filter.ORDER + url + "\n"
+        for k in range(url_filter.ORDER, len(text)) if not out else ():
+            counts[good].update(text[k - n : k + 1] for n in range(url_filter.ORDER + 1))
+
+    def chance(good: bool, context: str, character: str) -> float:
+        followers = [n for gram, n in counts[good].items() if gram[:-1] == context]
+        shorter = chance(good, context[1:], character) if context else 1 / url_filter.ALPHABET
+        return (counts[good][context + character] + len(followers) * shorter) / (sum(followers) + len(followers)) if followers else shorter
+
+    for row, url in list(zip(got, urls))[48:]:
+        text = "\n" * url_filter.ORDER + (url or "") + "\n"
+        places = range(url_filter.ORDER, len(text))
+        steps = [[math.log(chance(good, text[k - url_filter.ORDER : k], text[k])) for k in places] for good in (True, False)]
+        assert row["score"] == pytest.approx((sum(steps[0]) - sum(steps[1])) / len(places), abs=1e-6)
+
+
 def cheapest(roles: list, costs: chat.Costs) -> float:
     """The least cost over every way to relabel, merge and insert."""
     best = float("inf")

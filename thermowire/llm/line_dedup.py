@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowire.llm.tables import read_table, stored
-from thermowire.llm.text import id_or_last, lower_ascii, strip_white
+from thermowire.llm.text import count_words, id_or_last, lower_ascii, strip_white
 
 #: Shorter lines are never dropped.
 MIN_CHARS = 10
 
+#: Words that a document must have left once it lost lines.
+MIN_WORDS = 50
+
 _LINE_ORDER = ["hash", "check", "doc", "line"]
 
 
@@ -37,14 +40,16 @@ def lost_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ).withColumn("key", strip_white("content")).where(F.length("key") >= min_chars)
     lines = lines.withColumn("key", lower_ascii(F.col("key"))).select(
         F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), "doc", "line", "text_hash")
-    runs = stored(lines.repartitionByRange(*_LINE_ORDER).sortWithinPartitions(*_LINE_ORDER), "line-runs")
-    shared = (
-        runs.groupBy("hash", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .where(F.col("first") < F.col("last")).drop("last")
-    )
+    ordered = lines.repartitionByRange(*_LINE_ORDER).sortWithinPartitions(*_LINE_ORDER)
+    runs = stored(ordered.withColumn("part", F.spark_partition_id()), "line-runs")
+    line = ["hash", "check"]
+    # One row for each line and sorted part: a common line fills many parts, and stays spread over them in the join.
+    parts = stored(runs.groupBy("part", *line).agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "line-parts")
+    shared = parts.groupBy(*line).agg(F.min("first").alias("first"), F.max("last").alias("last")).where(F.col("first") < F.col("last"))
+    holders = parts.select("part", *line).join(shared.select(*line, "first"), line)
     bit = F.expr("shiftleft(1L, line % 64)")
     return (
-        runs.join(shared, ["hash", "check"]).where(F.col("doc") > F.col("first"))
+        runs.join(holders, ["part", *line]).where(F.col("doc") > F.col("first"))
         .groupBy("doc", "text_hash", (F.col("line") / 64).cast("int").alias("block")).agg(F.bit_or(bit).alias("bits"))
         .groupBy("doc", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("lost"))
     )
@@ -84,6 +89,6 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without the lines that earlier documents hold; documents left without a word go."""
+    """``docs`` without the lines that earlier documents hold; a document that is left with too few words goes."""
     out = dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return out.where((F.col("n_dropped") == 0) | (F.length(strip_white("text")) > 0)).select(*docs.columns)
+    return out.where((F.col("n_dropped") == 0) | (count_words(F.col("text")) >= MIN_WORDS)).select(*docs.columns)

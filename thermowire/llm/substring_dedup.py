@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 
 from thermowire.llm import bytehash as B
 from thermowire.llm.tables import read_table, stored
-from thermowire.llm.text import id_or_last, small_enough
+from thermowire.llm.text import small_enough
 
 #: Bytes of a repeat at least.
 LENGTH = 100
 #: Low bits of a sampling key that hold a position, so that the first of equal hashes wins.
-_POSITION_BITS = np.uint64((1 << 28) - 1)
+_POSITION_BITS = np.uint64((1 << 32) - 1)
 
 #: What is known of some windows: nothing; that their anchor has other spans; that they repeat; that each must be compared.
 OPEN, SHARED, REPEATED, COMPARE = range(4)
@@ -43,12 +43,12 @@ _ROWS = "anchor long, span long, doc long, place long"
 
 
 def _pack(start: np.ndarray, n: np.ndarray, state: np.ndarray) -> np.ndarray:
-    """First window, number of windows (64 at most) and state in one long that sorts by the first."""
-    return (start.astype(np.int64) << 8) | ((n.astype(np.int64) - 1) << 2) | state
+    """First window, number of windows (128 at most) and state in one long that sorts by the first."""
+    return (start.astype(np.int64) << 9) | ((n.astype(np.int64) - 1) << 2) | state
 
 
 def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return place >> 8, ((place >> 2) & 63) + 1, place & 3
+    return place >> 9, ((place >> 2) & 127) + 1, place & 3
 
 
 def sample_anchors(texts: B.Texts, length: int) -> tuple[np.ndarray, ...]:
@@ -174,10 +174,28 @@ def _merged(length: int):
     return run
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc`` and ``runs`` of the documents that repeat anything: starts and ends of the repeated bytes, in turn."""
+def number_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``doc``: a number for each different text, in the order of the ids.
+
+    That is the id where it belongs to one text.  Rows without an id, and all
+    but one of the texts that share an id, get numbers behind all ids, drawn
+    from their text.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    repeated = stored(texts.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return texts.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), last))
+    owners = texts.join(small_enough(repeated), "doc_id").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("owner"))
+    owned = F.col("owner").isNull() | (F.col("owner") == F.xxhash64("text"))
+    return texts.join(small_enough(owners), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce(F.when(owned, F.col("doc_id").cast("long")), last).alias("doc"))
+
+
+def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc`` and ``runs`` of those ``texts`` (``doc``, ``text``) that repeat anything: starts and ends of the repeated bytes, in turn."""
     B.ship_to_workers(__name__)
-    texts = docs.select(id_or_last(F.col("doc_id")).alias("doc"), F.col("text").cast("string"))
+    texts = texts.select("doc", "text")
     spans = _sorted_out(texts.mapInArrow(_anchor_rows(length), _ROWS), "spans")
     state = F.col("place") % 4
     compare = stored(
@@ -209,13 +227,14 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     in a string of ``length`` bytes (4 to 128) which also starts earlier: in a document
     with a smaller id, or further ahead in the same one.  It may break inside
     a character.  A null text is empty, and texts shorter than ``length``
-    stay whole.  Repeated rows count as one document, and so do rows without
-    an id, which come last.
+    stay whole.  Repeated rows count as one document.  Different texts never
+    do: rows without an id, or with an id that another text has already,
+    come last, each text for itself.  Ids lie below 2 ** 62.
     """
     if not 4 <= length <= 128:
         raise ValueError("length must lie between 4 and 128 bytes")
-    runs = repeated_runs(docs, length)
-    texts = docs.select("doc_id", F.col("text").cast("string"), id_or_last(F.col("doc_id")).alias("doc"))
+    texts = number_texts(docs)
+    runs = repeated_runs(texts, length)
     id_type = dict(docs.dtypes)["doc_id"]
     return texts.join(small_enough(runs), "doc", "left").mapInArrow(
         _cut, f"doc_id {id_type}, kept binary, n_removed long, n_spans long")

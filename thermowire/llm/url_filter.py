@@ -98,10 +98,11 @@ def _best_bound(scored: DataFrame) -> float:
     yes, no = sum(r["yes"] for r in rows), sum(r["no"] for r in rows)
     if not yes or not no:
         return 0.0
-    best, below_yes, below_no = [], 0, 0
+    best, below_yes, below_no, lowest = [], 0, 0, rows[0]["bin"]
     for row in rows:
-        best.append((below_yes / yes - below_no / no, abs(row["bin"]), row["bin"] / STEPS))
-        below_yes, below_no = below_yes + row["yes"], below_no + row["no"]
+        bound = min(max(0, lowest), row["bin"])  # of all bounds that part these scores alike, the nearest to even chances
+        best.append((below_yes / yes - below_no / no, abs(bound), bound / STEPS))
+        below_yes, below_no, lowest = below_yes + row["yes"], below_no + row["no"], row["bin"] + 1
     return min(best)[2]
 
 
@@ -110,16 +111,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, order
 
     ``verdict`` is ``allow`` or ``block``: that of the longest rule that
     fits, else the models'.  ``score`` is the models' mean log ratio, higher
-    for URLs like accepted ones.  A null url, or one without ``://``, has an
-    empty host and path and is judged as an empty address.  If no URL meets
+    for URLs like accepted ones.  They read the whole URL, with its query and
+    fragment.  A null url, or one without ``://``, has an empty host and path;
+    the models judge what text there is.  If no URL meets
     a rule of either kind, the models tell nothing and the rest is allowed.
     """
     url = F.col("url").cast("string")
-    hosts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    address = lower_ascii(F.coalesce(url, F.lit("")))
+    hosts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address.alias("address"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     urls = stored(hosts.select("*", rule.alias("rule"), verdict.alias("by_rule"), F.monotonically_increasing_id().alias("row")), "urls")
     addresses = urls.select(
-        "row", (F.col("by_rule") == "allow").alias("accepted"), F.concat("host", "path").alias("address"))
+        "row", (F.col("by_rule") == "allow").alias("accepted"), "address")
     held_out = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
     training = _grams(addresses.where(F.col("accepted").isNotNull() & ~held_out).select("accepted", "address"), order)
     grams = _grams(addresses.select("row", "address"), order)
