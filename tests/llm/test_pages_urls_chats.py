@@ -135,6 +135,13 @@ def test_role_repair_is_the_cheapest(spark):
     assert found == {k: cheapest(c, chat.Costs()) for k, c in enumerate(chats)}
 
 
+def test_turns_with_equal_numbers_can_be_put_in_order(spark, tmp_path):
+    rows = [(1, None, "user", "b"), (1, 5, "assistant", "c"), (1, 5, "user", "d"), (1, None, "user", "a")]
+    spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").write.parquet(f"{tmp_path}/conversations.parquet")
+    turns = chat.repaired_turns(spark, str(tmp_path))
+    assert "".join(r["rendered"] for r in turns.orderBy("place").collect()) == "<|user|>\na\nb\n<|assistant|>\nc\n<|user|>\nd\n"
+
+
 def test_a_conversation_over_many_partitions(spark):
     """One long made-up chat whose turns are all by the user: merged or answered, whichever is cheaper."""
     rows = [(None, k, "user", "t") for k in range(5000)]
@@ -167,5 +174,10 @@ def test_toxicity_is_learned_from_labels(spark):
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(100)] + [(3, None)], "doc_id long, toxic int")
     got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()}
     assert {k for k, s in got.items() if s >= 0.5} == set(range(0, 200, 4))
+    shouted = spark.createDataFrame([(1, "grubé tier " * 9), (2, "GRUBÉ TIER " * 9)], "doc_id long, text string")
+    accents = spark.createDataFrame([(k, f"{'égrub' if k % 4 == 0 else 'été'} word{k % 7}") for k in range(100)], "doc_id long, text string")
+    scores = toxicity.score_toxicity(accents.union(shouted.selectExpr("doc_id + 1000", "replace(replace(text, 'g', 'ég'), 'G', 'ÉG')")), labels)
+    loud = {r["doc_id"]: r["score"] for r in scores.where("doc_id > 1000").collect()}
+    assert loud[1001] == loud[1002] > 0.5
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == len(rows)
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0

@@ -191,6 +191,9 @@ def render_turns(repaired: DataFrame) -> DataFrame:
 
 
 def repaired_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every turn of every conversation with its repaired role and its part of the rendered chat."""
+    """Every turn of every conversation with its repaired role and its part of the rendered chat.
+
+    ``place`` puts the turns of a conversation in order, also where their numbers are equal or missing.
+    """
     turns = render_turns(repair_roles(read_table(spark, tables_dir, "conversations")))
-    return turns.select("conv_id", "turn", "role", "new_role", "inserted", "merged", "cost", "rendered")
+    return turns.select("conv_id", "turn", "role", "new_role", "inserted", "merged", "cost", "rendered", F.col("row").alias("place"))

@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = M
     Returns a row for each: ``doc_id, text_hash, size, source_size, target,
     copies, taken``.  Rows without a source form a source of their own, the
     last one.  A null or empty text has no words, and is taken 0 times.  The
-    draw depends on ``seed``, ids and sizes alone, so reruns agree.
+    draw depends on ``seed``, ids and texts alone, so reruns agree.
     """
     rows = stored(docs.select(
         F.col("doc_id"), F.xxhash64("text").alias("text_hash"),
@@ -132,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = M
         "doc_id", "text_hash", "row", "source", "size", "source_size", "target",
         F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("fraction"))
     chosen = round_fractions(wanted.where((F.col("size") > 0) & (F.col("fraction") > 0)).select(
-        "source", "row", F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw"),
+        "source", "row", F.xxhash64(F.lit(seed), "doc_id", "text_hash").alias("draw"),
         F.col("size").cast("double").alias("words"), (F.col("size") * F.col("fraction")).alias("mass")))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + F.coalesce(F.col("extra"), F.lit(0)))
     return wanted.join(chosen.withColumn("extra", F.lit(1)), "row", "left").select(

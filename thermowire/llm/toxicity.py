@@ -28,8 +28,6 @@ SAMPLE = 8_000
 STEM = (3, 8)
 #: A stem must stand in this many toxic texts, with at least this log odds ratio.
 LEAST_TEXTS, LEAST_WEIGHT = 4, 2.5
-#: Stems in the lexicon at most, the heaviest first.
-LEXICON = 20_000
 
 #: Word lists in English, German, French and Spanish.
 THREATS = "kill murder stab hurt punish töte umbringen tuer tuerai matar mataré"
@@ -146,16 +144,16 @@ def clause_figures(texts: B.Texts, lexicon: Lexicon, grammar: Transducer) -> np.
 
 
 def learn_stems(labelled: DataFrame) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, with their log odds ratios, from ``text`` and ``toxic``."""
+    """Word beginnings that mark toxic texts, with their log odds ratios, from ``text`` (in lower case) and ``toxic``."""
     lengths = F.sequence(F.lit(STEM[0]), F.lit(STEM[1]))
-    words = labelled.select("row", "toxic", F.explode(F.array_distinct(split_words(folded(F.col("text"))))).alias("word"))
+    words = labelled.select("row", "toxic", F.explode(F.array_distinct(split_words(F.col("text")))).alias("word"))
     stems = words.select("row", "toxic", F.explode(F.transform(lengths, lambda n: F.left("word", n))).alias("stem")).distinct()
     totals = labelled.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).first()
     bad, good = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     found = stems.where(F.length("stem") >= STEM[0]).groupBy("stem").agg(bad.alias("bad"), good.alias("good")).where(F.col("bad") >= LEAST_TEXTS)
     weight = F.log((F.col("bad") + 0.5) / (totals["bad"] + 1.0)) - F.log((F.col("good") + 0.5) / (totals["good"] + 1.0))
-    heavy = found.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "stem").limit(LEXICON)
-    return {r["stem"]: r["weight"] for r in heavy.collect()}
+    heavy = found.select("stem", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
+    return {r["stem"]: r["weight"] for r in heavy.collect()}  # no more than the labelled sample holds
 
 
 def fit_weights(figures: np.ndarray, toxic: np.ndarray, strength: float = 1.0) -> np.ndarray:
@@ -197,7 +195,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     B.ship_to_workers(__name__)
     labels = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     drawn = stored(labels.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample), "label-sample")
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", folded(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
     labelled = stored(texts.join(small_enough(drawn), "doc_id").withColumn("row", F.monotonically_increasing_id()), "labelled-texts")
     labelled = labelled.repartition("row")
     stems = learn_stems(labelled) or {"\n": 0.0}
