@@ -192,6 +192,19 @@ def test_boilerplate_depletes_documents_but_copies_do_not(spark):
     assert kept == {i: (i != 90,) for i, _ in rows}
 
 
+def test_boilerplate_lines_are_removed_and_what_is_left_must_suffice(spark):
+    """Some pages hold 60 words, of which 16 are a template's: too few are left."""
+    own = [" ".join(f"w{k}x{j}" for j in range(44 if k < 5 else 70)) for k in range(50)]
+    line = "One line of eight words on each page"
+    rows = [(k, f"{line.upper()}\n\n{own[k]}\n  {line} \n", "h", "clash") for k in range(50)] + [(90, None, None, "x"), (91, "\n", "h", "x")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string, cut string")
+    judged = quality.judge_quality(docs)
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(5, 50))
+    left = quality.remove_boilerplate(docs, judged)
+    assert left.count() == len(rows) + 1
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {k: f"\n{own[k]}\n" for k in range(50)} | {90: None, 91: "\n"}
+
+
 def test_pages_that_are_mostly_template_are_depleted_but_near_copies_are_not(spark):
     template = "\n".join(" ".join(f"t{k}x{j}" for j in range(20)) for k in range(10))
     article = [" ".join(f"a{k}x{j}" for j in range(20)) for k in range(10)]

@@ -163,7 +163,16 @@ def test_grammar_notes_negation_report_and_target():
     assert notes(t.INSULT) == 0
     assert notes(t.NEGATION, t.PLAIN, t.INSULT) == t.NEGATED
     assert notes(t.NEGATION, t.PLAIN, t.PLAIN, t.PLAIN, t.INSULT) == 0
-    assert notes(t.REPORT, t.TARGET, t.NEGATION, t.THREAT) == t.NEGATED | t.REPORTED | t.AIMED
+    assert notes(t.REPORT, t.TARGET, t.NEGATION, t.HARM) == t.NEGATED | t.REPORTED | t.AIMED
+
+
+@pytest.mark.parametrize("text, threats", [
+    ("I will hurt you", 1), ("they said: hurt yourself", 1), ("ich werde dich umbringen", 1), ("kill the process", 0), ("you kill. You", 0),
+    ("I will go home and then kill time", 0), ("kill, you", 0), ("going to kill and will stab", 2)])
+def test_threats_take_several_words(text, threats):
+    (made,) = toxicity.B.texts_of(toxicity.pa.array([text]))  # made-up threats
+    total, of_threats, *_ = toxicity.clause_figures(made, toxicity.Lexicon({"\n": 0.0}), toxicity.clause_grammar())[0]
+    assert total == of_threats == pytest.approx(math.log1p(threats * toxicity.LEAST_WEIGHT))
 
 
 def test_toxicity_is_learned_from_labels(spark):

@@ -1,8 +1,8 @@
 """Quality rules: figures of each text, and how often its lines recur across the documents of a host.
 
 A line is hashed by its words, regardless of case and spacing.  Per host, a
-line that stands in too many different documents is boilerplate and counts
-as removed; a document that consists mostly of such lines is depleted.
+line that stands in too many different documents is boilerplate and is
+removed; a document that holds too few words without such lines is depleted.
 
 Copies of one document share all their lines, yet those are no boilerplate.
 So next to its documents, each frequent line counts the *families* it stands
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +130,29 @@ def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*_OWN, *_COUNTS, "lines"])
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without the lines whose hashes ``cut`` lists."""
+    for batch in batches:
+        texts, cuts = batch.column("text"), batch.column("cut")
+        if cuts.null_count < len(batch):
+            at = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False))
+            left = [_without(text, cut) for text, cut in zip(texts.take(pa.array(at)).to_pylist(), cuts.take(pa.array(at)).to_pylist())]
+            texts = pc.replace_with_mask(texts, cuts.is_valid(), pa.array(left, texts.type))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _OWN), texts], [*_OWN, "text"])
+
+
+def _without(text: str, cut: list[int]) -> str:
+    """``text`` without the lines whose hashes are in ``cut``; the others stay as they are."""
+    (whole,) = B.texts_of(pa.array([text]))
+    starts, ends, _ = whole.spans(B.NOT_WHITE)
+    words = B.PrefixHash(B.PrefixHash.of_bytes(B.LOWER[whole.data]).of(starts, ends))
+    breaks = np.flatnonzero(whole.data == 10)
+    line_of = np.searchsorted(breaks, starts)
+    first, last = (np.searchsorted(line_of, np.arange(len(breaks) + 1), side=side) for side in ("left", "right"))
+    gone = (last > first) & np.isin(words.of(first, last).view(np.int64), cut)
+    return "\n".join(line for line, drop in zip(text.split("\n"), gone) if not drop)
+
+
 def _host(column: str) -> Column:
     """Name of a document's host; those without one share a name of their own."""
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
@@ -153,10 +177,10 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
 
     Returns a row for each row of ``docs``: ``doc_id, host, text_hash,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    n_boilerplate_words, kept``.  A null or empty text has no words and fails; rows without a host
+    n_boilerplate_words, boilerplate, kept``; ``boilerplate`` lists the hashes of the lines to
+    remove, which :func:`remove_boilerplate` takes, and is null where there are none.  A null or empty text has no words and fails; rows without a host
     form a host of their own; repeated rows are judged alike.  A document is
-    depleted if boilerplate lines hold more than half of its words and leave
-    fewer than ``min_words``.
+    depleted if fewer than ``min_words`` are left without boilerplate lines.
     """
     B.ship_to_workers(__name__)
     named = docs.select(
@@ -179,18 +203,41 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = MIN_WO
         .where(F.col("families") >= FAMILY_SHARE * F.col("documents"))
         .select("host", "key")
     )
-    removed = holders.join(boilerplate, ["host", "key"]).groupBy("row").agg(F.sum("words").alias("removed"))
+    removed = holders.join(boilerplate, ["host", "key"]).groupBy("row").agg(
+        F.sum("words").alias("removed"), F.collect_list("key").alias("boilerplate"))
     gone = F.coalesce(F.col("removed"), F.lit(0))
-    left = F.col("n_words") - gone
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return stats.drop("lines").join(removed, "row", "left").select(
-        *_OWN, *_COUNTS, failed.alias("base_failed"), gone.alias("n_boilerplate_words"),
-        (~failed & ~((gone > left) & (left < min_words))).alias("kept"))
+        *_OWN, *_COUNTS, failed.alias("base_failed"), gone.alias("n_boilerplate_words"), "boilerplate",
+        (~failed & (F.col("n_words") - gone >= min_words)).alias("kept"))
+
+
+def remove_boilerplate(docs: DataFrame, judged: DataFrame, host: str = "source") -> DataFrame:
+    """The texts of ``docs`` without the boilerplate lines that :func:`judge_quality` found in them.
+
+    Returns ``doc_id, host, text_hash, text`` for each row; ``text_hash`` is that of
+    the text as it was, as in ``judged``.  Other lines stay as they are, also
+    empty ones.  Texts without boilerplate are unchanged, null included.
+    """
+    B.ship_to_workers(__name__)
+    cuts = judged.where("boilerplate is not null").select(
+        id_or_last(F.col("doc_id")).alias("id"), "host", "text_hash", F.col("boilerplate").alias("cut")).dropDuplicates(["id", "host", "text_hash"])
+    texts = docs.select(
+        F.col("doc_id").cast("long"), _host(host).alias("host"), F.xxhash64("text").alias("text_hash"),
+        F.col("text").cast("string"), id_or_last(F.col("doc_id")).alias("id"))
+    return texts.join(small_enough(cuts), ["id", "host", "text_hash"], "left").select(*_OWN, "text", "cut").mapInArrow(
+        _cut, "doc_id long, host string, text_hash long, text string")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Figures and verdict for every document of the corpus."""
-    return judge_quality(read_table(spark, tables_dir, "documents")).drop("host", "text_hash")
+    """Figures and verdict for every document of the corpus, and a digest of its text without boilerplate lines."""
+    docs = read_table(spark, tables_dir, "documents")
+    judged = stored(judge_quality(docs), "judged")
+    digests = remove_boilerplate(docs, judged).select(
+        id_or_last(F.col("doc_id")).alias("id"), "host", "text_hash", F.sha2(F.coalesce("text", F.lit("")), 256).alias("left_sha256"))
+    digests = digests.groupBy("id", "host", "text_hash").agg(F.first("left_sha256").alias("left_sha256"))  # repeated rows are alike
+    return judged.withColumn("id", id_or_last(F.col("doc_id"))).join(digests, ["id", "host", "text_hash"]).drop(
+        "id", "host", "text_hash", "boilerplate")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 A lexicon transducer reads words and marks insults, whose stems and weights
-are learned from labelled texts, as well as threats, targets, negations and
-verbs of reported speech.  Three small transducers are composed with it:
-each notes for the insults and threats of a clause whether they are negated,
-reported, or aimed at someone.  A text's score is a logistic function of the
-weights of its matched clauses by these notes.
+are learned from labelled texts, as well as verbs of violence, words of
+intent, targets, negations and verbs of reported speech.  Four small
+transducers are composed.  Three note what is negated, reported, or aimed at
+someone.  The last finds threats, which take several words: intent and
+violence ("will ... hurt"), or violence and its target ("hurt you").  A verb of
+violence alone is none.  A text's score is a logistic function of the weights
+of its matched clauses by these notes.
 """
 
 from __future__ import annotations
@@ -30,15 +32,17 @@ STEM = (3, 8)
 LEAST_TEXTS, LEAST_WEIGHT = 4, 2.5
 
 #: Word lists in English, German, French and Spanish.
-THREATS = "kill murder stab hurt punish töte umbringen tuer tuerai matar mataré"
+VIOLENCE = "kill murder stab hurt punish töte umbringen tuer tuerai matar mataré"
+INTENTS = "will going gonna shall i'll we'll werde werden wird vais va allons voy vamos"
 TARGETS = "you your yourself they them du dich dein ihr euch tu toi vous ton tú usted ustedes"
 NEGATIONS = "not never isn't don't nicht kein keine niemals jamais aucun nunca tampoco"
 REPORTS = "said says wrote quoted claimed sagte schrieb behauptete dit écrit déclaré dijo escribió afirmó"
 
-PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-#: Notes on a match, added to its symbol.
+#: Kinds of symbols.  The grammar writes THREAT where the words of a threat are complete; no word is one by itself.
+PLAIN, INSULT, HARM, TARGET, NEGATION, REPORT, INTENT, THREAT = range(8)
+#: Notes on a symbol, added to its kind.
 NEGATED, REPORTED, AIMED = 8, 16, 32
-_WORDS = {THREAT: THREATS, TARGET: TARGETS, NEGATION: NEGATIONS, REPORT: REPORTS}
+_WORDS = {HARM: VIOLENCE, INTENT: INTENTS, TARGET: TARGETS, NEGATION: NEGATIONS, REPORT: REPORTS}
 #: What the score adds for each figure of a text where labels do not tell otherwise.
 PRIOR = np.array([1.0, 0.3, 0.3, -0.5, -0.5])
 
@@ -48,13 +52,14 @@ _CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 @dataclass(frozen=True)
 class Transducer:
-    """``rules[state][symbol]`` is the next state and what is written; kinds of symbols without a rule are copied."""
+    """``rules[state][kind]`` is the next state and the symbol written; kinds without a rule are copied, and notes stay."""
 
-    rules: tuple[dict[int, tuple[int, int | None]], ...]
+    rules: tuple[dict[int, tuple[int, int]], ...]
 
     def step(self, state: int, symbol: int) -> tuple[int, int]:
-        after, notes = self.rules[state].get(symbol & 7, (state, None))
-        return after, symbol | (notes or 0)
+        kind = symbol & 7
+        after, written = self.rules[state].get(kind, (state, kind))
+        return after, written | (symbol & ~7)
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -64,25 +69,36 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     for a in range(len(first.rules)):
         for b in range(width):
             row = {}
-            for symbol in range(6):
-                next_a, written = first.step(a, symbol)
+            for kind in range(8):
+                next_a, written = first.step(a, kind)
                 next_b, written = second.step(b, written)
-                row[symbol] = (next_a * width + next_b, written & ~7)
+                row[kind] = (next_a * width + next_b, written)
             rules.append(row)
     return Transducer(tuple(rules))
 
 
+def _threats() -> Transducer:
+    """Threats: violence up to four words after an intent, or a target up to two words after violence."""
+    def onward(state: int) -> dict[int, tuple[int, int]]:
+        return {kind: (state, kind) for kind in range(8)}
+
+    harm, intent = {HARM: (2, PLAIN)}, {INTENT: (6, INTENT)}
+    awaiting_target = [onward(k - 1) | {TARGET: (0, THREAT)} | harm | intent for k in (1, 2)]
+    awaiting_harm = [onward(k - 1 if k > 3 else 0) | {HARM: (0, THREAT)} | intent for k in (3, 4, 5, 6)]
+    return Transducer((harm | intent, *awaiting_target, *awaiting_harm))
+
+
 def clause_grammar() -> Transducer:
     """Negation reaches three words on; reported speech and a target hold to the end of the clause."""
-    def match(state: int, note: int) -> dict[int, tuple[int, int | None]]:
-        return {INSULT: (state, note), THREAT: (state, note)}
+    def noted(state: int, note: int) -> dict[int, tuple[int, int]]:
+        return {kind: (state, kind | note) for kind in (INSULT, HARM, TARGET)}
 
+    negation = {NEGATION: (3, NEGATION)}
     negated = Transducer((
-        {NEGATION: (3, None)},
-        *({PLAIN: (k - 1, None), TARGET: (k - 1, None), REPORT: (k - 1, None), NEGATION: (3, None)} | match(k - 1, NEGATED) for k in (1, 2, 3))))
-    reported = Transducer(({REPORT: (1, None)}, match(1, REPORTED)))
-    aimed = Transducer(({TARGET: (1, None)}, match(1, AIMED)))
-    return compose(compose(negated, reported), aimed)
+        negation, *({kind: (k - 1, kind) for kind in (PLAIN, REPORT, INTENT)} | noted(k - 1, NEGATED) | negation for k in (1, 2, 3))))
+    reported = Transducer(({REPORT: (1, REPORT)}, noted(1, REPORTED)))
+    aimed = Transducer(({TARGET: (1, TARGET | AIMED)}, noted(1, AIMED)))
+    return compose(compose(compose(negated, reported), aimed), _threats())
 
 
 class Lexicon:
@@ -114,7 +130,7 @@ class Lexicon:
         return np.where(keys[at] == hashes, values[at], 0.0)
 
     def read(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and weight of each word; the heaviest stem counts."""
+        """Symbol of each word, and the weight of insults; the heaviest stem counts."""
         prefix = B.PrefixHash.of_bytes(B.LOWER[data])
         weights = np.zeros(len(starts))
         for length, table in self.stems.items():
@@ -122,7 +138,7 @@ class Lexicon:
             weights[long] = np.maximum(weights[long], self._look_up(table, prefix.of(starts[long], starts[long] + length)))
         symbols = self._look_up(self.words, prefix.of(starts, ends)).astype(np.int64)
         symbols[(symbols == PLAIN) & (weights > 0)] = INSULT
-        return symbols, np.where(symbols == INSULT, weights, np.where(symbols == THREAT, LEAST_WEIGHT, 0.0))
+        return symbols, np.where(symbols == INSULT, weights, 0.0)
 
 
 def clause_figures(texts: B.Texts, lexicon: Lexicon, grammar: Transducer) -> np.ndarray:
@@ -132,14 +148,15 @@ def clause_figures(texts: B.Texts, lexicon: Lexicon, grammar: Transducer) -> np.
     sums = np.zeros((len(texts), 5))
     breaks = np.flatnonzero(_CLAUSE_ENDS[texts.data])
     clauses = np.searchsorted(breaks, starts) + rows
-    hits = np.flatnonzero(weights > 0)
+    hits = np.flatnonzero((symbols == INSULT) | (symbols == HARM))
     for clause in np.unique(clauses[hits]):
         state = 0
         for k in range(*np.searchsorted(clauses, [clause, clause + 1])):
             state, written = grammar.step(state, int(symbols[k]))
-            if weights[k]:
-                notes = (True, symbols[k] == THREAT, written & AIMED, written & NEGATED, written & REPORTED)
-                sums[rows[k]] += weights[k] * np.array([bool(n) for n in notes])
+            threat = written & 7 == THREAT
+            if threat or weights[k]:
+                notes = (True, threat, written & AIMED, written & NEGATED, written & REPORTED)
+                sums[rows[k]] += (LEAST_WEIGHT if threat else weights[k]) * np.array([bool(n) for n in notes])
     return np.log1p(sums)
 
 
