@@ -53,6 +53,10 @@ CASES = {
     "store_record_stream": (T.store_record_stream, S.EXPORT_TABLE_TO_CELLS_SQL),
     "ingest_backfill_stream": (T.ingest_backfill_stream, B.UPSERT_BACKFILL_INTO_TABLE_SQL),
     "reading_changes_since": (I.reading_changes_since, I.READING_CHANGES_SINCE_SQL),
+    "trace_topic_records": (I.trace_topic_records, I.TRACE_TOPIC_RECORDS_SQL),
+    "daily_figures_to_reissue": (R.daily_figures_to_reissue, R.DAILY_FIGURES_TO_REISSUE_SQL),
+    "temperature_excursions": (R.temperature_excursions, R.TEMPERATURE_EXCURSIONS_SQL),
+    "regular_hourly_series": (R.regular_hourly_series, R.REGULAR_HOURLY_SERIES_SQL),
     "migrate_store_into_table": (S.migrate_store_into_table, S.MIGRATE_STORE_INTO_TABLE_SQL),
     "backfill_device_aliases": (B.backfill_device_aliases, B.BACKFILL_DEVICE_ALIASES_SQL),
     "look_up_readings": (R.look_up_readings, R.LOOK_UP_READINGS_SQL),

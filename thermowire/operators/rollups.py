@@ -233,3 +233,73 @@ def off_globe_locations(readings: DataFrame) -> DataFrame:
         .groupBy("deviceId", "latitude", "longitude")
         .agg(F.count(F.lit(1)).alias("n_readings"))
     )
+
+
+def excursions_above(readings: DataFrame, limit: int, zone: str = "UTC") -> DataFrame:
+    """Episodes in which a device stayed above ``limit``: one row per longest run of readings above it.
+
+    Returns ``deviceId, start_time, end_time, n_readings, peak_temperature,
+    peak_time``; ``peak_time`` is that of the earliest reading at the peak.  A
+    stretch without readings does not end an episode.  Runs are found per
+    (device, day), so no task sorts a whole busy device.  Only the first and
+    last run of each day are then joined across midnight.
+    """
+    within = Window.partitionBy("deviceId", "day")
+    above = F.col("temperature") > limit
+    ends = F.when(above, 0).otherwise(1)
+    placed = readings.select(
+        "deviceId", "day", "epoch_seconds", "temperature",
+        F.sum(ends).over(within.orderBy("epoch_seconds")).alias("run"), F.sum(ends).over(within).alias("last_run"))
+    runs = placed.groupBy("deviceId", "day", "run", "last_run").agg(
+        F.min(F.when(above, F.col("epoch_seconds"))).alias("start_s"),
+        F.max(F.when(above, F.col("epoch_seconds"))).alias("end_s"),
+        F.count_if(above).alias("n"),
+        F.max(F.when(above, F.struct("temperature", (-F.col("epoch_seconds")).alias("before")))).alias("peak"),
+    )
+    at_edge = (F.col("run") == 0) | (F.col("run") == F.col("last_run"))
+    # Days with a reading at or below the limit part the episodes on either side; the last run of a day comes after its parting.
+    parts = F.when((F.col("run") > 0) & (F.col("run") == F.col("last_run")), 1).otherwise(0)
+    across = Window.partitionBy("deviceId").orderBy("day", "run")
+    figures = ["deviceId", "start_s", "end_s", "n", "peak"]
+    edges = runs.where(at_edge).withColumn("episode", F.sum(parts).over(across)).where("n > 0").groupBy("deviceId", "episode").agg(
+        F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("n").alias("n"), F.max("peak").alias("peak"))
+    episodes = runs.where(~at_edge & (F.col("n") > 0)).select(*figures).unionByName(edges.select(*figures))
+    return episodes.select(
+        "deviceId",
+        time_text(F.col("start_s"), zone).alias("start_time"),
+        time_text(F.col("end_s"), zone).alias("end_time"),
+        F.col("n").cast("long").alias("n_readings"),
+        F.col("peak.temperature").alias("peak_temperature"),
+        time_text(-F.col("peak.before"), zone).alias("peak_time"),
+    )
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """Every device's temperature at each full UTC hour from its first to its last reading, by linear interpolation.
+
+    Returns ``deviceId, hour, temperature, gap_seconds``; ``gap_seconds`` is the
+    time between the two readings around the hour, 0 where one stands exactly
+    there.  First, each (device, hour) is reduced to its first and last
+    reading; only these small summaries are put in order per device.
+    """
+    hour = F.floor(F.col("epoch_seconds") / 3600)
+    point = F.struct(F.col("epoch_seconds").alias("s"), F.col("temperature").alias("t"))
+    per_hour = readings.groupBy("deviceId", hour.alias("h")).agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    ordered = Window.partitionBy("deviceId").orderBy("h")
+    steps = per_hour.select("deviceId", "h", F.col("first").alias("b"), F.lag("last").over(ordered).alias("a"), F.lag("h").over(ordered).alias("h_before"))
+    exact = F.col("b.s") == F.col("h") * 3600
+    # The hours after the reading before, up to this one; a first reading counts only if it stands on the hour.
+    # They are made in pieces of a thousand, since a gap may last for centuries.
+    after = F.when(F.col("a").isNotNull(), F.col("h_before") + 1).when(exact, F.col("h"))
+    pieces = steps.where(after.isNotNull()).select("*", F.explode(F.sequence(after, F.col("h"), F.lit(1000).cast("long"))).alias("from"))
+    hours = F.sequence("from", F.least(F.col("from") + 999, F.col("h")))
+    grid = pieces.select("deviceId", "a", "b", F.explode(hours).alias("h")).withColumn("s", F.col("h") * 3600)
+    share = (F.col("s") - F.col("a.s")) / (F.col("b.s") - F.col("a.s"))
+    on_hour = F.col("s") == F.col("b.s")
+    return grid.select(
+        "deviceId",
+        F.timestamp_seconds("s").alias("hour"),
+        F.when(on_hour, F.col("b.t").cast("double")).otherwise(
+            F.col("a.t") + share * (F.col("b.t").cast("double") - F.col("a.t"))).alias("temperature"),
+        F.when(on_hour, F.lit(0)).otherwise(F.col("b.s") - F.col("a.s")).cast("long").alias("gap_seconds"),
+    )

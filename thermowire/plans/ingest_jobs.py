@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermowire.operators.audit import partition_offset_summary as offset_summary
+from thermowire.operators.audit import trace_records
 from thermowire.operators.decode import parse_messages
 from thermowire.operators.ingest import accepted_readings, changes_since, ingest_messages, rejected_messages
 from thermowire.operators.message_json import schema_drift
@@ -121,6 +122,11 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offset_summary(inputs.messages(spark, tables_dir))
 
 
+def trace_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every topic record: stored, repeated, replaced and by which record, or rejected."""
+    return trace_records(inputs.messages(spark, tables_dir)).drop("topic")
+
+
 def reading_changes_since(spark: SparkSession, tables_dir: str, since: str = "2025-06-21T00:00:00Z") -> DataFrame:
     """Rows that a copy of the reading table, last synced at ``since``, must insert or update."""
     return changes_since(accepted_readings(inputs.messages(spark, tables_dir)), since)
@@ -272,6 +278,17 @@ FROM readings r LEFT JOIN synced s ON r.id = s.id
 WHERE s.id IS NULL OR (r.deviceId, r.temperature, r.longitude, r.latitude, r.time, r.json, r.day)
       IS DISTINCT FROM (s.deviceId, s.temperature, s.longitude, s.latitude, s.time, s.json, s.day)
 """
+TRACE_TOPIC_RECORDS_SQL = READINGS_SQL + """
+SELECT m."partition", m."offset",
+       CASE WHEN a.id IS NULL THEN 'rejected'
+            WHEN (r."partition", r."offset") = (m."partition", m."offset") THEN 'stored'
+            WHEN m.value = w.value THEN 'repeated' ELSE 'replaced' END AS fate,
+       a.id, r."partition" AS stored_partition, r."offset" AS stored_offset
+FROM messages m
+LEFT JOIN accepted_keyed a ON (a."partition", a."offset") = (m."partition", m."offset")
+LEFT JOIN readings r ON r.id = a.id
+LEFT JOIN messages w ON (w."partition", w."offset") = (r."partition", r."offset")
+"""
 REJECTION_COUNTS_PER_REASON_SQL = (
     f"WITH {_checked_messages_sql()}\n"
     "SELECT reason, count(*) AS n_messages FROM checked WHERE reason IS NOT NULL GROUP BY reason"

@@ -172,6 +172,21 @@ def off_globe_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.off_globe_locations(readings(spark, tables_dir))
 
 
+def daily_figures_to_reissue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures that late or replacing messages changed after the day's report was made."""
+    return audit.figures_to_reissue(accepted_readings(inputs.messages(spark, tables_dir)))
+
+
+def temperature_excursions(spark: SparkSession, tables_dir: str, limit: int = 30) -> DataFrame:
+    """The episodes in which a device stayed above ``limit`` degrees."""
+    return rollups.excursions_above(readings(spark, tables_dir), limit)
+
+
+def regular_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's temperature on one common hourly grid."""
+    return rollups.hourly_series(readings(spark, tables_dir))
+
+
 # DuckDB statements of what the jobs above return (see ``ingest_jobs.readings_sql``).
 _R = ingest_jobs.READINGS_SQL
 MAX_TEMPERATURE_PER_DEVICE_SQL = _R + "SELECT deviceId, max(temperature) AS max_temperature FROM readings GROUP BY deviceId"
@@ -259,3 +274,36 @@ LOOK_UP_READINGS_SQL = _R + """
 SELECT DISTINCT r.id, r.deviceId, r.temperature, r.longitude, r.latitude, r.time, r.json, r.day
 FROM readings r JOIN (SELECT arg_max(id, "offset") AS id FROM accepted_keyed GROUP BY "partition") k ON r.id = k.id
 """
+DAILY_FIGURES_TO_REISSUE_SQL = _R + """,
+in_time AS (
+  SELECT * FROM accepted_keyed WHERE epoch_us("timestamp") < (date_diff('day', DATE '1970-01-01', day) + 1) * 86400000000
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT r.deviceId, r.day, max(i.temperature) AS reported_max, max(r.temperature) AS final_max,
+       count(i.id) AS reported_readings, count(*) AS final_readings
+FROM readings r LEFT JOIN in_time i ON i.id = r.id
+GROUP BY r.deviceId, r.day
+HAVING reported_max IS DISTINCT FROM final_max OR reported_readings != final_readings
+"""
+TEMPERATURE_EXCURSIONS_SQL = _R + """
+SELECT deviceId, min(time) AS start_time, max(time) AS end_time, count(*) AS n_readings,
+       max(temperature) AS peak_temperature, first(time ORDER BY temperature DESC, seconds) AS peak_time
+FROM (SELECT *, count(*) FILTER (WHERE temperature <= 30) OVER (PARTITION BY deviceId ORDER BY seconds) AS run FROM readings)
+WHERE temperature > 30
+GROUP BY deviceId, run
+"""
+REGULAR_HOURLY_SERIES_SQL = _R + """,
+hours AS (
+  SELECT deviceId, unnest(range(CAST(ceil(min(seconds) / 3600) AS BIGINT), CAST(floor(max(seconds) / 3600) AS BIGINT) + 1)) * 3600 AS s
+  FROM readings GROUP BY deviceId
+),
+around AS (
+  SELECT h.deviceId, h.s, b.seconds AS s0, b.temperature AS t0, a.seconds AS s1, a.temperature AS t1
+  FROM hours h
+  ASOF JOIN readings b ON h.deviceId = b.deviceId AND h.s >= b.seconds
+  ASOF JOIN readings a ON h.deviceId = a.deviceId AND h.s <= a.seconds
+)
+SELECT deviceId, to_timestamp(s) AS hour,
+       CASE WHEN s0 = s1 THEN t0 ELSE t0 + (t1 - t0) * ((s - s0) / (s1 - s0)) END::DOUBLE AS temperature, s1 - s0 AS gap_seconds
+FROM around
+"""
