@@ -57,6 +57,7 @@ CASES = {
     "daily_figures_to_reissue": (R.daily_figures_to_reissue, R.DAILY_FIGURES_TO_REISSUE_SQL),
     "temperature_excursions": (R.temperature_excursions, R.TEMPERATURE_EXCURSIONS_SQL),
     "regular_hourly_series": (R.regular_hourly_series, R.REGULAR_HOURLY_SERIES_SQL),
+    "nearest_devices": (R.nearest_devices, R.NEAREST_DEVICES_SQL),
     "migrate_store_into_table": (S.migrate_store_into_table, S.MIGRATE_STORE_INTO_TABLE_SQL),
     "backfill_device_aliases": (B.backfill_device_aliases, B.BACKFILL_DEVICE_ALIASES_SQL),
     "look_up_readings": (R.look_up_readings, R.LOOK_UP_READINGS_SQL),

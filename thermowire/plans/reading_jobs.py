@@ -9,6 +9,7 @@ from thermowire.operators import audit, rollups, sketches
 from thermowire.operators.anomaly import anomaly_scores
 from thermowire.operators.clustering import location_clusters
 from thermowire.operators.ingest import accepted_readings
+from thermowire.operators.neighbours import nearest_devices as nearest
 from thermowire.plans import ingest_jobs, inputs
 from thermowire.plans.ingest_jobs import readings
 from thermowire.schema import TABLE_COLUMNS
@@ -187,6 +188,11 @@ def regular_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.hourly_series(readings(spark, tables_dir))
 
 
+def nearest_devices(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest neighbours of every device."""
+    return nearest(readings(spark, tables_dir), k)
+
+
 # DuckDB statements of what the jobs above return (see ``ingest_jobs.readings_sql``).
 _R = ingest_jobs.READINGS_SQL
 MAX_TEMPERATURE_PER_DEVICE_SQL = _R + "SELECT deviceId, max(temperature) AS max_temperature FROM readings GROUP BY deviceId"
@@ -307,3 +313,17 @@ SELECT deviceId, to_timestamp(s) AS hour,
        CASE WHEN s0 = s1 THEN t0 ELSE t0 + (t1 - t0) * ((s - s0) / (s1 - s0)) END::DOUBLE AS temperature, s1 - s0 AS gap_seconds
 FROM around
 """
+NEAREST_DEVICES_SQL = _R + """,
+located AS (
+  SELECT deviceId, radians(TRY_CAST(latitude AS DOUBLE)) AS lat, radians(TRY_CAST(longitude AS DOUBLE)) AS lon
+  FROM (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY deviceId ORDER BY seconds DESC) = 1)
+  WHERE abs(TRY_CAST(latitude AS DOUBLE)) <= 90 AND abs(TRY_CAST(longitude AS DOUBLE)) <= 180
+),
+pairs AS (
+  SELECT a.deviceId, b.deviceId AS neighbour,
+         2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) AS distance_km
+  FROM located a JOIN located b ON a.deviceId != b.deviceId
+)
+SELECT deviceId, CAST(row_number() OVER (PARTITION BY deviceId ORDER BY distance_km, neighbour) AS INTEGER) AS rank, neighbour, distance_km
+FROM pairs QUALIFY rank <= 5
+"""
