@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import T0, envelope, messages_df, rows
 from thermowire.operators import sketches
+from thermowire.operators.cells import to_cells
 from thermowire.operators.ingest import accepted_readings
 from thermowire.plans import reading_jobs, store_jobs
 from thermowire.schema import TOPIC_SCHEMA
+from thermowire.sources.sinks import write_sorted_ranges
 from thermowire.sources.table import append_readings, compact_table, look_up, read_mapped_table
 from thermowire.streaming.ingest import run_to_end
 from thermowire.streaming.silence import silence_stream
@@ -65,6 +68,17 @@ def test_bulk_load_files_are_one_sorted_run(spark, sf001):
     assert sorted(every) == sorted((*r[:3], bytes(r[3])) for r in store_jobs.export_table_to_cells(spark, sf001).collect())
 
 
+def test_every_range_is_written_by_a_task_of_its_own(spark, scratch):
+    rows_of_ids = spark.range(400).select(F.upper(F.md5(F.col("id").cast("string"))).alias("id"), F.lit("5").alias("temperature"))
+    write_sorted_ranges(rows_of_ids, f"{scratch}/rows", 16, to_cells)
+    write_sorted_ranges(to_cells(rows_of_ids), f"{scratch}/cells", 16)
+    for place in ("rows", "cells"):
+        written = spark.read.parquet(f"{scratch}/{place}")
+        tasks = {name.partition("range_no=")[2].split("/part-")[0]: name.partition("/part-")[2][:5] for name in written.inputFiles()}
+        assert len(tasks) == len(set(tasks.values())) == 16
+        assert rows(written.select("id", "family", "qualifier", "value")) == rows(to_cells(rows_of_ids))
+
+
 def test_devices_over_spans_of_days(spark, sf001):
     got = {r["day"]: (r["devices_7_days"], r["devices_28_days"]) for r in reading_jobs.approx_active_devices_over_days(spark, sf001).collect()}
     seen = [(r[0], r[1]) for r in reading_jobs.readings(spark, sf001).select("day", "deviceId").distinct().collect()]

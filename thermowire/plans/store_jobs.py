@@ -27,7 +27,7 @@ def export_table_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_load_store_files(spark: SparkSession, tables_dir: str, ranges: int = 16) -> DataFrame:
     """The cells of the reading table in sorted files, one for each range of row keys, for the store to take over whole."""
     path = run_dir(spark, "bulk_load_store_files")
-    write_sorted_ranges(export_table_to_cells(spark, tables_dir), path, ranges)
+    write_sorted_ranges(readings(spark, tables_dir).select(*_STORE_COLUMNS), path, ranges, cell_ops.to_cells)
     return spark.read.parquet(path).select("range_no", "id", "family", "qualifier", "value")
 
 

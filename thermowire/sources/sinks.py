@@ -110,16 +110,19 @@ def publish_messages(messages: DataFrame, path_or_servers: str, format: str = "p
     as_topic_records(messages, first).write.mode("append").format(format).options(**opts).save(path_or_servers)
 
 
-def write_sorted_ranges(cells: DataFrame, path: str, ranges: int) -> None:
+def write_sorted_ranges(rows: DataFrame, path: str, ranges: int, as_cells: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write cells (``id, family, qualifier, value``) for a bulk load: one file for each range of ids, sorted as the store keeps them.
 
-    Each range goes to one task, which writes its folder ``range_no=<n>``;
-    the files in order of ``range_no`` hold all cells in ascending order.
-    More ranges make smaller files.
+    Each range goes to a task of its own, which writes the folder
+    ``range_no=<n>``; the files in order of ``range_no`` hold all cells in
+    ascending order.  More ranges make smaller files and tasks.  ``rows`` are
+    cells, or rows with an ``id`` that ``as_cells`` turns into cells once they
+    are in their range, so that an id is sent there once and not with each cell.
     """
-    order = ("range_no", "id", "family", "qualifier")
-    placed = cells.withColumn("range_no", key_range(F.col("id"), ranges)).repartition(ranges, "range_no")
-    placed.sortWithinPartitions(*order).write.partitionBy("range_no").parquet(path)
+    range_no = key_range(F.col("id"), ranges)
+    placed = rows.repartitionById(ranges, range_no)
+    cells = (placed if as_cells is None else as_cells(placed)).withColumn("range_no", range_no)
+    cells.sortWithinPartitions("range_no", "id", "family", "qualifier").write.partitionBy("range_no").parquet(path)
 
 
 class Connection(Protocol):
