@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import T0, envelope, messages_df, rows
 from thermowire.plans.stream_jobs import ingest_and_compact
@@ -54,6 +55,23 @@ def test_compaction_keeps_one_row_per_id_and_the_write_order(spark, scratch):
     assert os.listdir(f"{scratch}/table/_versions").count("2") == 0
 
 
+def test_a_compaction_moves_each_row_once(spark, scratch, monkeypatch):
+    table, newest = LiveTable(f"{scratch}/table"), {}
+    for delivery, warmer in enumerate([(7, 1), (3, 9)]):
+        readings = [(f"d{n % 5}", SECOND + n % 60 * 7200, n % 11 + more) for more in warmer for n in range(delivery * 40, 200)]
+        newest |= {(device, second): temperature for device, second, temperature in readings}
+        deliver(spark, f"{scratch}/in", ["{}", *[envelope(device, "1", "2", degree, second) for device, second, degree in readings]], delivery * 1000)
+        run_to_end(ingest_stream(topic(spark, f"{scratch}/in"), table, f"{scratch}/cp", trigger=None))
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *args: (written.append(writer._df), write(writer, *args)))
+    table.compact(spark)
+    [plan] = [df._jdf.queryExecution().executedPlan().toString() for df in written if "deviceId" in df.columns]
+    assert plan.count("Exchange") == 1
+    expected = sorted((device, second, temperature) for (device, second), temperature in newest.items())
+    assert rows(table.stored(spark).select("deviceId", "epoch_seconds", "temperature")) == expected
+    assert rows(table.quarantine(spark).select("offset")) == [(0,), (1000,)]
+
+
 @pytest.mark.parametrize("step", ["before the rows", "before the switch", "before the removal"])
 def test_a_stopped_compaction_changes_no_read(spark, scratch, monkeypatch, step):
     table, landing = LiveTable(f"{scratch}/table"), f"{scratch}/in"

@@ -134,7 +134,7 @@ def merge_backfill_into(rows: DataFrame, target: IngestTarget) -> None:
 
 
 def write_checked(rows: DataFrame, target: IngestTarget, observation: Observation | None = None,
-                  on_error: str = "quarantine", written: Observation | None = None) -> None:
+                  on_error: str = "quarantine", written: Observation | None = None, placed: bool = False) -> None:
     """Append topic records to ``target`` in one pass: stored rows and quarantine.
 
     A rebalance on ``(status, day)`` before the write lets adaptive execution
@@ -148,7 +148,8 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
     accepted and rejected; ``written`` counts the stored rows that reach the
     writer.  ``on_error="fail"`` is the strict mode: the
     first rejected record fails the job with an error naming its field, and
-    the aborted write leaves nothing behind.
+    the aborted write leaves nothing behind.  ``placed`` rows already lie in
+    the tasks that are to write them, sorted as above, and are not moved again.
     """
     if on_error == "fail":
         message = F.concat(F.lit("incomplete or malformed reading: field "), F.col("reason"),
@@ -163,10 +164,11 @@ def write_checked(rows: DataFrame, target: IngestTarget, observation: Observatio
             F.count_if(F.col("status") == "stored").alias("n_accepted"),
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
         )
-    placed = rows.hint("rebalance", "status", "day").sortWithinPartitions("status", "day", "deviceId", "epoch_seconds")
+    if not placed:
+        rows = rows.hint("rebalance", "status", "day").sortWithinPartitions("status", "day", "deviceId", "epoch_seconds")
     if written is not None:
-        placed = placed.observe(written, F.count_if(F.col("status") == "stored").alias("n_written"))
-    placed.write.mode("append").partitionBy("status", "day").parquet(target.root)
+        rows = rows.observe(written, F.count_if(F.col("status") == "stored").alias("n_written"))
+    rows.write.mode("append").partitionBy("status", "day").parquet(target.root)
 
 
 def read_quarantine(spark: SparkSession, target: IngestTarget) -> DataFrame:

@@ -89,8 +89,10 @@ class LiveTable:
         if parts in ([], [compacted]):
             return
         fresh = self.part(_COMPACTED)
-        winners = latest_per_key(with_write_key(self._rows(spark, parts)), ["day", "_key"], ORDER_COLUMNS).drop("_key")
-        write_checked(winners, fresh)
+        # An id stands for one device and time, so all its rows meet in one slice, where the winner is picked and written.
+        order = ["status", "day", "deviceId", "time", "_key"]
+        slices = with_write_key(self._rows(spark, parts)).repartitionByRange(*order)
+        write_checked(latest_per_key(slices, order, ORDER_COLUMNS).drop("_key"), fresh, None, "quarantine", None, True)
         gone = [name for name in self._finished(spark) if name in replaced] + parts
         listed = [(fresh.root.rpartition("part=")[2], False), *[(name, True) for name in gone]]
         spark.createDataFrame(listed, "part string, replaced boolean").coalesce(1).write.parquet(f"{self.root}/_versions/{number + 1}")
